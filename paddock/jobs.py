@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.layout import run_lakehouse
-from paddock.plans import marts, reports
+from paddock.operators import audits
+from paddock.plans import analysis, laps, marts, quality, reports
 from paddock.plans.processed import ProcessedState
 from paddock.sinks.writers import save_table
+from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import LandedTables
 
 # Season used by the season-slice jobs when none is given.
@@ -169,3 +171,146 @@ def season_slice_views(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, spark.table(mart), DEFAULT_SEASON, session_view=f"v_race_results_{token}",
         global_view=f"gv_race_results_{token}", catalog_view=f"{db}.pv_race_results",
         catalog_source_table=mart)
+
+
+# ---------------------------------------------------------------- result analyses
+
+STANDINGS_ROUND = 5  # round used by the standings-after-a-round job when none is given
+
+
+def pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.pole_conversion(processed(spark, tables_dir).results())
+
+
+def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.teammate_head_to_head(st.results(), st.races())
+
+
+def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.constructor_reliability(st.results(), st.races())
+
+
+def driver_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.driver_career_stats(st.results(), st.races())
+
+
+def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.race_summary(st.results(), st.races())
+
+
+def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.grid_to_finish_gain(st.results(), st.races())
+
+
+def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.points_progression(st.results(), st.races())
+
+
+def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings of the 2020 season after round 5."""
+    st = processed(spark, tables_dir)
+    return analysis.standings_after_round(st.results(), st.races(), st.drivers(), DEFAULT_SEASON, STANDINGS_ROUND)
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return analysis.approx_distinct_drivers_per_season(st.results(), st.races())
+
+
+# ---------------------------------------------------------------- lap timing and pit stops
+
+
+def fastest_laps_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.fastest_laps_per_race(processed(spark, tables_dir).lap_times())
+
+
+def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return laps.circuit_lap_records(st.lap_times(), st.races())
+
+
+def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.lap_position_changes(processed(spark, tables_dir).lap_times())
+
+
+def race_gaps_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.race_gaps_to_leader(processed(spark, tables_dir).lap_times())
+
+
+def stint_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return laps.stint_lengths(st.lap_times(), st.pit_stops())
+
+
+def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.pit_stop_summary(processed(spark, tables_dir).pit_stops())
+
+
+def lap_results_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return laps.lap_results_reconciliation(st.lap_times(), st.results())
+
+
+def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.lap_time_outliers(processed(spark, tables_dir).lap_times())
+
+
+def lap_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.lap_consistency(processed(spark, tables_dir).lap_times())
+
+
+def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.qualifying_best_times(processed(spark, tables_dir).qualifying())
+
+
+def pit_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return laps.pit_duration_check(LandedTables(spark, tables_dir).feed("pit_stops"))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return laps.approx_lap_time_quantiles(st.lap_times(), st.races())
+
+
+# ---------------------------------------------------------------- checks and audits
+
+
+def results_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results rows that reference nothing known, stored in a quarantine table with their reason."""
+    src = LandedTables(spark, tables_dir)
+    classified = quality.classify_results(src.feed("results"), src.feed("races"), src.feed("drivers"),
+                                          src.feed("constructors"))
+    lake = run_lakehouse(spark, "results_quarantine")
+    table = lake.table("processed", "results_quarantine")
+    lake.ensure(spark, "processed")
+    save_table(quality.results_quarantine(classified), table)
+    return spark.table(table)
+
+
+def reference_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = LandedTables(spark, tables_dir)
+    return quality.reference_integrity_report({name: src.feed(name) for name in FEEDS})
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    src = LandedTables(spark, tables_dir)
+    return quality.late_arrivals(src.feed("results"), src.feed("races"))
+
+
+def audit_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.partition_counts(processed(spark, tables_dir).results().select("race_id"), "race_id")
+
+
+def audit_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feed = LandedTables(spark, tables_dir).feed("results")
+    return audits.duplicate_keys(feed, ["raceId", "driverId"], "resultId", out_keys=["race_id", "driver_id"])
+
+
+def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.profile_columns(LandedTables(spark, tables_dir).feed("results"), quality.PROFILE_COLUMNS)
