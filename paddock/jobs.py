@@ -15,15 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.layout import run_lakehouse
-from paddock.operators import audits
-from paddock.plans import analysis, laps, marts, quality, reports
+from paddock.operators import audits, merge
+from paddock.operators import history as history_ops
+from paddock.plans import analysis, changes, laps, marts, quality, reports
+from paddock.plans.incremental import Refresher
+from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState
-from paddock.sinks.writers import save_table
+from paddock.sinks.writers import insert_select, save_table, staged
+from paddock.sources import raw_catalog
 from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import LandedTables
 
 # Season used by the season-slice jobs when none is given.
 DEFAULT_SEASON = 2020
+# Delivery, version and moment used by the as-of jobs when none is given.
+AS_OF_DELIVERY = "2024-06-03"
+AS_OF_VERSION = 1
+AS_OF_TIME = "2024-06-01 00:00:00"
+DRIVER_STANDINGS_COLUMNS = ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"]
+CONSTRUCTOR_STANDINGS_COLUMNS = ["race_year", "team", "total_points", "wins", "rank"]
 
 
 def processed(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> ProcessedState:
@@ -314,3 +324,239 @@ def audit_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.profile_columns(LandedTables(spark, tables_dir).feed("results"), quality.PROFILE_COLUMNS)
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _loader(spark: SparkSession, tables_dir: str, label: str) -> Loader:
+    return Loader(spark, LandedTables(spark, tables_dir), run_lakehouse(spark, label))
+
+
+def _ingest_feed(spark: SparkSession, tables_dir: str, name: str, mode: str = "upsert") -> DataFrame:
+    """Load every delivery of one feed, oldest first, as one batch; return the processed table."""
+    loader = _loader(spark, tables_dir, f"ingest_{name}")
+    loader.ingest(name, loader.source.file_dates(), mode)
+    return loader.read(name)
+
+
+def ingest_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed circuits after the latest delivery: that delivery's rows, renamed and stamped."""
+    return _ingest_feed(spark, tables_dir, "circuits")
+
+
+def ingest_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "constructors")
+
+
+def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "drivers")
+
+
+def ingest_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "races")
+
+
+def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "results")
+
+
+def ingest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "pit_stops")
+
+
+def ingest_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "lap_times")
+
+
+def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _ingest_feed(spark, tables_dir, "qualifying")
+
+
+def load_results_replace_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results loaded by replacing whole race partitions with each race's latest delivery."""
+    return _ingest_feed(spark, tables_dir, "results", mode="replace_partitions")
+
+
+def ingest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the latest delivery on its own, after catching up on all earlier ones; row count per table."""
+    loader = _loader(spark, tables_dir, "ingest_delivery")
+    dates = loader.source.file_dates()
+    if len(dates) > 1:
+        loader.ingest_delivery(dates[:-1])
+    loader.ingest_delivery(dates[-1:])
+    return loader.counts()
+
+
+def replay_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pending delivery loaded in date order with a completion log; row count per table."""
+    loader = _loader(spark, tables_dir, "replay_deliveries")
+    replay(loader, DeliveryLog(spark, loader.lake.state_path("replay")))
+    return loader.counts()
+
+
+def rebuild_processed_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eight processed tables rebuilt from every delivery at once; row count per table."""
+    loader = _loader(spark, tables_dir, "rebuild_processed_full")
+    rebuild_full(loader)
+    return loader.counts()
+
+
+def raw_catalog_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight landed feeds declared as tables of a raw database over their files; rows and columns."""
+    lake = run_lakehouse(spark, "raw_catalog_tables")
+    return raw_catalog.register_landed(spark, lake, tables_dir)
+
+
+def results_append_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's raw results appended, duplicates kept, to a landing log table."""
+    src = LandedTables(spark, tables_dir)
+    lake = run_lakehouse(spark, "results_append_log")
+    table = lake.table("raw", "results_log")
+    lake.ensure(spark, "raw")
+    insert_select(spark, results_log_rows(src, src.file_dates(["results"])), table)
+    return spark.table(table)
+
+
+# ---------------------------------------------------------------- row changes
+
+
+def _stored_results(spark: SparkSession, tables_dir: str, label: str):
+    """Processed results built from all deliveries and stored, partitioned by race, in a fresh lakehouse."""
+    loader = _loader(spark, tables_dir, label)
+    loader.ingest("results", loader.source.file_dates(["results"]))
+    return loader
+
+
+def rescore_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results with top-ten points rescored as 11 - position, stored in place of the old table."""
+    loader = _stored_results(spark, tables_dir, "rescore_in_place")
+    table = loader.table_name("results")
+    changes.rescore_results(spark, loader.lake, table, base=11)
+    return loader.read("results")
+
+
+def delete_results_where(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results without finishes outside the top ten; emptied race partitions dropped."""
+    loader = _stored_results(spark, tables_dir, "delete_results_where")
+    table = loader.table_name("results")
+    changes.delete_results(spark, loader.lake, table, F.col("position") > 10)
+    return loader.read("results")
+
+
+def drivers_upsert_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return changes.drivers_upsert_stamped(LandedTables(spark, tables_dir).feed("drivers"))
+
+
+def restore_deleted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged drivers with the smallest driver id deleted, then restored from the earlier state."""
+    earlier = changes.drivers_upsert_stamped(LandedTables(spark, tables_dir).feed("drivers"))
+    lake = run_lakehouse(spark, "restore_deleted_rows")
+    earlier = staged(spark, lake, earlier, "drivers_merged")
+    smallest = earlier.agg(F.min("driver_id")).scalar()
+    current = merge.delete_where(earlier, F.col("driver_id") == smallest)
+    return merge.restore_missing(current, earlier, ["driver_id"])
+
+
+def results_as_of_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results as they stood right after the 2024-06-03 delivery."""
+    return processed(spark, tables_dir, as_of=AS_OF_DELIVERY).results()
+
+
+# ---------------------------------------------------------------- history
+
+
+def constructor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history, _ = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
+    return history
+
+
+def constructors_as_of_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constructors as they stood at version 1 (the first delivery after the cutover)."""
+    history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
+    last = versions.agg(F.max("version")).collect()[0][0]
+    return changes.constructors_as_of_version(history, AS_OF_VERSION, last)
+
+
+def constructors_as_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constructors as they stood at 2024-06-01 00:00 UTC."""
+    history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
+    return changes.constructors_as_of_time(history, versions, AS_OF_TIME)
+
+
+def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
+    return history_ops.change_summary(history, versions)
+
+
+def purge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Constructor history purged of rows superseded by 2024-06-01 00:00 UTC, with the cutoff recorded."""
+    history, _ = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
+    lake = run_lakehouse(spark, "purge_history")
+    return changes.purge_and_record(spark, lake, history, AS_OF_TIME)
+
+
+def driver_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver validity ranges from every drivers snapshot, stored as a history table."""
+    scd = changes.driver_scd2(spark, LandedTables(spark, tables_dir).feed("drivers"))
+    lake = run_lakehouse(spark, "driver_scd2")
+    lake.ensure(spark, "processed")
+    table = lake.table("processed", "driver_history")
+    save_table(scd, table)
+    return spark.table(table)
+
+
+# ---------------------------------------------------------------- incremental marts
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, label: str) -> Refresher:
+    """Processed layer and marts brought up to date: all but the last delivery as one catch-up batch,
+    then the last delivery ingested and refreshed on its own."""
+    loader = _loader(spark, tables_dir, label)
+    refresher = Refresher(spark, loader.source, loader.lake)
+    dates = loader.source.file_dates()
+    for batch in ([dates[:-1]] if len(dates) > 1 else []) + [dates[-1:]]:
+        loader.ingest_delivery(batch)
+        refresher.refresh(batch)
+    return refresher
+
+
+def race_results_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refreshed(spark, tables_dir, "race_results_incremental").read("race_results")
+
+
+def driver_standings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _refreshed(spark, tables_dir, "driver_standings_incremental")
+    return r.read("driver_standings").select(*DRIVER_STANDINGS_COLUMNS)
+
+
+def constructor_standings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = _refreshed(spark, tables_dir, "constructor_standings_incremental")
+    return r.read("constructor_standings").select(*CONSTRUCTOR_STANDINGS_COLUMNS)
+
+
+def calculated_results_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _refreshed(spark, tables_dir, "calculated_results_incremental").read("calculated_race_results")
+
+
+def refresh_presentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each mart after refreshing the latest delivery (earlier ones refreshed first)."""
+    return _refreshed(spark, tables_dir, "refresh_presentation").counts()
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest and refresh every pending delivery with a completion log; row count per stored table."""
+    loader = _loader(spark, tables_dir, "end_to_end_refresh")
+    refresher = Refresher(spark, loader.source, loader.lake)
+    replay(loader, DeliveryLog(spark, loader.lake.state_path("end_to_end")), on_batch=refresher.refresh)
+    processed_counts = loader.counts().select(F.lit("processed").alias("layer"), "table", "rows")
+    marts_counts = refresher.counts().select(F.lit("presentation").alias("layer"),
+                                             F.col("mart").alias("table"), "rows")
+    return processed_counts.unionByName(marts_counts)
+
+
+def incremental_equivalence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows where the incrementally kept marts and a full rebuild differ, with the reason."""
+    refresher = _refreshed(spark, tables_dir, "incremental_equivalence_check")
+    st = processed(spark, tables_dir)
+    return changes.equivalence_report(refresher, st)

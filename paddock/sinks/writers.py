@@ -94,9 +94,10 @@ def staged(spark: SparkSession, lake: Lakehouse, df: DataFrame, name: str) -> Da
     return spark.read.parquet(path)
 
 
-def replace_table(spark: SparkSession, lake: Lakehouse, df: DataFrame, table: str, partition_by=None) -> None:
-    """Store ``df`` in place of ``table`` even when ``df`` reads that table."""
-    if table_exists(spark, table):
+def replace_table(spark: SparkSession, lake: Lakehouse, df: DataFrame, table: str, partition_by=None,
+                  reads_target: bool = True) -> None:
+    """Store ``df`` in place of ``table``; staged first when ``df`` reads that table."""
+    if reads_target and table_exists(spark, table):
         df = staged(spark, lake, df, table.replace(".", "_"))
     save_table(df, table, partition_by=partition_by)
 
