@@ -25,6 +25,7 @@ from paddock.sinks.writers import insert_select, save_table, staged
 from paddock.sources import raw_catalog
 from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import LandedTables
+from paddock.streaming import timing
 
 # Season used by the season-slice jobs when none is given.
 DEFAULT_SEASON = 2020
@@ -560,3 +561,50 @@ def incremental_equivalence_check(spark: SparkSession, tables_dir: str) -> DataF
     refresher = _refreshed(spark, tables_dir, "incremental_equivalence_check")
     st = processed(spark, tables_dir)
     return changes.equivalence_report(refresher, st)
+
+
+# ---------------------------------------------------------------- streams
+
+SLOW_PIT_STOP_MS = 60000  # alert threshold of the pit stop stream when none is given
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str, name: str):
+    return timing.feed_stream(spark, tables_dir, name, glob=f"{name}.parquet")
+
+
+def live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Timing board from the lap stream: per race and driver the latest lap, place and running time."""
+    lake = run_lakehouse(spark, "live_race_positions")
+    out = lake.path("presentation", "live_positions_updates")
+    timing.run_updates(timing.live_positions(_feed_stream(spark, tables_dir, "lap_times")), out,
+                       lake.state_path("streams/live_positions"))
+    return timing.latest_updates(spark, out, ["race_id", "driver_id"]).select(
+        "race_id", "driver_id", "last_lap", "position", "laps", "elapsed_ms")
+
+
+def streaming_lap_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap stream stored without repeated rows."""
+    lake = run_lakehouse(spark, "streaming_lap_dedupe")
+    out = lake.path("processed", "lap_times_stream")
+    timing.run_append(timing.dedupe_laps(_feed_stream(spark, tables_dir, "lap_times")), out,
+                      lake.state_path("streams/lap_dedupe"))
+    return spark.read.parquet(out).select(*timing.LAP_COLUMNS)
+
+
+def slow_pit_stop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for pit stops slower than a minute, appended as the pit stop stream arrives."""
+    lake = run_lakehouse(spark, "slow_pit_stop_alerts")
+    out = lake.path("presentation", "slow_pit_stop_alerts")
+    timing.run_append(timing.slow_pit_stops(_feed_stream(spark, tables_dir, "pit_stops"), SLOW_PIT_STOP_MS), out,
+                      lake.state_path("streams/slow_pit_stops"))
+    return spark.read.parquet(out).select("race_id", "driver_id", "stop", "lap", "milliseconds", "file_date")
+
+
+def streaming_driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season standings by driver id kept current from the results stream, corrections applied."""
+    lake = run_lakehouse(spark, "streaming_driver_standings")
+    out = lake.path("presentation", "standings_contributions")
+    races = processed(spark, tables_dir).races()
+    timing.run_updates(timing.standings_contributions(_feed_stream(spark, tables_dir, "results"), races), out,
+                       lake.state_path("streams/standings"))
+    return timing.standings_from_contributions(timing.latest_updates(spark, out, ["race_id"]))
