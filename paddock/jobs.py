@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.layout import run_lakehouse
 from paddock.operators import audits, merge
 from paddock.operators import history as history_ops
-from paddock.plans import analysis, changes, laps, marts, quality, reports
+from paddock.plans import analysis, changes, laps, marts, model, quality, reports
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState
@@ -608,3 +608,12 @@ def streaming_driver_standings(spark: SparkSession, tables_dir: str) -> DataFram
     timing.run_updates(timing.standings_contributions(_feed_stream(spark, tables_dir, "results"), races), out,
                        lake.state_path("streams/standings"))
     return timing.standings_from_contributions(timing.latest_updates(spark, out, ["race_id"]))
+
+
+# ---------------------------------------------------------------- model
+
+
+def finish_position_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finishing places of the latest season predicted from grid, qualifying pace and season form."""
+    st = processed(spark, tables_dir)
+    return model.finish_position_model(st.results(), st.races(), st.qualifying())
