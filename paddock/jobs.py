@@ -41,14 +41,38 @@ def processed(spark: SparkSession, tables_dir: str, as_of: str | None = None) ->
     return ProcessedState(LandedTables(spark, tables_dir), as_of=as_of)
 
 
+# Processed columns each mart reads; the rest never leave the Parquet scan.
+MART_INPUTS = {
+    "race_results": {
+        "results": ["result_id", "race_id", "driver_id", "constructor_id", "grid", "fastest_lap", "time", "points",
+                    "position", "file_date"],
+        "races": ["race_id", "race_year", "name", "race_timestamp", "circuit_id"],
+        "circuits": ["circuit_id", "location"],
+        "drivers": ["driver_id", "name", "number", "nationality"],
+        "constructors": ["constructor_id", "name"],
+    },
+    "calculated_race_results": {
+        "results": ["race_id", "driver_id", "constructor_id", "position", "points", "file_date"],
+        "races": ["race_id", "race_year"],
+        "drivers": ["driver_id", "name"],
+        "constructors": ["constructor_id", "name"],
+    },
+}
+SEASON_COLUMNS = ["race_id", "race_year", "round"]
+
+
 def race_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return marts.race_results(st.results(), st.races(), st.circuits(), st.drivers(), st.constructors())
+    cols = MART_INPUTS["race_results"]
+    return marts.race_results(st.results(cols["results"]), st.races(cols["races"]), st.circuits(cols["circuits"]),
+                              st.drivers(cols["drivers"]), st.constructors(cols["constructors"]))
 
 
 def calculated_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return marts.calculated_race_results(st.results(), st.races(), st.drivers(), st.constructors())
+    cols = MART_INPUTS["calculated_race_results"]
+    return marts.calculated_race_results(st.results(cols["results"]), st.races(cols["races"]),
+                                         st.drivers(cols["drivers"]), st.constructors(cols["constructors"]))
 
 
 def _store(spark: SparkSession, label: str, df: DataFrame, table: str, partition_by=None) -> DataFrame:
@@ -195,17 +219,17 @@ def pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.teammate_head_to_head(st.results(), st.races())
+    return analysis.teammate_head_to_head(st.results(), st.races(SEASON_COLUMNS))
 
 
 def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.constructor_reliability(st.results(), st.races())
+    return analysis.constructor_reliability(st.results(), st.races(SEASON_COLUMNS))
 
 
 def driver_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.driver_career_stats(st.results(), st.races())
+    return analysis.driver_career_stats(st.results(), st.races(SEASON_COLUMNS))
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,12 +239,12 @@ def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.grid_to_finish_gain(st.results(), st.races())
+    return analysis.grid_to_finish_gain(st.results(), st.races(SEASON_COLUMNS))
 
 
 def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.points_progression(st.results(), st.races())
+    return analysis.points_progression(st.results(), st.races(SEASON_COLUMNS))
 
 
 def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +255,7 @@ def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
-    return analysis.approx_distinct_drivers_per_season(st.results(), st.races())
+    return analysis.approx_distinct_drivers_per_season(st.results(), st.races(SEASON_COLUMNS))
 
 
 # ---------------------------------------------------------------- lap timing and pit stops

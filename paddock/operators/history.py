@@ -4,8 +4,9 @@ A *history table* has the key, ``version``, ``changed_at``, ``op`` (``insert``,
 ``update`` or ``delete``) and the payload columns: one row per key per version
 that changed it; delete rows carry a NULL payload. Versions number successive
 full snapshots 0, 1, 2, … The snapshot list is one value per delivery, so it is
-the only thing gathered on the driver; everything per key runs as windows
-partitioned by key, whose size is the number of versions.
+the only thing gathered on the driver and the only thing broadcast (its size is
+the number of deliveries); everything per key runs as windows partitioned by
+key, whose size is the number of versions.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import bounded_broadcast
 
 
 def _same(cols, left: str, right: str) -> Column:
@@ -43,7 +43,7 @@ def record_history(spark: SparkSession, snapshots: DataFrame, keys, payload, ord
     versions = snapshot_versions(spark, snapshots, order_col)
     last = versions.agg(F.max("version")).collect()[0][0]
     state = snapshots.select(*keys, *payload, order_col).dropDuplicates(keys + [order_col]) \
-        .join(bounded_broadcast(versions), order_col).drop(order_col)
+        .join(F.broadcast(versions), order_col).drop(order_col)
     w = Window.partitionBy(*keys).orderBy("version")
     packed = F.struct(*[F.col(c) for c in payload])
     marked = state.withColumn("_prev_v", F.lag("version").over(w)) \
@@ -62,7 +62,7 @@ def record_history(spark: SparkSession, snapshots: DataFrame, keys, payload, ord
         *keys, (F.col("version") + 1).alias("version"), F.lit("delete").alias("op"),
         *[F.lit(None).cast(snapshots.schema[c].dataType).alias(c) for c in payload])
     stamped = changes.unionByName(deletes).join(
-        bounded_broadcast(versions.select("version", "changed_at")), "version")
+        F.broadcast(versions.select("version", "changed_at")), "version")
     return stamped.select(*keys, "version", "changed_at", "op", *payload), versions
 
 
@@ -124,7 +124,7 @@ def scd2_from_snapshots(spark: SparkSession, snapshots: DataFrame, keys, attribu
     keys, attributes = list(keys), list(attributes)
     versions = snapshot_versions(spark, snapshots, order_col).select(order_col, "version")
     state = snapshots.select(*keys, *attributes, order_col).dropDuplicates(keys + [order_col]) \
-        .join(bounded_broadcast(versions), order_col)
+        .join(F.broadcast(versions), order_col)
     w = Window.partitionBy(*keys).orderBy("version")
     packed = F.struct(*[F.col(c) for c in attributes])
     prev_v = F.lag("version").over(w)
@@ -139,7 +139,7 @@ def scd2_from_snapshots(spark: SparkSession, snapshots: DataFrame, keys, attribu
         F.min(F.struct("version", order_col, *attributes)).alias("_first"),
         F.max("version").alias("_last_v"))
     ends = versions.select((F.col("version") - 1).alias("_last_v"), F.col(order_col).alias("valid_to"))
-    out = grouped.join(bounded_broadcast(ends), "_last_v", "left")
+    out = grouped.join(F.broadcast(ends), "_last_v", "left")
     return out.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in attributes],
                       F.col(f"_first.{order_col}").alias("valid_from"), "valid_to",
                       F.col("valid_to").isNull().alias("is_current"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import bounded_broadcast
 from paddock.operators.ranking import rank_within
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 
@@ -128,7 +127,7 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
 def standings_after_round(results: DataFrame, races: DataFrame, drivers: DataFrame, year, last_round) -> DataFrame:
     """Driver standings by driver id of one season, counting rounds up to ``last_round``."""
     season = races.filter((F.col("race_year") == year) & (F.col("round") <= last_round)).select("race_id")
-    rows = results.join(bounded_broadcast(season), "race_id").join(
+    rows = results.join(season, "race_id").join(
         drivers.select("driver_id", F.col("name").alias("driver_name")), "driver_id")
     totals = rows.groupBy("driver_id", "driver_name").agg(
         F.sum(F.col("points").cast("double")).alias("total_points"),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import duration_ms, lap_time_ms
-from paddock.operators.joins import bounded_broadcast
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 
 
@@ -35,7 +34,7 @@ def circuit_lap_records(laps: DataFrame, races: DataFrame) -> DataFrame:
     timed = laps.filter(F.col("milliseconds").isNotNull()).join(
         races.select("race_id", "circuit_id", "race_year"), "race_id")
     records = timed.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return timed.join(bounded_broadcast(records), ["circuit_id", "milliseconds"]) \
+    return timed.join(records, ["circuit_id", "milliseconds"]) \
         .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds")
 
 

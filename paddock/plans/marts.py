@@ -1,9 +1,12 @@
 """Presentation marts: race results, driver and team standings, rescored results.
 
 Each mart is a pure function of processed tables; storing it is the caller's
-choice (see :mod:`paddock.sinks.writers`). Joins start from the fact table;
-fixed-size dimensions are broadcast after a row-count check, and the
-standings aggregate partially before the shuffle on their group keys.
+choice (see :mod:`paddock.sinks.writers`). Joins start from the fact table and
+their strategy is left to Spark: a dimension is broadcast only while its
+estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive
+execution re-checks with the sizes actually produced); a larger one, such as
+drivers at scale, stays a sort-merge join whose hot keys adaptive execution
+splits. Standings aggregate partially before the shuffle on their group keys.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import position_score
-from paddock.operators.joins import bounded_broadcast
 from paddock.operators.ranking import rank_within
 from paddock.plans.processed import load_stamp
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
@@ -33,12 +35,11 @@ def race_results(results: DataFrame, races: DataFrame, circuits: DataFrame, driv
                        F.col("time").alias("race_time"), "points", "position", "file_date")
     ra = races.select("race_id", "race_year", F.col("name").alias("race_name"),
                       F.col("race_timestamp").alias("race_date"), "circuit_id")
-    c = bounded_broadcast(circuits.select("circuit_id", F.col("location").alias("circuit_location")))
+    c = circuits.select("circuit_id", F.col("location").alias("circuit_location"))
     d = drivers.select("driver_id", F.col("name").alias("driver_name"), F.col("number").alias("driver_number"),
                        F.col("nationality").alias("driver_nationality"))
-    t = bounded_broadcast(constructors.select("constructor_id", F.col("name").alias("team")))
-    joined = (r.join(ra, "race_id").join(c, "circuit_id").join(bounded_broadcast(d), "driver_id")
-              .join(t, "constructor_id"))
+    t = constructors.select("constructor_id", F.col("name").alias("team"))
+    joined = r.join(ra, "race_id").join(c, "circuit_id").join(d, "driver_id").join(t, "constructor_id")
     out = joined.withColumn("created_date", load_stamp(now))
     extra = ["race_id", "driver_id", "result_id", "file_date"] if keep_ids else []
     return out.select(*RACE_RESULTS_COLUMNS, *extra)
@@ -71,8 +72,8 @@ def calculated_race_results(results: DataFrame, races: DataFrame, drivers: DataF
     r = results.filter(F.col("position").between(1, 10)).select(
         "race_id", "driver_id", "constructor_id", "position", "points", "file_date")
     ra = races.select("race_id", "race_year")
-    d = bounded_broadcast(drivers.select("driver_id", F.col("name").alias("driver_name")))
-    t = bounded_broadcast(constructors.select("constructor_id", F.col("name").alias("team_name")))
+    d = drivers.select("driver_id", F.col("name").alias("driver_name"))
+    t = constructors.select("constructor_id", F.col("name").alias("team_name"))
     joined = r.join(ra, "race_id").join(d, "driver_id").join(t, "constructor_id")
     out = joined.withColumn("calculated_points", position_score("position", 11))
     cols = ["race_year", "team_name", "driver_name", "position", "points", "calculated_points"]

@@ -33,25 +33,43 @@ def feed_key(name: str) -> list[str]:
     return [mapping[k] for k in FEEDS[name].keys]
 
 
-def project(name: str, df: DataFrame, data_source: str = DEFAULT_DATA_SOURCE, now=None) -> DataFrame:
-    """Rename, derive and stamp one feed's rows as processed-table columns."""
+# Feed columns a derived processed column is computed from.
+DERIVED_FROM = {("races", "race_timestamp"): ("date", "time"), ("drivers", "name"): ("name",)}
+
+
+def project(name: str, df: DataFrame, data_source: str = DEFAULT_DATA_SOURCE, now=None,
+            columns=None) -> DataFrame:
+    """Rename, derive and stamp one feed's rows as processed-table columns (all, or just ``columns``)."""
     feed = FEEDS[name]
     cols = []
     for out, src in feed.columns:
+        if columns is not None and out not in columns:
+            continue
         if name == "races" and out == "race_timestamp":
             cols.append(race_timestamp("date", "time").alias(out))
         elif name == "drivers" and out == "name":
             cols.append(full_name("name.forename", "name.surname").alias(out))
         else:
             cols.append(F.col(src).alias(out))
-    if name == "races":
-        cols.append(load_stamp(now).alias("ingestion_date"))
-    else:
-        cols += [F.lit(data_source).alias("data_source"), F.col("file_date"),
-                 load_stamp(now).alias("ingestion_date")]
+    audit = {"ingestion_date": load_stamp(now).alias("ingestion_date")}
+    if name != "races":
+        audit = {"data_source": F.lit(data_source).alias("data_source"), "file_date": F.col("file_date"), **audit}
+    cols += [c for k, c in audit.items() if columns is None or k in columns]
     return df.select(*cols)
 
 
+def needed_feed_columns(name: str, columns) -> list[str]:
+    """Feed columns required to build the given processed columns, keys and delivery order included."""
+    feed = FEEDS[name]
+    need = set(feed_key(name)) | {"file_date"}
+    if name == "results":
+        need |= {"resultId", "raceId", "driverId"}
+    for out, src in feed.columns:
+        if out in columns:
+            need |= set(DERIVED_FROM.get((name, out), (src,)))
+    return [c for c in feed.feed_columns + ["file_date"] if c in need]
+
+
 def dedupe_results_delivery(results_feed: DataFrame) -> DataFrame:
     """Per delivery, one row per race and driver: the lowest ``resultId`` (identical rows count once)."""
     return lowest_per_key(results_feed, ["file_date", "raceId", "driverId"], "resultId")
@@ -85,29 +103,33 @@ class ProcessedState:
             df = df.filter(F.col("file_date") <= F.lit(self.as_of))
         return df
 
-    def table(self, name: str) -> DataFrame:
-        return project(name, resolve_feed(name, self.feed(name)), self.data_source, self.now)
+    def table(self, name: str, columns=None) -> DataFrame:
+        """A processed table; with ``columns``, only those, so the scan reads only what they need."""
+        rows = self.feed(name)
+        if columns is not None:
+            rows = rows.select(*needed_feed_columns(name, columns))
+        return project(name, resolve_feed(name, rows), self.data_source, self.now, columns)
 
-    def circuits(self) -> DataFrame:
-        return self.table("circuits")
+    def circuits(self, columns=None) -> DataFrame:
+        return self.table("circuits", columns)
 
-    def races(self) -> DataFrame:
-        return self.table("races")
+    def races(self, columns=None) -> DataFrame:
+        return self.table("races", columns)
 
-    def constructors(self) -> DataFrame:
-        return self.table("constructors")
+    def constructors(self, columns=None) -> DataFrame:
+        return self.table("constructors", columns)
 
-    def drivers(self) -> DataFrame:
-        return self.table("drivers")
+    def drivers(self, columns=None) -> DataFrame:
+        return self.table("drivers", columns)
 
-    def results(self) -> DataFrame:
-        return self.table("results")
+    def results(self, columns=None) -> DataFrame:
+        return self.table("results", columns)
 
-    def pit_stops(self) -> DataFrame:
-        return self.table("pit_stops")
+    def pit_stops(self, columns=None) -> DataFrame:
+        return self.table("pit_stops", columns)
 
-    def lap_times(self) -> DataFrame:
-        return self.table("lap_times")
+    def lap_times(self, columns=None) -> DataFrame:
+        return self.table("lap_times", columns)
 
-    def qualifying(self) -> DataFrame:
-        return self.table("qualifying")
+    def qualifying(self, columns=None) -> DataFrame:
+        return self.table("qualifying", columns)
