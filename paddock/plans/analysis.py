@@ -115,7 +115,8 @@ def points_progression(results: DataFrame, races: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("round_points"),
         F.count(F.lit(1)).alias("_n"),
     )
-    so_far = Window.partitionBy("race_year", "driver_id").orderBy("round") \
+    # A race without a round number counts after the numbered rounds of its season.
+    so_far = Window.partitionBy("race_year", "driver_id").orderBy(F.asc_nulls_last("round")) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_round.select(
         "race_year", "driver_id", "round", "round_points",
@@ -216,8 +217,8 @@ WITH {PROCESSED_TABLES_SQL},
 pr AS (SELECT race_year, driver_id, round, sum(coalesce(points::DOUBLE, 0)) AS round_points, count(*) AS n
        FROM p_results r JOIN p_races ra ON r.race_id = ra.race_id GROUP BY ALL)
 SELECT race_year, driver_id, round, round_points,
-       sum(round_points) OVER (PARTITION BY race_year, driver_id ORDER BY round) AS cumulative_points,
-       CAST(sum(n) OVER (PARTITION BY race_year, driver_id ORDER BY round) AS BIGINT) AS races_so_far
+       sum(round_points) OVER (PARTITION BY race_year, driver_id ORDER BY round NULLS LAST) AS cumulative_points,
+       CAST(sum(n) OVER (PARTITION BY race_year, driver_id ORDER BY round NULLS LAST) AS BIGINT) AS races_so_far
 FROM pr
 """
 

@@ -33,9 +33,11 @@ def circuit_lap_records(laps: DataFrame, races: DataFrame) -> DataFrame:
     """
     timed = laps.filter(F.col("milliseconds").isNotNull()).join(
         races.select("race_id", "circuit_id", "race_year"), "race_id")
-    records = timed.groupBy("circuit_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return timed.join(records, ["circuit_id", "milliseconds"]) \
-        .select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds")
+    records = timed.groupBy("circuit_id").agg(F.min("milliseconds").alias("_record")) \
+        .withColumnRenamed("circuit_id", "_c")
+    # A race whose circuit is unknown (NULL) forms its own group, as in grouping.
+    hit = F.col("circuit_id").eqNullSafe(F.col("_c")) & (F.col("milliseconds") == F.col("_record"))
+    return timed.join(records, hit).select("circuit_id", "race_id", "race_year", "driver_id", "lap", "milliseconds")
 
 
 def lap_position_changes(laps: DataFrame) -> DataFrame:

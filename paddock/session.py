@@ -49,10 +49,16 @@ def build_session(app: str = "paddock", master: str | None = None, shuffle_parti
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """Return the session's checkpoint folder.
+
+    On a cluster it must be configured (a shared folder, ``spark.checkpoint.dir``);
+    only a local-mode session without one gets a folder of its own.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            return None
         current = tempfile.mkdtemp(prefix="paddock-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
