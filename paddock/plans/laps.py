@@ -75,29 +75,31 @@ def race_gaps_to_leader(laps: DataFrame) -> DataFrame:
 
 
 def stint_lengths(laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Stints between pit stops per race and driver: lap range, laps present and mean lap time."""
-    last = laps.groupBy("race_id", "driver_id").agg(F.max("lap").alias("_last"))
-    stops = pit_stops.select("race_id", "driver_id", F.col("lap").alias("_stop_lap"))
-    bounds = last.join(stops, ["race_id", "driver_id"], "left") \
-        .groupBy("race_id", "driver_id", "_last") \
-        .agg(F.array_sort(F.array_distinct(F.collect_list(
-            F.when(F.col("_stop_lap") < F.col("_last"), F.col("_stop_lap"))))).alias("_bounds"))
+    """Stints between pit stops per race and driver: lap range, laps present and mean lap time.
+
+    One aggregation gathers a driver's laps of a race (a bounded list) and one its stop laps;
+    the stints are then cut from those lists in place.
+    """
+    per_driver = laps.groupBy("race_id", "driver_id").agg(
+        F.collect_list(F.struct("lap", "milliseconds")).alias("_laps"), F.max("lap").alias("_last"))
+    stops = pit_stops.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("_stops"))
+    joined = per_driver.join(stops, ["race_id", "driver_id"], "left")
+    bounds = F.array_sort(F.filter(F.coalesce("_stops", F.array().cast("array<int>")),
+                                   lambda b: b < F.col("_last")))
+    with_bounds = joined.select("race_id", "driver_id", "_laps", "_last", bounds.alias("_bounds"))
     n = F.size("_bounds")
-    stints = bounds.select("race_id", "driver_id", "_last", "_bounds",
-                           F.explode(F.sequence(F.lit(1), n + 1)).alias("stint"))
-    stints = stints.select(
-        "race_id", "driver_id", "stint",
-        F.when(F.col("stint") == 1, F.lit(1)).otherwise(F.element_at("_bounds", F.col("stint") - 1) + 1)
-        .alias("first_lap"),
-        F.when(F.col("stint") == n + 1, F.col("_last")).otherwise(F.element_at("_bounds", F.col("stint")))
-        .alias("last_lap"))
-    tagged = laps.join(bounds.select("race_id", "driver_id", "_bounds"), ["race_id", "driver_id"]) \
-        .withColumn("stint", F.size(F.filter("_bounds", lambda b: b < F.col("lap"))) + 1)
-    stats = tagged.groupBy("race_id", "driver_id", "stint").agg(
-        F.count(F.lit(1)).alias("laps"), F.avg("milliseconds").alias("avg_lap_ms"))
-    out = stints.join(stats, ["race_id", "driver_id", "stint"], "left")
-    return out.select("race_id", "driver_id", F.col("stint").cast("int"), F.col("first_lap").cast("int"),
-                      F.col("last_lap").cast("int"), F.coalesce("laps", F.lit(0)).alias("laps"), "avg_lap_ms")
+    stints = with_bounds.select("race_id", "driver_id", "_laps", "_last", "_bounds",
+                                F.explode(F.sequence(F.lit(1), n + 1)).alias("stint"))
+    first = F.when(F.col("stint") == 1, F.lit(1)).otherwise(F.element_at("_bounds", F.col("stint") - 1) + 1)
+    last = F.when(F.col("stint") == n + 1, F.col("_last")).otherwise(F.element_at("_bounds", F.col("stint")))
+    ranged = stints.select("race_id", "driver_id", "stint", first.alias("first_lap"), last.alias("last_lap"), "_laps")
+    inside = F.filter("_laps", lambda x: (x["lap"] >= F.col("first_lap")) & (x["lap"] <= F.col("last_lap")))
+    timed = F.filter(inside, lambda x: x["milliseconds"].isNotNull())
+    total = F.aggregate(timed, F.lit(0).cast("bigint"), lambda acc, x: acc + x["milliseconds"])
+    return ranged.select(
+        "race_id", "driver_id", F.col("stint").cast("int"), F.col("first_lap").cast("int"),
+        F.col("last_lap").cast("int"), F.size(inside).cast("bigint").alias("laps"),
+        F.when(F.size(timed) > 0, total / F.size(timed)).alias("avg_lap_ms"))
 
 
 def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
@@ -115,7 +117,8 @@ def lap_results_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame
     """Per result of a race with lap data: lap counts and lead-lap race time against the lap rows."""
     per_driver = laps.groupBy("race_id", "driver_id").agg(
         F.count(F.lit(1)).alias("lap_rows"), F.sum(F.col("milliseconds").cast("bigint")).alias("lap_ms_sum"))
-    raced = laps.select("race_id").distinct()
+    # Races with laps come from the same aggregate, so the lap table is read and reduced once.
+    raced = per_driver.select("race_id").distinct()
     rows = results.join(raced, "race_id", "left_semi") \
         .join(per_driver, ["race_id", "driver_id"], "left")
     lap_rows = F.coalesce(F.col("lap_rows"), F.lit(0)).cast("bigint")
@@ -127,16 +130,17 @@ def lap_results_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame
 
 
 def _driver_race_laps(laps: DataFrame) -> DataFrame:
-    """Per race and driver, the timed laps as an array and the lower median of their times.
+    """Per race and driver (every one with a lap row), its timed laps as an array and their lower median.
 
     The lower median is the smallest time with at least half of the laps at or below it.
     """
-    timed = laps.filter(F.col("milliseconds").isNotNull())
-    grouped = timed.groupBy("race_id", "driver_id").agg(
-        F.collect_list(F.struct("lap", "milliseconds")).alias("_laps"))
+    grouped = laps.groupBy("race_id", "driver_id").agg(
+        F.collect_list(F.struct("lap", "milliseconds")).alias("_all"))
+    timed = F.filter("_all", lambda x: x["milliseconds"].isNotNull())
+    with_timed = grouped.select("race_id", "driver_id", timed.alias("_laps"))
     times = F.array_sort(F.transform("_laps", lambda x: x["milliseconds"]))
-    median = F.element_at(times, F.ceil(F.size(times) / 2).cast("int"))
-    return grouped.withColumn("median_ms", median)
+    median = F.element_at(times, F.greatest(F.ceil(F.size(times) / 2).cast("int"), F.lit(1)))
+    return with_timed.withColumn("median_ms", F.when(F.size(times) > 0, median))
 
 
 def lap_time_outliers(laps: DataFrame, factor: float = 1.5) -> DataFrame:
@@ -159,14 +163,9 @@ def lap_consistency(laps: DataFrame, factor: float = 1.5) -> DataFrame:
         .withColumn("_clean", (F.col("_l.lap") > 1)
                     & (F.col("_l.milliseconds") <= F.lit(factor) * F.col("median_ms")))
     ms = F.when(F.col("_clean"), F.col("_l.milliseconds"))
-    stats = clean.groupBy("race_id", "driver_id").agg(
+    return clean.groupBy("race_id", "driver_id").agg(
         F.count_if(F.col("_clean")).alias("clean_laps"), F.avg(ms).alias("mean_ms"),
         F.stddev_samp(ms).alias("stddev_ms"), F.min(ms).alias("best_ms"))
-    # Drivers whose laps are all untimed still get a row.
-    present = laps.select("race_id", "driver_id").distinct()
-    out = present.join(stats, ["race_id", "driver_id"], "left")
-    return out.select("race_id", "driver_id", F.coalesce("clean_laps", F.lit(0)).alias("clean_laps"),
-                      "mean_ms", "stddev_ms", "best_ms")
 
 
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
