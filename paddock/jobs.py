@@ -253,6 +253,13 @@ def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.standings_after_round(st.results(), st.races(), st.drivers(), DEFAULT_SEASON, STANDINGS_ROUND)
 
 
+def constructor_standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team standings of the 2020 season after round 5, by constructor id."""
+    st = processed(spark, tables_dir)
+    return analysis.constructor_standings_after_round(st.results(), st.races(), st.constructors(), DEFAULT_SEASON,
+                                                      STANDINGS_ROUND)
+
+
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     st = processed(spark, tables_dir)
     return analysis.approx_distinct_drivers_per_season(st.results(), st.races(SEASON_COLUMNS))
@@ -304,6 +311,11 @@ def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laps.qualifying_best_times(processed(spark, tables_dir).qualifying())
 
 
+def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    st = processed(spark, tables_dir)
+    return laps.qualifying_to_race_pace(st.qualifying(), st.lap_times())
+
+
 def pit_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laps.pit_duration_check(LandedTables(spark, tables_dir).feed("pit_stops"))
 

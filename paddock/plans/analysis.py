@@ -231,3 +231,29 @@ t AS (SELECT r.driver_id, d.name AS driver_name, sum(points::DOUBLE) AS total_po
       WHERE ra.race_year = 2020 AND ra.round <= 5 GROUP BY ALL)
 SELECT *, CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, wins DESC) AS INT) AS rank FROM t
 """
+
+
+def constructor_standings_after_round(results: DataFrame, races: DataFrame, constructors: DataFrame, year,
+                                      last_round) -> DataFrame:
+    """Team standings by constructor id of one season, counting rounds up to ``last_round``."""
+    season = races.filter((F.col("race_year") == year) & (F.col("round") <= last_round)).select("race_id")
+    rows = results.join(season, "race_id").join(
+        constructors.select("constructor_id", F.col("name").alias("team")), "constructor_id")
+    totals = rows.groupBy("constructor_id", "team").agg(
+        F.sum(F.col("points").cast("double")).alias("total_points"),
+        F.count_if(F.col("position") == 1).alias("wins"),
+    )
+    ranked = rank_within(totals, [], [F.desc_nulls_last("total_points"), F.desc_nulls_last("wins")])
+    return ranked.select("constructor_id", "team", "total_points", "wins", F.col("rank").cast("int"))
+
+
+# Team standings by constructor id of season 2020 after round 5.
+CONSTRUCTOR_STANDINGS_AFTER_ROUND_SQL = f"""
+WITH {PROCESSED_TABLES_SQL},
+t AS (SELECT r.constructor_id, c.name AS team, sum(points::DOUBLE) AS total_points,
+             count(*) FILTER (WHERE position = 1) AS wins
+      FROM p_results r JOIN p_races ra ON r.race_id = ra.race_id
+      JOIN p_constructors c ON r.constructor_id = c.constructor_id
+      WHERE ra.race_year = 2020 AND ra.round <= 5 GROUP BY ALL)
+SELECT *, CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, wins DESC) AS INT) AS rank FROM t
+"""

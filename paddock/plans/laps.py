@@ -328,3 +328,26 @@ SELECT raceId AS race_id, driverId AS driver_id, stop, file_date, {_DURATION_MS}
        {_DURATION_MS} = milliseconds AS matches
 FROM (SELECT DISTINCT * FROM pit_stops)
 """
+
+
+def qualifying_to_race_pace(qualifying: DataFrame, laps: DataFrame) -> DataFrame:
+    """Per race and driver with both: best qualifying lap, best race lap and their ratio."""
+    quali = qualifying.groupBy("race_id", "driver_id").agg(
+        F.min(F.least(lap_time_ms("q1"), lap_time_ms("q2"), lap_time_ms("q3"))).alias("best_quali_ms"))
+    race = laps.groupBy("race_id", "driver_id").agg(F.min("milliseconds").alias("best_race_lap_ms"))
+    both = quali.join(race, ["race_id", "driver_id"]).filter(
+        F.col("best_quali_ms").isNotNull() & F.col("best_race_lap_ms").isNotNull())
+    return both.withColumn("pace_ratio", F.col("best_race_lap_ms") / F.col("best_quali_ms"))
+
+
+QUALIFYING_TO_RACE_PACE_SQL = f"""
+WITH {PROCESSED_TABLES_SQL},
+q AS (SELECT race_id, driver_id,
+             min(least({_QUALI_MS.format(c='q1')}, {_QUALI_MS.format(c='q2')}, {_QUALI_MS.format(c='q3')}))
+               AS best_quali_ms
+      FROM p_qualifying GROUP BY ALL),
+l AS (SELECT race_id, driver_id, min(milliseconds) AS best_race_lap_ms FROM p_lap_times GROUP BY ALL)
+SELECT q.race_id, q.driver_id, best_quali_ms, best_race_lap_ms, best_race_lap_ms / best_quali_ms AS pace_ratio
+FROM q JOIN l ON q.race_id = l.race_id AND q.driver_id = l.driver_id
+WHERE best_quali_ms IS NOT NULL AND best_race_lap_ms IS NOT NULL
+"""

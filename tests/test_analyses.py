@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
-from paddock.plans import analysis, laps, quality
+from paddock.plans import analysis, laps, quality, reports
+from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 
 from .conftest import assert_same_rows, duck
 
@@ -37,6 +38,8 @@ CASES = [
     (jobs.late_arrivals, quality.LATE_ARRIVALS_SQL),
     (jobs.audit_duplicate_keys, quality.AUDIT_DUPLICATE_KEYS_SQL),
     (jobs.profile_columns, quality.PROFILE_COLUMNS_SQL),
+    (jobs.constructor_standings_after_round, analysis.CONSTRUCTOR_STANDINGS_AFTER_ROUND_SQL),
+    (jobs.qualifying_to_race_pace, laps.QUALIFYING_TO_RACE_PACE_SQL),
 ]
 
 
@@ -48,8 +51,7 @@ def test_matches_sql(spark, sf001, job, sql):
 def test_approx_distinct_drivers_within_bounds(spark, sf001):
     got = {r.race_year: r.drivers for r in jobs.approx_distinct_drivers_per_season(spark, sf001).collect()}
     exact = dict(duck(sf001).execute(
-        "WITH " + __import__("paddock.plans.processed_sql", fromlist=["x"]).PROCESSED_TABLES_SQL +
-        " SELECT race_year, count(DISTINCT driver_id) FROM p_results r JOIN p_races ra USING (race_id) "
+        "WITH " + PROCESSED_TABLES_SQL + " SELECT race_year, count(DISTINCT driver_id) FROM p_results r JOIN p_races ra USING (race_id) "
         "GROUP BY race_year").fetchall())
     assert set(got) == set(exact)
     for year, n in exact.items():
@@ -61,7 +63,6 @@ def test_approx_distinct_drivers_within_bounds(spark, sf001):
 
 def test_approx_quantiles_rank_error(spark, sf001):
     got = jobs.approx_lap_time_quantiles(spark, sf001).toPandas().set_index("circuit_id")
-    from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
     laps_pdf = duck(sf001).execute(
         f"WITH {PROCESSED_TABLES_SQL} SELECT circuit_id, milliseconds FROM p_lap_times l "
         "JOIN p_races r USING (race_id) WHERE milliseconds IS NOT NULL").df()
@@ -93,7 +94,6 @@ def test_single_driver_totals_one_row(spark, sf001):
 
 def test_single_driver_totals_unknown_name(spark, sf001):
     rr = jobs.race_results_mart(spark, sf001)
-    from paddock.plans import reports
     row = reports.single_driver_totals(rr, "Nobody At All").collect()[0]
     assert row.total_points is None and row.number_of_races == 0
 
