@@ -47,10 +47,13 @@ def register_external(spark: SparkSession, table: str, path: str, schema_ddl: st
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {cols} USING {fmt}{opts} LOCATION '{path}'")
 
 
-def create_table_as(spark: SparkSession, table: str, query: str, partition_by=None) -> None:
-    """Store a query's result as a new table, replacing any earlier one."""
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE OR REPLACE TABLE {table} USING parquet{parts} AS {query}")
+def create_table_as(spark: SparkSession, table: str, query: str, partition_by=None, args: dict | None = None) -> None:
+    """Store a query's result as a new table, replacing any earlier one (rerunnable, unlike a plain CTAS).
+
+    The built-in catalog has no ``CREATE OR REPLACE … AS SELECT`` for Parquet tables, so the
+    query runs as a DataFrame and is saved with overwrite.
+    """
+    save_table(spark.sql(query, args=args) if args else spark.sql(query), table, partition_by=partition_by)
 
 
 def insert_select(spark: SparkSession, df: DataFrame, table: str, partition_by=None) -> None:
