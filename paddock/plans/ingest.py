@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from paddock.layout import Lakehouse
 from paddock.operators.merge import upsert_all
+from paddock.operators.partitions import restrict
 from paddock.plans.processed import dedupe_results_delivery, project, resolve_feed
 from paddock.sinks.writers import (overwrite_partitions, replace_table, save_table, staged, table_exists)
 from paddock.sources.feeds import DEFAULT_DATA_SOURCE, FEEDS, LOAD_ORDER
@@ -127,8 +128,7 @@ def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
     if partition not in keys:
         replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
         touched = touched.unionByName(replaced)
-    touched = touched.distinct()
-    current = target.join(touched, partition, "left_semi")
+    current = restrict(target, partition, touched)
     new_state = staged(spark, lake, upsert_all(current, batch, keys), table.replace(".", "_"))
     overwrite_partitions(spark, new_state, table, [partition])
 
