@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,11 +142,11 @@ class DeliveryLog:
         self.path = path
 
     def completed(self) -> set[str]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        if not p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-            return set()
-        return {r.file_date for r in self.spark.read.parquet(self.path).select("file_date").distinct().collect()}
+        try:
+            log = self.spark.read.schema("file_date string, stage string, completed_at timestamp").parquet(self.path)
+            return {r.file_date for r in log.select("file_date").distinct().collect()}
+        except AnalysisException:
+            return set()  # no batch completed yet
 
     def record(self, file_dates, stage: str = "done") -> None:
         rows = [(d, stage) for d in file_dates]

@@ -8,6 +8,7 @@ null marker, so numeric columns read it as NULL and text columns keep it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -111,26 +112,34 @@ class DeliveryFolders:
         self.raw_root = raw_root.rstrip("/")
 
     def delivery(self, name: str, file_date: str) -> DataFrame:
-        feed = FEEDS[name]
-        df = scan_raw_feed(self.spark, feed, f"{self.raw_root}/{file_date}/{feed.raw_name}")
-        return df.withColumn("file_date", F.lit(file_date))
+        return self.deliveries(name, [file_date])
 
     def deliveries(self, name: str, file_dates) -> DataFrame:
-        frames = [self.delivery(name, d) for d in file_dates]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        """The feed's files of the given deliveries in one scan; ``file_date`` comes from each file's folder.
+
+        A delivery without this feed contributes no rows.
+        """
+        feed = FEEDS[name]
+        dates = sorted(file_dates)
+        pattern = dates[0] if len(dates) == 1 else "{" + ",".join(dates) + "}"
+        try:
+            df = scan_raw_feed(self.spark, feed, f"{self.raw_root}/{pattern}/{feed.raw_name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], StructType(
+                feed.schema.fields + StructType.fromDDL("file_date STRING").fields))
+        folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+        return df.withColumn("file_date", folder)
 
     def feed(self, name: str) -> DataFrame:
         return self.deliveries(name, self.file_dates())
 
     def file_dates(self, feeds=None) -> list[str]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.raw_root)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
+        """Dated delivery folders under the root (listed by Spark; only paths are read, not contents)."""
+        try:
+            listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true") \
+                .load(self.raw_root).select("path")
+        except AnalysisException:
             return []
-        names = [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
-        return sorted(n for n in names if len(n) == 10 and n[4] == "-" and n[7] == "-")
+        folder = F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+        rows = listing.select(folder.alias("d")).filter(F.col("d") != "").distinct().collect()
+        return sorted(r.d for r in rows)

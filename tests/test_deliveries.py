@@ -209,3 +209,56 @@ def test_rescore_twice_and_delete_drops_emptied_partitions(spark, landed):
     assert sorted(r.result_id for r in left.collect()) == [3]  # NULL position stays
     parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
     assert parts == {"race_id=1"}
+
+
+@pytest.fixture(scope="module")
+def delivered(landed, spark):
+    """The same made-up deliveries written as the feeds are sent: CSV, JSON lines and JSON arrays."""
+    import json
+
+    root = tempfile.mkdtemp(prefix="paddock-test-incoming-")
+    src = LandedTables(spark, landed)
+    for d in (D1, D2, D3):
+        folder = os.path.join(root, d)
+        os.makedirs(folder)
+        for name, feed in FEEDS.items():
+            rows = src.delivery(name, d).drop("file_date")
+            if rows.count() == 0:
+                continue
+            target = os.path.join(folder, feed.raw_name)
+            if feed.raw_format == "csv":
+                rows.coalesce(1).write.option("header", feed.raw_options.get("header", "false")).csv(target)
+            elif feed.raw_options.get("multiLine") == "true":
+                records = [r.asDict(recursive=True) for r in rows.collect()]
+                if name == "qualifying":
+                    os.makedirs(target)
+                    for i in range(0, len(records), 2):
+                        with open(os.path.join(target, f"qualifying_split_{i}.json"), "w") as f:
+                            json.dump(records[i:i + 2], f, default=str)
+                else:
+                    with open(target, "w") as f:
+                        json.dump(records, f, default=str)
+            else:
+                rows.coalesce(1).write.json(target)
+    return root
+
+
+def test_delivery_folders_load_like_landed_tables(spark, landed, delivered):
+    from paddock.sources.readers import DeliveryFolders
+
+    source = DeliveryFolders(spark, delivered)
+    assert source.file_dates() == [D1, D2, D3]
+    folders = Loader(spark, source, _lake(spark, "folders"), now=NOW)
+    replay(folders, DeliveryLog(spark, folders.lake.state_path("log")), batch_size=1)
+    tables = _loaded(spark, landed, "tables", batch_size=1)
+    for name in LOAD_ORDER:
+        assert _same(folders.read(name), tables.read(name)), name
+
+
+def test_raw_tables_over_delivery_folders(spark, landed, delivered):
+    from paddock.sources.raw_catalog import register_deliveries
+
+    sizes = {r.table: (r.rows, r.columns) for r in register_deliveries(spark, _lake(spark, "raw"), delivered).collect()}
+    src = LandedTables(spark, landed)
+    for name in LOAD_ORDER:
+        assert sizes[name] == (src.feed(name).count(), len(FEEDS[name].feed_columns)), name
