@@ -31,19 +31,13 @@ from pyspark.sql import functions as F
 from paddock.layout import Lakehouse
 from paddock.operators.merge import upsert_all
 from paddock.operators.partitions import restrict
-from paddock.plans.processed import dedupe_results_delivery, project, resolve_feed
+from paddock.plans.processed import dedupe_results_delivery, processed_columns, project, resolve_feed
 from paddock.sinks.writers import (overwrite_partitions, replace_table, save_table, staged, table_exists)
 from paddock.sources.feeds import DEFAULT_DATA_SOURCE, FEEDS, LOAD_ORDER
 
 MODES = ("full", "replace_partitions", "upsert")
 
 
-def processed_columns(name: str) -> list[str]:
-    """Column order of a processed table, as its readers expect it."""
-    cols = [out for out, _ in FEEDS[name].columns]
-    return cols + (["ingestion_date"] if name == "races" else ["data_source", "file_date", "ingestion_date"])
-
-
 class Loader:
     """Loads batches of deliveries from ``source`` into the processed database of ``lake``."""
 

@@ -88,27 +88,17 @@ def resolve_feed(name: str, feed_rows: DataFrame) -> DataFrame:
     return latest_per_key(feed_rows.repartition(keys[0]) if "raceId" in keys else feed_rows, keys)
 
 
-class ProcessedState:
-    """Processed tables after loading every delivery up to ``as_of`` (all when None)."""
+def processed_columns(name: str) -> list[str]:
+    """Column order of a processed table, as its readers expect it."""
+    cols = [out for out, _ in FEEDS[name].columns]
+    return cols + (["ingestion_date"] if name == "races" else ["data_source", "file_date", "ingestion_date"])
 
-    def __init__(self, source, as_of: str | None = None, data_source: str = DEFAULT_DATA_SOURCE, now=None):
-        self.source = source
-        self.as_of = as_of
-        self.data_source = data_source
-        self.now = now
 
-    def feed(self, name: str) -> DataFrame:
-        df = self.source.feed(name)
-        if self.as_of is not None:
-            df = df.filter(F.col("file_date") <= F.lit(self.as_of))
-        return df
+class _Tables:
+    """Named access to the eight processed tables, each optionally limited to some columns."""
 
     def table(self, name: str, columns=None) -> DataFrame:
-        """A processed table; with ``columns``, only those, so the scan reads only what they need."""
-        rows = self.feed(name)
-        if columns is not None:
-            rows = rows.select(*needed_feed_columns(name, columns))
-        return project(name, resolve_feed(name, rows), self.data_source, self.now, columns)
+        raise NotImplementedError
 
     def circuits(self, columns=None) -> DataFrame:
         return self.table("circuits", columns)
@@ -133,3 +123,42 @@ class ProcessedState:
 
     def qualifying(self, columns=None) -> DataFrame:
         return self.table("qualifying", columns)
+
+
+class StoredState(_Tables):
+    """The processed tables a loader keeps in ``lake``: what scheduled marts and reports read."""
+
+    def __init__(self, spark, lake):
+        self.spark = spark
+        self.lake = lake
+
+    def table(self, name: str, columns=None) -> DataFrame:
+        stored = self.spark.table(self.lake.table("processed", name))
+        return stored.select(*(columns or processed_columns(name)))
+
+
+class ProcessedState(_Tables):
+    """Processed tables after loading every delivery up to ``as_of`` (all when None), derived from the feeds.
+
+    This is what a backfill, a full rebuild or an as-of read computes; it re-reads every
+    delivery, so scheduled jobs read :class:`StoredState` instead once the loader has run.
+    """
+
+    def __init__(self, source, as_of: str | None = None, data_source: str = DEFAULT_DATA_SOURCE, now=None):
+        self.source = source
+        self.as_of = as_of
+        self.data_source = data_source
+        self.now = now
+
+    def feed(self, name: str) -> DataFrame:
+        df = self.source.feed(name)
+        if self.as_of is not None:
+            df = df.filter(F.col("file_date") <= F.lit(self.as_of))
+        return df
+
+    def table(self, name: str, columns=None) -> DataFrame:
+        """A processed table; with ``columns``, only those, so the scan reads only what they need."""
+        rows = self.feed(name)
+        if columns is not None:
+            rows = rows.select(*needed_feed_columns(name, columns))
+        return project(name, resolve_feed(name, rows), self.data_source, self.now, columns)

@@ -262,3 +262,16 @@ def test_raw_tables_over_delivery_folders(spark, landed, delivered):
     src = LandedTables(spark, landed)
     for name in LOAD_ORDER:
         assert sizes[name] == (src.feed(name).count(), len(FEEDS[name].feed_columns)), name
+
+
+def test_marts_over_stored_tables_equal_marts_over_feeds(spark, landed):
+    from paddock.plans.processed import StoredState
+
+    loader = _loaded(spark, landed, "stored")
+    stored = StoredState(spark, loader.lake)
+    derived = ProcessedState(LandedTables(spark, landed), now=NOW)
+    for st_a, st_b in ((stored, derived),):
+        a = marts.race_results(st_a.results(), st_a.races(), st_a.circuits(), st_a.drivers(), st_a.constructors())
+        b = marts.race_results(st_b.results(), st_b.races(), st_b.circuits(), st_b.drivers(), st_b.constructors())
+        assert _same(a, b)
+        assert _same(marts.driver_standings(a), marts.driver_standings(b))
