@@ -6,6 +6,8 @@ code generation; none needs a Python UDF.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,10 +29,28 @@ def full_name(forename, surname) -> Column:
 
 
 def race_timestamp(date, time) -> Column:
-    """Race date plus local start time as a timestamp; NULL for ``\\N`` or any invalid clock time."""
-    t = _col(time)
-    text = F.concat(F.date_format(_col(date), "yyyy-MM-dd"), F.lit(" "), t)
-    return F.when(t.rlike(CLOCK_TIME_PATTERN), F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """Race date plus start time, read as UTC whatever the session time zone; NULL for ``\\N`` or an invalid time."""
+    t, d = _col(time), _col(date)
+    part = [F.split(t, ":").getItem(i).cast("int") for i in range(3)]
+    stamp = F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), part[0], part[1], part[2], F.lit("UTC"))
+    return F.when(t.rlike(CLOCK_TIME_PATTERN) & d.isNotNull(), stamp)
+
+
+def utc_midnight(date_text) -> Column:
+    """A ``yyyy-MM-dd`` text as that day's 00:00 UTC."""
+    d = F.to_date(_col(date_text), "yyyy-MM-dd")
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def utc_instant(value) -> Column:
+    """A moment given as ``yyyy-MM-dd[ HH:mm:ss]`` text or a naive datetime, taken as UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.make_timestamp(F.lit(value.year), F.lit(value.month), F.lit(value.day), F.lit(value.hour),
+                            F.lit(value.minute),
+                            F.lit(f"{value.second}.{value.microsecond:06d}").cast("decimal(8,6)"), F.lit("UTC"))
 
 
 def position_score(position, base: int = 11) -> Column:

@@ -11,9 +11,13 @@ key, whose size is the number of versions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions.columns import utc_instant, utc_midnight
+
 
 
 def _same(cols, left: str, right: str) -> Column:
@@ -23,12 +27,16 @@ def _same(cols, left: str, right: str) -> Column:
     return cond
 
 
+def _moment(value) -> dt.datetime:
+    return dt.datetime.fromisoformat(value) if isinstance(value, str) else value
+
+
 def snapshot_versions(spark: SparkSession, snapshots: DataFrame, order_col: str = "file_date") -> DataFrame:
     """``(order_col, version, changed_at)`` of every distinct snapshot, numbered from 0 in ascending order."""
     dates = sorted(r[0] for r in snapshots.select(order_col).distinct().collect() if r[0] is not None)
     rows = [(d, i) for i, d in enumerate(dates)]
     df = spark.createDataFrame(rows, f"{order_col} string, version int")
-    return df.withColumn("changed_at", F.to_timestamp(F.col(order_col), "yyyy-MM-dd"))
+    return df.withColumn("changed_at", utc_midnight(F.col(order_col)))
 
 
 def record_history(spark: SparkSession, snapshots: DataFrame, keys, payload, order_col: str = "file_date"):
@@ -82,9 +90,9 @@ def as_of_time(history: DataFrame, versions: DataFrame, keys, payload, at, purge
     Before version 0 the table is empty. A history purged up to ``purged_before``
     cannot answer for earlier times, so such a request is refused.
     """
-    if purged_before is not None and at < purged_before:
+    if purged_before is not None and _moment(at) < _moment(purged_before):
         raise ValueError(f"history is purged before {purged_before}; cannot read it as of {at}")
-    chosen = versions.filter(F.col("changed_at") <= F.lit(at)).agg(F.max("version")).collect()[0][0]
+    chosen = versions.filter(F.col("changed_at") <= utc_instant(at)).agg(F.max("version")).collect()[0][0]
     if chosen is None:
         return as_of_version(history, keys, payload, 0).limit(0)
     return as_of_version(history, keys, payload, chosen)
@@ -109,7 +117,7 @@ def purge_history(history: DataFrame, keys, cutoff) -> DataFrame:
     """
     w = Window.partitionBy(*keys).orderBy("version")
     nxt = F.lead("changed_at").over(w)
-    return history.withColumn("_next", nxt).filter(F.col("_next").isNull() | (F.col("_next") > F.lit(cutoff))) \
+    return history.withColumn("_next", nxt).filter(F.col("_next").isNull() | (F.col("_next") > utc_instant(cutoff))) \
         .drop("_next")
 
 

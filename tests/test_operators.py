@@ -207,3 +207,21 @@ def test_csv_and_json_round_trips_keep_missing_text(spark):
                 ' {"raceId": 1, "driverId": 2, "stop": 2, "lap": 9, "duration": "1:02.003", "milliseconds": 62003}]')
     rows = readers.scan_json_multiline(spark, path, FEEDS["pit_stops"].schema).collect()
     assert [(r.stop, r.duration) for r in rows] == [("1", "20.500"), ("2", "1:02.003")]
+
+
+def test_times_are_utc_whatever_the_session_zone(spark):
+    from paddock.functions.columns import utc_instant, utc_midnight
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.createDataFrame([(dt.date(2024, 3, 3), "14:05:00", "2024-03-04")], "d DATE, t STRING, f STRING")
+        row = df.select(F.unix_micros(race_timestamp("d", "t")).alias("race"),
+                        F.unix_micros(utc_midnight("f")).alias("midnight"),
+                        F.unix_micros(utc_instant("2024-06-01 00:00:00")).alias("cutoff")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    utc = dt.timezone.utc
+    assert row.race == int(dt.datetime(2024, 3, 3, 14, 5, tzinfo=utc).timestamp() * 1e6)
+    assert row.midnight == int(dt.datetime(2024, 3, 4, tzinfo=utc).timestamp() * 1e6)
+    assert row.cutoff == int(dt.datetime(2024, 6, 1, tzinfo=utc).timestamp() * 1e6)
