@@ -42,12 +42,20 @@ class Loader:
     """Loads batches of deliveries from ``source`` into the processed database of ``lake``."""
 
     def __init__(self, spark: SparkSession, source, lake: Lakehouse, data_source: str = DEFAULT_DATA_SOURCE,
-                 now: dt.datetime | None = None):
+                 now: dt.datetime | None = None, race_bucket_size: int | None = None):
+        """``race_bucket_size`` stores race-partitioned tables in folders of that many consecutive race
+        ids (``race_bucket = race_id div size``) instead of one folder per race."""
         self.spark = spark
         self.source = source
         self.lake = lake
         self.data_source = data_source
         self.now = now
+        self.race_bucket_size = race_bucket_size
+
+    def layout(self, name: str) -> str | None:
+        """The stored partition column of a processed table."""
+        part = FEEDS[name].partition
+        return race_layout(part, self.race_bucket_size)
 
     def table_name(self, name: str) -> str:
         return self.lake.table("processed", name)
@@ -82,14 +90,18 @@ class Loader:
         feed = FEEDS[name]
         self.lake.ensure(self.spark, "processed")
         table = self.table_name(name)
-        batch = self.batch(name, file_dates, mode)
-        parts = [feed.partition] if feed.partition else None
+        part = self.layout(name)
+        batch = with_race_bucket(self.batch(name, file_dates, mode), part, self.race_bucket_size)
+        parts = [part] if part else None
         if feed.kind == "dimension" or mode == "full":
             replace_table(self.spark, self.lake, batch, table, partition_by=parts, reads_target=False)
+        elif mode == "replace_partitions" and part == "race_bucket":
+            replace_races(self.spark, self.lake, batch, table)
         elif mode == "replace_partitions":
             overwrite_partitions(self.spark, batch, table, parts)
         else:
-            upsert_table(self.spark, self.lake, batch, table, list(feed.keys), feed.partition)
+            upsert_table(self.spark, self.lake, batch, table, list(feed.keys), part,
+                         follows_key=part == "race_bucket")
         return "Success"
 
     def ingest_delivery(self, file_dates, mode: str = "upsert", feeds=LOAD_ORDER) -> dict[str, str]:
@@ -109,18 +121,44 @@ class Loader:
         return out
 
 
-def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str, keys, partition: str) -> None:
+def race_layout(partition: str | None, race_bucket_size: int | None) -> str | None:
+    """``race_bucket`` in place of ``race_id`` when races are stored in buckets."""
+    return "race_bucket" if partition == "race_id" and race_bucket_size else partition
+
+
+def with_race_bucket(df: DataFrame, partition: str | None, race_bucket_size: int | None) -> DataFrame:
+    """Add the stored ``race_bucket`` column (consecutive race ids share a folder) when that layout is used."""
+    if partition != "race_bucket":
+        return df
+    return df.withColumn("race_bucket", F.expr(f"race_id div {int(race_bucket_size)}"))
+
+
+def replace_races(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str) -> None:
+    """Replace every race of ``batch`` whole in a bucketed table; other races of the same buckets stay."""
+    if not table_exists(spark, table):
+        save_table(batch, table, partition_by=["race_bucket"])
+        return
+    target = spark.table(table).select(*batch.columns)
+    current = restrict(target, "race_bucket", batch)
+    kept = current.join(batch.select("race_id").distinct(), "race_id", "left_anti")
+    new_state = staged(spark, lake, kept.unionByName(batch), table.replace(".", "_"))
+    overwrite_partitions(spark, new_state, table, ["race_bucket"])
+
+
+def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str, keys, partition: str,
+                 follows_key: bool = False) -> None:
     """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
 
     Touched partitions are those of the batch rows and of the target rows they
-    replace; the latter only differ when the partition column is not part of the key.
+    replace; the latter only differ when the partition column is neither part of the
+    key nor computed from it (``follows_key``).
     """
     if not table_exists(spark, table):
         save_table(batch, table, partition_by=[partition])
         return
     target = spark.table(table).select(*batch.columns)
     touched = batch.select(partition)
-    if partition not in keys:
+    if partition not in keys and not follows_key:
         replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
         touched = touched.unionByName(replaced)
     current = restrict(target, partition, touched)

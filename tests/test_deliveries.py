@@ -275,3 +275,26 @@ def test_marts_over_stored_tables_equal_marts_over_feeds(spark, landed):
         b = marts.race_results(st_b.results(), st_b.races(), st_b.circuits(), st_b.drivers(), st_b.constructors())
         assert _same(a, b)
         assert _same(marts.driver_standings(a), marts.driver_standings(b))
+
+
+def test_bucketed_race_layout_holds_the_same_rows(spark, landed):
+    plain = Loader(spark, LandedTables(spark, landed), _lake(spark, "plain"), now=NOW)
+    plain_marts = Refresher(spark, plain.source, plain.lake, now=NOW)
+    replay(plain, DeliveryLog(spark, plain.lake.state_path("log")), batch_size=1, on_batch=plain_marts.refresh)
+    bucketed = Loader(spark, LandedTables(spark, landed), _lake(spark, "bucketed"), now=NOW, race_bucket_size=2)
+    bucketed_marts = Refresher(spark, bucketed.source, bucketed.lake, now=NOW, race_bucket_size=2)
+    replay(bucketed, DeliveryLog(spark, bucketed.lake.state_path("log")), batch_size=1,
+           on_batch=bucketed_marts.refresh)
+    for name in LOAD_ORDER:
+        assert _same(bucketed.read(name), plain.read(name)), name
+    for mart in ("race_results", "driver_standings", "constructor_standings", "calculated_race_results"):
+        assert _same(bucketed_marts.read(mart), plain_marts.read(mart)), mart
+    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {bucketed.table_name('results')}").collect()}
+    assert parts == {"race_bucket=0", "race_bucket=1", "race_bucket=2"}
+    replaced = Loader(spark, LandedTables(spark, landed), _lake(spark, "rbucket"), now=NOW, race_bucket_size=2)
+    for d in (D1, D2, D3):
+        replaced.ingest("results", [d], mode="replace_partitions")
+    by_race = {}
+    for r in replaced.read("results").collect():
+        by_race.setdefault(r.race_id, set()).add(r.result_id)
+    assert by_race == {1: {1, 2, 3}, 2: {11}, 3: {8, 9}, 4: {12}}
