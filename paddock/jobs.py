@@ -20,7 +20,7 @@ from paddock.operators import history as history_ops
 from paddock.plans import analysis, changes, laps, marts, model, quality, reports
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
-from paddock.plans.processed import ProcessedState
+from paddock.plans.processed import ProcessedState, project, resolve_feed
 from paddock.sinks.writers import insert_select, save_table, staged
 from paddock.sources import raw_catalog
 from paddock.sources.feeds import FEEDS
@@ -337,6 +337,9 @@ def results_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = lake.table("processed", "results_quarantine")
     lake.ensure(spark, "processed")
     save_table(quality.results_quarantine(classified), table)
+    # Only rows that passed every check reach the processed results.
+    valid = resolve_feed("results", quality.valid_results(classified))
+    save_table(project("results", valid), lake.table("processed", "results"), partition_by=["race_id"])
     return spark.table(table)
 
 
