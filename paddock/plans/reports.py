@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.operators.joins import bounded_broadcast
 from paddock.operators.ranking import global_rank_desc, rank_within, top_k_with_ties
 from paddock.plans.marts import CALCULATED_RACE_RESULTS_SQL, RACE_RESULTS_SQL
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
@@ -42,8 +41,9 @@ def dominance_rank(calc: DataFrame, name_col: str, rank_col: str, min_races: int
 def top_by_season(calc: DataFrame, name_col: str, k: int, min_races: int) -> DataFrame:
     """Per season, the dominance measures of the all-time top ``k`` names (ties at rank k kept)."""
     leaders = top_k_with_ties(dominance(calc, name_col, min_races, sort=False), [F.desc("avg_points")], k)
-    chosen = bounded_broadcast(leaders.select(name_col))
-    rows = calc.join(chosen, name_col, "left_semi")
+    # The leaders list is k names plus ties; adaptive execution sees its real size after the
+    # ranking stage and broadcasts it then, so no separate counting job is needed.
+    rows = calc.join(leaders.select(name_col), name_col, "left_semi")
     agg = rows.groupBy("race_year", name_col).agg(
         F.count(F.lit(1)).alias("total_races"),
         F.sum("calculated_points").cast("bigint").alias("total_points"),
