@@ -38,6 +38,7 @@ CONSTRUCTOR_STANDINGS_COLUMNS = ["race_year", "team", "total_points", "wins", "r
 
 
 def processed(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> ProcessedState:
+    """Processed tables derived from the landed feeds (every delivery, or those up to ``as_of``)."""
     return ProcessedState(LandedTables(spark, tables_dir), as_of=as_of)
 
 
@@ -62,6 +63,7 @@ SEASON_COLUMNS = ["race_id", "race_year", "round"]
 
 
 def race_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race results mart over the processed tables, reading only the columns it uses."""
     st = processed(spark, tables_dir)
     cols = MART_INPUTS["race_results"]
     return marts.race_results(st.results(cols["results"]), st.races(cols["races"]), st.circuits(cols["circuits"]),
@@ -69,6 +71,7 @@ def race_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calculated_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-ten finishes rescored as 11 - position, reading only the columns they use."""
     st = processed(spark, tables_dir)
     cols = MART_INPUTS["calculated_race_results"]
     return marts.calculated_race_results(st.results(cols["results"]), st.races(cols["races"]),
@@ -76,6 +79,7 @@ def calculated_results_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, label: str, df: DataFrame, table: str, partition_by=None) -> DataFrame:
+    """Store ``df`` as a presentation table of a fresh lakehouse and return it read back."""
     lake = run_lakehouse(spark, label)
     lake.ensure(spark, "presentation")
     name = lake.table("presentation", table)
@@ -118,34 +122,42 @@ def driver_standings_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dominant_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time dominant drivers: at least 50 top-ten finishes, best mean rescored points first."""
     return reports.dominance(calculated_results_mart(spark, tables_dir), "driver_name", 50)
 
 
 def dominant_drivers_era(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dominant drivers of the 2011-2020 seasons, the threshold applied after the season filter."""
     return reports.dominance(calculated_results_mart(spark, tables_dir), "driver_name", 50, years=(2011, 2020))
 
 
 def dominant_teams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time dominant teams: at least 100 top-ten finishes of their cars, best mean first."""
     return reports.dominance(calculated_results_mart(spark, tables_dir), "team_name", 100)
 
 
 def dominant_teams_era(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dominant teams of the 2011-2020 seasons, the threshold applied after the season filter."""
     return reports.dominance(calculated_results_mart(spark, tables_dir), "team_name", 100, years=(2011, 2020))
 
 
 def driver_dominance_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dominant drivers ranked by exact mean rescored points; equal means share a rank."""
     return reports.dominance_rank(calculated_results_mart(spark, tables_dir), "driver_name", "driver_rank", 50)
 
 
 def team_dominance_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dominant teams ranked by exact mean rescored points; equal means share a rank."""
     return reports.dominance_rank(calculated_results_mart(spark, tables_dir), "team_name", "team_rank", 100)
 
 
 def top_drivers_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season-by-season measures of the all-time top ten drivers (ties at tenth kept), for charts."""
     return reports.top_by_season(calculated_results_mart(spark, tables_dir), "driver_name", 10, 50)
 
 
 def top_teams_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season-by-season measures of the all-time top five teams (ties at fifth kept), for charts."""
     return reports.top_by_season(calculated_results_mart(spark, tables_dir), "team_name", 5, 100)
 
 
@@ -162,14 +174,17 @@ def race_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and distinct race names per season and driver name."""
     return reports.driver_season_totals(race_results_mart(spark, tables_dir))
 
 
 def season_race_name_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct race names per season."""
     return reports.season_race_name_count(race_results_mart(spark, tables_dir))
 
 
 def season_points_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers ranked within each season by points alone."""
     return reports.season_points_rank(race_results_mart(spark, tables_dir))
 
 
@@ -186,11 +201,13 @@ def single_driver_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each season's driver and team champions, ties included."""
     rr = race_results_mart(spark, tables_dir)
     return reports.season_champions(marts.driver_standings(rr), marts.constructor_standings(rr))
 
 
 def circuits_with_season_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every current circuit with its 2020 races; circuits without one keep a row of NULLs."""
     st = processed(spark, tables_dir)
     return reports.circuits_with_season_races(st.circuits(), st.races(), DEFAULT_SEASON)
 
@@ -214,35 +231,42 @@ STANDINGS_ROUND = 5  # round used by the standings-after-a-round job when none i
 
 
 def pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per driver: starts from grid slot 1, wins, wins from slot 1 and the conversion rate."""
     return analysis.pole_conversion(processed(spark, tables_dir).results())
 
 
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, team and pair of its drivers: races they met in and who finished ahead."""
     st = processed(spark, tables_dir)
     return analysis.teammate_head_to_head(st.results(), st.races(SEASON_COLUMNS))
 
 
 def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retirement rate of each team in each season."""
     st = processed(spark, tables_dir)
     return analysis.constructor_reliability(st.results(), st.races(SEASON_COLUMNS))
 
 
 def driver_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Career summary per driver id: starts, wins, podiums, points, front-row starts, fastest laps."""
     st = processed(spark, tables_dir)
     return analysis.driver_career_stats(st.results(), st.races(SEASON_COLUMNS))
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per race: entries, finishers, retirements, winner, grid slot 1 and fastest lap."""
     st = processed(spark, tables_dir)
     return analysis.race_summary(st.results(), st.races())
 
 
 def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places gained from the grid per season and driver id."""
     st = processed(spark, tables_dir)
     return analysis.grid_to_finish_gain(st.results(), st.races(SEASON_COLUMNS))
 
 
 def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running championship points per season and driver id, round by round."""
     st = processed(spark, tables_dir)
     return analysis.points_progression(st.results(), st.races(SEASON_COLUMNS))
 
@@ -261,6 +285,7 @@ def constructor_standings_after_round(spark: SparkSession, tables_dir: str) -> D
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct drivers per season, from mergeable sketches."""
     st = processed(spark, tables_dir)
     return analysis.approx_distinct_drivers_per_season(st.results(), st.races(SEASON_COLUMNS))
 
@@ -269,58 +294,71 @@ def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) ->
 
 
 def fastest_laps_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fastest lap(s) of every race with driver and lap number."""
     return laps.fastest_laps_per_race(processed(spark, tables_dir).lap_times())
 
 
 def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time lap record(s) of every circuit with race, season, driver and lap."""
     st = processed(spark, tables_dir)
     return laps.circuit_lap_records(st.lap_times(), st.races())
 
 
 def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places gained and lost on track per race and driver."""
     return laps.lap_position_changes(processed(spark, tables_dir).lap_times())
 
 
 def race_gaps_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running race time after every lap and the gap to that lap's leader."""
     return laps.race_gaps_to_leader(processed(spark, tables_dir).lap_times())
 
 
 def stint_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stints between pit stops per race and driver, with lengths and mean lap times."""
     st = processed(spark, tables_dir)
     return laps.stint_lengths(st.lap_times(), st.pit_stops())
 
 
 def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pit stops per race and driver: count, total, fastest and slowest, first stop lap."""
     return laps.pit_stop_summary(processed(spark, tables_dir).pit_stops())
 
 
 def lap_results_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lap counts and lead-lap race times from lap timing against the classified results."""
     st = processed(spark, tables_dir)
     return laps.lap_results_reconciliation(st.lap_times(), st.results())
 
 
 def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Laps slower than 1.5 times the driver's median lap of that race."""
     return laps.lap_time_outliers(processed(spark, tables_dir).lap_times())
 
 
 def lap_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consistency of each driver's clean laps in each race."""
     return laps.lap_consistency(processed(spark, tables_dir).lap_times())
 
 
 def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying times in milliseconds with each driver's best and its session."""
     return laps.qualifying_best_times(processed(spark, tables_dir).qualifying())
 
 
 def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best qualifying lap against best race lap per race and driver."""
     st = processed(spark, tables_dir)
     return laps.qualifying_to_race_pace(st.qualifying(), st.lap_times())
 
 
 def pit_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pit-lane duration text parsed and checked against the milliseconds column."""
     return laps.pit_duration_check(LandedTables(spark, tables_dir).feed("pit_stops"))
 
 
 def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile lap times per circuit."""
     st = processed(spark, tables_dir)
     return laps.approx_lap_time_quantiles(st.lap_times(), st.races())
 
@@ -344,25 +382,30 @@ def results_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reference_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose ids point at nothing (or are NULL), per table and column."""
     src = LandedTables(spark, tables_dir)
     return quality.reference_integrity_report({name: src.feed(name) for name in FEEDS})
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results arriving after their race's delivery, new ones and resent ones."""
     src = LandedTables(spark, tables_dir)
     return quality.late_arrivals(src.feed("results"), src.feed("races"))
 
 
 def audit_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results per race, highest race id first."""
     return audits.partition_counts(processed(spark, tables_dir).results().select("race_id"), "race_id")
 
 
 def audit_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Race and driver pairs sent under more than one result id."""
     feed = LandedTables(spark, tables_dir).feed("results")
     return audits.duplicate_keys(feed, ["raceId", "driverId"], "resultId", out_keys=["race_id", "driver_id"])
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, minimum and maximum of every numeric results column."""
     return audits.profile_columns(LandedTables(spark, tables_dir).feed("results"), quality.PROFILE_COLUMNS)
 
 
@@ -370,6 +413,7 @@ def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _loader(spark: SparkSession, tables_dir: str, label: str) -> Loader:
+    """A loader into a fresh lakehouse for one run."""
     return Loader(spark, LandedTables(spark, tables_dir), run_lakehouse(spark, label))
 
 
@@ -386,30 +430,37 @@ def ingest_circuits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed constructors after the latest delivery: its rows, renamed and stamped."""
     return _ingest_feed(spark, tables_dir, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed drivers after the latest delivery, the name flattened to one text."""
     return _ingest_feed(spark, tables_dir, "drivers")
 
 
 def ingest_races(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed races: the latest row per race with its start timestamp, by season."""
     return _ingest_feed(spark, tables_dir, "races")
 
 
 def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed results: per-delivery de-duplication, then upserted by result id, by race."""
     return _ingest_feed(spark, tables_dir, "results")
 
 
 def ingest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed pit stops upserted by race, driver and stop."""
     return _ingest_feed(spark, tables_dir, "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed lap times upserted by race, driver and lap."""
     return _ingest_feed(spark, tables_dir, "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Processed qualifying upserted by qualifying id."""
     return _ingest_feed(spark, tables_dir, "qualifying")
 
 
@@ -485,6 +536,7 @@ def delete_results_where(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drivers_upsert_stamped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers merged delivery by delivery by id, with creation and update stamps."""
     return changes.drivers_upsert_stamped(LandedTables(spark, tables_dir).feed("drivers"))
 
 
@@ -507,6 +559,7 @@ def results_as_of_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def constructor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The constructors snapshots as a change history, one row per team per changing version."""
     history, _ = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
     return history
 
@@ -525,6 +578,7 @@ def constructors_as_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per version of the constructors history: when, and rows inserted, updated, deleted."""
     history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
     return history_ops.change_summary(history, versions)
 
@@ -562,20 +616,24 @@ def _refreshed(spark: SparkSession, tables_dir: str, label: str) -> Refresher:
 
 
 def race_results_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The race results mart kept delivery by delivery, keyed by driver name and race."""
     return _refreshed(spark, tables_dir, "race_results_incremental").read("race_results")
 
 
 def driver_standings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver standings recomputed for exactly the seasons each delivery touched."""
     r = _refreshed(spark, tables_dir, "driver_standings_incremental")
     return r.read("driver_standings").select(*DRIVER_STANDINGS_COLUMNS)
 
 
 def constructor_standings_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team standings recomputed for exactly the seasons each delivery touched."""
     r = _refreshed(spark, tables_dir, "constructor_standings_incremental")
     return r.read("constructor_standings").select(*CONSTRUCTOR_STANDINGS_COLUMNS)
 
 
 def calculated_results_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rescored top-ten finishes merged delivery by delivery, with stamps."""
     return _refreshed(spark, tables_dir, "calculated_results_incremental").read("calculated_race_results")
 
 
@@ -608,6 +666,7 @@ SLOW_PIT_STOP_MS = 60000  # alert threshold of the pit stop stream when none is
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, name: str):
+    """A file stream of one landed feed."""
     return timing.feed_stream(spark, tables_dir, name, glob=f"{name}.parquet")
 
 
