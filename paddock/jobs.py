@@ -232,62 +232,69 @@ STANDINGS_ROUND = 5  # round used by the standings-after-a-round job when none i
 
 def pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per driver: starts from grid slot 1, wins, wins from slot 1 and the conversion rate."""
-    return analysis.pole_conversion(processed(spark, tables_dir).results())
+    return analysis.pole_conversion(processed(spark, tables_dir).results(["driver_id", "grid", "position"]))
 
 
 def teammate_head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season, team and pair of its drivers: races they met in and who finished ahead."""
     st = processed(spark, tables_dir)
-    return analysis.teammate_head_to_head(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.teammate_head_to_head(st.results(["race_id", "driver_id", "constructor_id", "position_order"]),
+                                          st.races(SEASON_COLUMNS))
 
 
 def constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retirement rate of each team in each season."""
     st = processed(spark, tables_dir)
-    return analysis.constructor_reliability(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.constructor_reliability(st.results(["race_id", "constructor_id", "position", "position_text"]),
+                                            st.races(SEASON_COLUMNS))
 
 
 def driver_career_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career summary per driver id: starts, wins, podiums, points, front-row starts, fastest laps."""
     st = processed(spark, tables_dir)
-    return analysis.driver_career_stats(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.driver_career_stats(st.results(["race_id", "driver_id", "grid", "position", "points", "rank"]),
+                                        st.races(SEASON_COLUMNS))
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per race: entries, finishers, retirements, winner, grid slot 1 and fastest lap."""
     st = processed(spark, tables_dir)
-    return analysis.race_summary(st.results(), st.races())
+    return analysis.race_summary(st.results(["race_id", "driver_id", "grid", "position", "position_text", "rank"]),
+                                 st.races())
 
 
 def grid_to_finish_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained from the grid per season and driver id."""
     st = processed(spark, tables_dir)
-    return analysis.grid_to_finish_gain(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.grid_to_finish_gain(st.results(["race_id", "driver_id", "grid", "position"]),
+                                        st.races(SEASON_COLUMNS))
 
 
 def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running championship points per season and driver id, round by round."""
     st = processed(spark, tables_dir)
-    return analysis.points_progression(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.points_progression(st.results(["race_id", "driver_id", "points"]), st.races(SEASON_COLUMNS))
 
 
 def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver standings of the 2020 season after round 5."""
     st = processed(spark, tables_dir)
-    return analysis.standings_after_round(st.results(), st.races(), st.drivers(), DEFAULT_SEASON, STANDINGS_ROUND)
+    return analysis.standings_after_round(st.results(["race_id", "driver_id", "position", "points"]),
+                                          st.races(), st.drivers(), DEFAULT_SEASON, STANDINGS_ROUND)
 
 
 def constructor_standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team standings of the 2020 season after round 5, by constructor id."""
     st = processed(spark, tables_dir)
-    return analysis.constructor_standings_after_round(st.results(), st.races(), st.constructors(), DEFAULT_SEASON,
+    return analysis.constructor_standings_after_round(st.results(["race_id", "constructor_id", "position", "points"]),
+                                                      st.races(), st.constructors(), DEFAULT_SEASON,
                                                       STANDINGS_ROUND)
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct drivers per season, from mergeable sketches."""
     st = processed(spark, tables_dir)
-    return analysis.approx_distinct_drivers_per_season(st.results(), st.races(SEASON_COLUMNS))
+    return analysis.approx_distinct_drivers_per_season(st.results(["race_id", "driver_id"]), st.races(SEASON_COLUMNS))
 
 
 # ---------------------------------------------------------------- lap timing and pit stops
@@ -295,29 +302,32 @@ def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) ->
 
 def fastest_laps_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest lap(s) of every race with driver and lap number."""
-    return laps.fastest_laps_per_race(processed(spark, tables_dir).lap_times())
+    return laps.fastest_laps_per_race(processed(spark, tables_dir).lap_times(
+        ["race_id", "driver_id", "lap", "time", "milliseconds"]))
 
 
 def circuit_lap_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time lap record(s) of every circuit with race, season, driver and lap."""
     st = processed(spark, tables_dir)
-    return laps.circuit_lap_records(st.lap_times(), st.races())
+    return laps.circuit_lap_records(st.lap_times(["race_id", "driver_id", "lap", "milliseconds"]), st.races())
 
 
 def lap_position_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places gained and lost on track per race and driver."""
-    return laps.lap_position_changes(processed(spark, tables_dir).lap_times())
+    return laps.lap_position_changes(processed(spark, tables_dir).lap_times(
+        ["race_id", "driver_id", "lap", "position"]))
 
 
 def race_gaps_to_leader(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running race time after every lap and the gap to that lap's leader."""
-    return laps.race_gaps_to_leader(processed(spark, tables_dir).lap_times())
+    return laps.race_gaps_to_leader(processed(spark, tables_dir).lap_times(
+        ["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def stint_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stints between pit stops per race and driver, with lengths and mean lap times."""
     st = processed(spark, tables_dir)
-    return laps.stint_lengths(st.lap_times(), st.pit_stops())
+    return laps.stint_lengths(st.lap_times(["race_id", "driver_id", "lap", "milliseconds"]), st.pit_stops())
 
 
 def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,17 +338,19 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lap_results_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap counts and lead-lap race times from lap timing against the classified results."""
     st = processed(spark, tables_dir)
-    return laps.lap_results_reconciliation(st.lap_times(), st.results())
+    return laps.lap_results_reconciliation(st.lap_times(["race_id", "driver_id", "lap", "milliseconds"]),
+                                           st.results(["result_id", "race_id", "driver_id", "laps", "milliseconds"]))
 
 
 def lap_time_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Laps slower than 1.5 times the driver's median lap of that race."""
-    return laps.lap_time_outliers(processed(spark, tables_dir).lap_times())
+    return laps.lap_time_outliers(processed(spark, tables_dir).lap_times(
+        ["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def lap_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consistency of each driver's clean laps in each race."""
-    return laps.lap_consistency(processed(spark, tables_dir).lap_times())
+    return laps.lap_consistency(processed(spark, tables_dir).lap_times(["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,7 +361,7 @@ def qualifying_best_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def qualifying_to_race_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best qualifying lap against best race lap per race and driver."""
     st = processed(spark, tables_dir)
-    return laps.qualifying_to_race_pace(st.qualifying(), st.lap_times())
+    return laps.qualifying_to_race_pace(st.qualifying(), st.lap_times(["race_id", "driver_id", "lap", "milliseconds"]))
 
 
 def pit_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +372,7 @@ def pit_duration_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_lap_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile lap times per circuit."""
     st = processed(spark, tables_dir)
-    return laps.approx_lap_time_quantiles(st.lap_times(), st.races())
+    return laps.approx_lap_time_quantiles(st.lap_times(["race_id", "lap", "milliseconds"]), st.races())
 
 
 # ---------------------------------------------------------------- checks and audits
@@ -395,7 +407,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed results per race, highest race id first."""
-    return audits.partition_counts(processed(spark, tables_dir).results().select("race_id"), "race_id")
+    return audits.partition_counts(processed(spark, tables_dir).results(["race_id"]), "race_id")
 
 
 def audit_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -666,8 +678,8 @@ SLOW_PIT_STOP_MS = 60000  # alert threshold of the pit stop stream when none is
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str, name: str):
-    """A file stream of one landed feed."""
-    return timing.feed_stream(spark, tables_dir, name, glob=f"{name}.parquet")
+    """A file stream of one landed feed, stored as a single file or as a folder of parts."""
+    return timing.feed_stream(spark, f"{tables_dir}/{{{name}.parquet}}", name)
 
 
 def live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -714,4 +726,6 @@ def streaming_driver_standings(spark: SparkSession, tables_dir: str) -> DataFram
 def finish_position_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finishing places of the latest season predicted from grid, qualifying pace and season form."""
     st = processed(spark, tables_dir)
-    return model.finish_position_model(st.results(), st.races(), st.qualifying())
+    return model.finish_position_model(
+        st.results(["result_id", "race_id", "driver_id", "grid", "position", "position_order"]),
+        st.races(), st.qualifying())

@@ -19,12 +19,21 @@ def _null_key(df: DataFrame, keys) -> Column:
     return cond
 
 
-def upsert_all(target: DataFrame, source: DataFrame, keys) -> DataFrame:
-    """Replace matched target rows whole with the source row, insert new keys, keep the rest."""
+def upsert_all(target: DataFrame, source: DataFrame, keys, resent=None) -> DataFrame:
+    """Replace matched target rows whole with the source row, insert new keys, keep the rest.
+
+    Rows with a NULL key match nothing and are always inserted. So that loading the
+    same source again does not double them, ``resent`` names columns that tell one load
+    from another: target rows with a NULL key that agree with the source in these go first.
+    """
     keys = list(keys)
     source = source.select(*target.columns)
     keyed = source.filter(~_null_key(source, keys)).select(*keys).distinct()
     kept = target.join(keyed, keys, "left_anti")
+    if resent:
+        again = source.select(*resent).distinct()
+        kept = kept.filter(~_null_key(kept, keys)).unionByName(
+            kept.filter(_null_key(kept, keys)).join(again, list(resent), "left_anti").select(*target.columns))
     return kept.unionByName(source)
 
 

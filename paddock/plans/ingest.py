@@ -146,12 +146,12 @@ def replace_races(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
 
 
 def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str, keys, partition: str,
-                 follows_key: bool = False) -> None:
+                 follows_key: bool = False, resent=None) -> None:
     """Upsert ``batch`` into a partitioned table, rewriting only the partitions it touches.
 
     Touched partitions are those of the batch rows and of the target rows they
     replace; the latter only differ when the partition column is neither part of the
-    key nor computed from it (``follows_key``).
+    key nor computed from it (``follows_key``). ``resent`` is passed on to ``upsert_all``.
     """
     if not table_exists(spark, table):
         save_table(batch, table, partition_by=[partition])
@@ -162,7 +162,7 @@ def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
         replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
         touched = touched.unionByName(replaced)
     current = restrict(target, partition, touched)
-    new_state = staged(spark, lake, upsert_all(current, batch, keys), table.replace(".", "_"))
+    new_state = staged(spark, lake, upsert_all(current, batch, keys, resent), table.replace(".", "_"))
     overwrite_partitions(spark, new_state, table, [partition])
 
 

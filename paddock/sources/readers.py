@@ -117,14 +117,20 @@ class DeliveryFolders:
     def deliveries(self, name: str, file_dates) -> DataFrame:
         """The feed's files of the given deliveries in one scan; ``file_date`` comes from each file's folder.
 
-        A delivery without this feed contributes no rows.
+        A delivery may lack a fact feed and then contributes no rows. Dimensions are full
+        snapshots, so the last delivery has to hold them: a missing file is an error, not
+        an empty table. So is a file that can't be read.
         """
         feed = FEEDS[name]
         dates = sorted(file_dates)
         pattern = dates[0] if len(dates) == 1 else "{" + ",".join(dates) + "}"
+        if feed.kind == "dimension":
+            scan_raw_feed(self.spark, feed, f"{self.raw_root}/{dates[-1]}/{feed.raw_name}")
         try:
             df = scan_raw_feed(self.spark, feed, f"{self.raw_root}/{pattern}/{feed.raw_name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if feed.kind == "dimension" or error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], StructType(
                 feed.schema.fields + StructType.fromDDL("file_date STRING").fields))
         folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)

@@ -298,3 +298,74 @@ def test_bucketed_race_layout_holds_the_same_rows(spark, landed):
     for r in replaced.read("results").collect():
         by_race.setdefault(r.race_id, set()).add(r.result_id)
     assert by_race == {1: {1, 2, 3}, 2: {11}, 3: {8, 9}, 4: {12}}
+
+
+def test_changes_in_buckets_leave_other_races_alone(spark, landed):
+    """Deleting and rescoring give the same rows whether races have folders of their own or share them."""
+    states = []
+    for label, size in (("own-folders", None), ("shared-folders", 100)):
+        loader = Loader(spark, LandedTables(spark, landed), _lake(spark, label), race_bucket_size=size)
+        loader.ingest_delivery(loader.source.file_dates(), feeds=("results",))
+        table = loader.table_name("results")
+        before = {r.result_id for r in loader.read("results").collect()}
+        gone = min(before)
+        delete_results(spark, loader.lake, table, F.col("result_id") == gone)
+        rescore_results(spark, loader.lake, table)
+        rows = loader.read("results").collect()
+        assert {r.result_id for r in rows} == before - {gone}
+        assert all(r.points == 11 - r.position for r in rows if r.position is not None and r.position <= 10)
+        states.append(sorted((r.result_id, r.race_id, r.points, r.position is None) for r in rows))
+    assert states[0] == states[1]
+
+
+def test_missing_dimension_stops_the_load(spark, delivered, tmp_path):
+    """A delivery without its constructors file fails and leaves the loaded table as it was."""
+    import shutil
+
+    from pyspark.errors import AnalysisException
+
+    from paddock.sources.readers import DeliveryFolders
+
+    root = str(tmp_path / "incoming")
+    shutil.copytree(delivered, root)
+    source = DeliveryFolders(spark, root)
+    first, last = source.file_dates()[0], source.file_dates()[-1]
+    loader = Loader(spark, source, _lake(spark, "missing-dimension"))
+    loader.ingest_delivery([first], feeds=("constructors",))
+    teams = loader.read("constructors").count()
+    shutil.rmtree(tmp_path / "incoming" / last / "constructors.json")
+    with pytest.raises(AnalysisException):
+        loader.ingest_delivery([last], feeds=("constructors",))
+    assert teams and loader.read("constructors").count() == teams
+
+
+def test_unnamed_drivers_stay_apart_and_repeats_add_nothing(spark):
+    """Rows without a driver name match nothing, but the same load twice leaves the same rows."""
+    from paddock.operators.merge import upsert_all
+
+    columns = "driver_name string, race_id long, file_date string, points int"
+    batch = spark.createDataFrame([(None, 1, "d2", 5), (None, 1, "d2", 3), ("A B", 1, "d2", 9)], columns)
+    target = spark.createDataFrame([(None, 1, "d1", 5), ("A B", 1, "d1", 8)], columns)
+    keys, resent = ["driver_name", "race_id"], ["race_id", "file_date"]
+    once = upsert_all(target, batch, keys, resent)
+    twice = upsert_all(once, batch, keys, resent)
+    want = [("", 1, "d1", 5), ("", 1, "d2", 3), ("", 1, "d2", 5), ("A B", 1, "d2", 9)]
+    for state in (once, twice):
+        assert sorted((r.driver_name or "", r.race_id, r.file_date, r.points) for r in state.collect()) == want
+
+
+def test_purged_history_refuses_earlier_reads(spark):
+    """After a purge the stored history answers from the cutoff on and refuses states that ended before it."""
+    from paddock.plans import changes
+
+    feed = spark.createDataFrame(
+        [(1, "a", "A", "x", "u", d) for d in ("2024-01-01", "2024-01-08")] + [(1, "a", "A2", "x", "u", "2024-01-15")],
+        "constructorId long, constructorRef string, name string, nationality string, url string, file_date string")
+    history, versions = changes.constructor_history(spark, feed)
+    lake = _lake(spark, "purged-history")
+    changes.purge_and_record(spark, lake, history, "2024-01-15")
+    read = lambda **at: [r.name for r in changes.stored_constructors_as_of(spark, lake, versions, **at).collect()]
+    assert read(at="2024-01-15") == ["A2"] and read(version=2) == ["A2"]
+    for earlier in ({"at": "2024-01-10"}, {"version": 0}):
+        with pytest.raises(ValueError):
+            read(**earlier)

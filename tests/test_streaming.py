@@ -76,3 +76,15 @@ def test_restart_from_checkpoint(spark, sf0001, feed):
         got = timing.standings_from_contributions(timing.latest_updates(spark, out, ["race_id"]))
         want = duck(sf0001).execute(timing.STREAMING_DRIVER_STANDINGS_SQL).df()
     assert_same_rows(got, want)
+
+
+def test_streams_read_folders_of_parts(spark, sf0001, tmp_path):
+    """A feed stored as a folder of part files gives the same stream as a single file."""
+    from paddock import jobs
+
+    for feed in ("pit_stops", "lap_times"):
+        spark.read.parquet(f"{sf0001}/{feed}.parquet").repartition(3).write.parquet(f"{tmp_path}/{feed}.parquet")
+    for job in (jobs.slow_pit_stop_alerts, jobs.streaming_lap_dedupe):
+        single, parts = job(spark, sf0001), job(spark, str(tmp_path))
+        assert single.count() == parts.count() > 0
+        assert single.exceptAll(parts).count() == 0
