@@ -131,19 +131,22 @@ def identify(model: LanguageModel, texts: list[str | None]) -> list[tuple[str, f
     return found
 
 
-def labelled_sample(labelled: DataFrame, label: str, per_label: int, max_chars: int) -> list[tuple]:
-    """(label, text, weight) of about ``per_label`` rows of every label, each text cut at ``max_chars``.
+def drawn(labelled: DataFrame, label: str, per_label: int) -> tuple[DataFrame, dict]:
+    """About ``per_label`` rows of every label, and how many rows each label has in all.
 
-    Rows are drawn by a hash of their id, so reruns draw the same. ``weight`` is the
-    number of rows of the label that a drawn row stands for.
+    Rows are drawn by a hash of ``doc_id``, so reruns draw the same. Rows without a label are left out.
     """
-    usable = labelled.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    usable = labelled.where(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
     if not counts:
-        return []
+        return usable, counts
     share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_label / n))))
-    drawn = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000)
-    return [(r[0], r[1], max(1.0, counts[r[0]] / per_label)) for r in drawn.select(
+    return usable.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000), counts
+
+
+def sample_texts(rows: DataFrame, label: str, max_chars: int) -> list[tuple]:
+    """(label, first ``max_chars`` characters) of drawn rows, in an order that does not depend on partitions."""
+    return [(r[0], r[1]) for r in rows.where(F.col("text").isNotNull()).select(
         label, F.substring("text", 1, max_chars), F.xxhash64("doc_id").alias("h")).orderBy("h", label).collect()]
 
 
@@ -157,7 +160,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
     0, and so is everything if there is nothing to learn from. Columns of ``docs``
     named like the added ones are replaced.
     """
-    model = train([(lang, text) for lang, text, _ in labelled_sample(labelled, "lang", per_language, max_chars)])
+    model = train(sample_texts(drawn(labelled, "lang", per_language)[0], "lang", max_chars))
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
     schema = docs.select(*rest).schema.add("lang_pred", "string").add("score", "double")
 

@@ -60,7 +60,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
                    "queues")
     sources = queued.groupBy(*KEY).agg(F.sum("size").alias("source_size"), F.min("sent").alias("start"))
     targets = saved(source_targets(sources, weights, share, most), "targets")
-    budget = targets.agg(F.sum("target")).first()[0] or 0.0
+    budget = round(targets.agg(F.sum("target")).first()[0] or 0.0)
 
     timed = queued.join(targets, KEY).withColumn(
         "finish", F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda copy: F.when(

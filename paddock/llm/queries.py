@@ -91,7 +91,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents outside the held-out quarter."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     known = read(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out(4, 2))
-    return toxicity.score_toxicity(docs, docs.join(known, "doc_id")).select(
+    return toxicity.score_toxicity(docs, known).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", "predicted")
 
 

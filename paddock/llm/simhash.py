@@ -108,8 +108,8 @@ def links_in_leaves(rows: DataFrame, radius: int) -> DataFrame:
     """Compare within each ``leaf`` of a table sorted by leaf; returns links ``a``, ``b``."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(pairs: list) -> pa.RecordBatch:
-            a, b = (np.concatenate(x) if pairs else np.empty(0, np.int64) for x in (zip(*pairs) if pairs else ((), ())))
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            ends = (np.concatenate([p[k] for p in pairs]) if pairs else np.empty(0, np.uint64) for k in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in ends], ["a", "b"])
 
         def compare(leaf: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
             edges = np.flatnonzero(np.diff(leaf)) + 1
@@ -131,6 +131,7 @@ def links_in_leaves(rows: DataFrame, radius: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             leaf, prints = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            prints = prints.view(np.uint64)  # bits of a negative number would be counted on its absolute value
             cut = int(np.searchsorted(leaf, leaf[-1]))
             if cut or (held and held[-1][0][-1] != leaf[-1]):
                 held.append((leaf[:cut], prints[:cut]))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.language import labelled_sample
+from paddock.llm.language import drawn, sample_texts
 
 WORD = re.compile(r"\w+")
 PREFIXES = range(4, 9)
@@ -176,18 +176,22 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
     return ToxicityModel(learn_marks(texts, toxic), field, w)
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, per_label: int = 1_500, max_chars: int = 20_000,
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1_500, max_chars: int = 20_000,
                    threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row of ``docs``.
 
-    The model learns from ``text`` and ``toxic`` of ``labelled`` (with ``doc_id``): about ``per_label``
+    The model learns from the documents that ``labels`` (``doc_id``, ``toxic``) names: about ``per_label``
     documents of each label, up to ``max_chars`` characters of each. Scoring reads whole texts and
     nothing else. Null and empty texts score like a text without any mark. Without
     both labels to learn from, every score is 0. Null and repeated ids pass through.
     """
-    sample = labelled_sample(labelled, "toxic", per_label, max_chars)
-    toxic = np.array([int(x[0]) for x in sample])
-    model = train([x[1] for x in sample], toxic, np.array([x[2] for x in sample])) if len(set(toxic)) == 2 else None
+    known, counts = drawn(labels, "toxic", per_label)
+    # The drawn ids are few at any size of the table, so the texts need no shuffle to find them.
+    sample = sample_texts(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id", "toxic")), "doc_id"),
+                          "toxic", max_chars)
+    toxic = np.array([int(label) for label, _ in sample])
+    stands_for = np.array([max(1.0, counts[label] / per_label) for label, _ in sample])
+    model = train([text for _, text in sample], toxic, stands_for) if len(set(toxic)) == 2 else None
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
