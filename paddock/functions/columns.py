@@ -77,8 +77,3 @@ def duration_ms(text) -> Column:
             + F.regexp_extract(t, LAP_TIME_PATTERN, 2).cast("bigint") * 1000
             + F.regexp_extract(t, LAP_TIME_PATTERN, 3).cast("bigint"))
     return F.when(t.rlike(SECONDS_PATTERN), secs).when(t.rlike(LAP_TIME_PATTERN), mins)
-
-
-def cast_to_schema(df, schema):
-    """Cast each column to the type the target table declares (float to int truncates)."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

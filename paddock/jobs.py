@@ -167,10 +167,12 @@ def _last_race_name(rr: DataFrame, year: int):
     return season.agg(F.max_by("race_name", F.struct("race_date", "race_name"))).scalar()
 
 
-def race_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Classification of the last race of the 2020 season, most points first."""
+def race_classification(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON,
+                        race_name: str | None = None) -> DataFrame:
+    """Classification of a race, by default the season's last one, most points first."""
     rr = race_results_mart(spark, tables_dir)
-    return reports.race_classification(rr, DEFAULT_SEASON, _last_race_name(rr, DEFAULT_SEASON))
+    name = _last_race_name(rr, season) if race_name is None else F.lit(race_name)
+    return reports.race_classification(rr, season, name)
 
 
 def driver_season_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,10 +196,11 @@ def _champion_name(rr: DataFrame, year: int):
     return top.agg(F.min("driver_name")).scalar()
 
 
-def single_driver_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Career points and distinct race names of the 2020 driver champion."""
+def single_driver_totals(spark: SparkSession, tables_dir: str, driver_name: str | None = None) -> DataFrame:
+    """Career points and distinct race names of a driver, by default the 2020 champion."""
     rr = race_results_mart(spark, tables_dir)
-    return reports.single_driver_totals(rr, _champion_name(rr, DEFAULT_SEASON))
+    name = _champion_name(rr, DEFAULT_SEASON) if driver_name is None else F.lit(driver_name)
+    return reports.single_driver_totals(rr, name)
 
 
 def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,21 +209,21 @@ def season_champions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.season_champions(marts.driver_standings(rr), marts.constructor_standings(rr))
 
 
-def circuits_with_season_races(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every current circuit with its 2020 races; circuits without one keep a row of NULLs."""
+def circuits_with_season_races(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """Every current circuit with its races of a season; circuits without one keep a row of NULLs."""
     st = processed(spark, tables_dir)
-    return reports.circuits_with_season_races(st.circuits(), st.races(), DEFAULT_SEASON)
+    return reports.circuits_with_season_races(st.circuits(), st.races(), season)
 
 
-def season_slice_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2020 season published as session, global and permanent views; rows read through the permanent one."""
+def season_slice_views(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    """A season published as session, global and permanent views; rows read through the permanent one."""
     lake = run_lakehouse(spark, "season_slice_views")
     db = lake.ensure(spark, "presentation")
     mart = f"{db}.race_results"
     save_table(race_results_mart(spark, tables_dir), mart)
     token = db.split("_")[-1]
     return reports.publish_season_views(
-        spark, spark.table(mart), DEFAULT_SEASON, session_view=f"v_race_results_{token}",
+        spark, spark.table(mart), season, session_view=f"v_race_results_{token}",
         global_view=f"gv_race_results_{token}", catalog_view=f"{db}.pv_race_results",
         catalog_source_table=mart)
 
@@ -276,19 +279,20 @@ def points_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.points_progression(st.results(["race_id", "driver_id", "points"]), st.races(SEASON_COLUMNS))
 
 
-def standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Driver standings of the 2020 season after round 5."""
+def standings_after_round(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON,
+                          after: int = STANDINGS_ROUND) -> DataFrame:
+    """Driver standings of a season as they stood after one of its rounds."""
     st = processed(spark, tables_dir)
     return analysis.standings_after_round(st.results(["race_id", "driver_id", "position", "points"]),
-                                          st.races(), st.drivers(), DEFAULT_SEASON, STANDINGS_ROUND)
+                                          st.races(), st.drivers(), season, after)
 
 
-def constructor_standings_after_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Team standings of the 2020 season after round 5, by constructor id."""
+def constructor_standings_after_round(spark: SparkSession, tables_dir: str, season: int = DEFAULT_SEASON,
+                                      after: int = STANDINGS_ROUND) -> DataFrame:
+    """Team standings of a season after one of its rounds, by constructor id."""
     st = processed(spark, tables_dir)
     return analysis.constructor_standings_after_round(st.results(["race_id", "constructor_id", "position", "points"]),
-                                                      st.races(), st.constructors(), DEFAULT_SEASON,
-                                                      STANDINGS_ROUND)
+                                                      st.races(), st.constructors(), season, after)
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -562,9 +566,9 @@ def restore_deleted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.restore_missing(current, earlier, ["driver_id"])
 
 
-def results_as_of_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Processed results as they stood right after the 2024-06-03 delivery."""
-    return processed(spark, tables_dir, as_of=AS_OF_DELIVERY).results()
+def results_as_of_delivery(spark: SparkSession, tables_dir: str, delivery: str = AS_OF_DELIVERY) -> DataFrame:
+    """Processed results as they stood right after a delivery."""
+    return processed(spark, tables_dir, as_of=delivery).results()
 
 
 # ---------------------------------------------------------------- history
@@ -576,17 +580,17 @@ def constructor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history
 
 
-def constructors_as_of_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constructors as they stood at version 1 (the first delivery after the cutover)."""
+def constructors_as_of_version(spark: SparkSession, tables_dir: str, version: int = AS_OF_VERSION) -> DataFrame:
+    """Constructors as they stood at a version, by default 1, the first delivery after the cutover."""
     history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
     last = versions.agg(F.max("version")).collect()[0][0]
-    return changes.constructors_as_of_version(history, AS_OF_VERSION, last)
+    return changes.constructors_as_of_version(history, version, last)
 
 
-def constructors_as_of_time(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constructors as they stood at 2024-06-01 00:00 UTC."""
+def constructors_as_of_time(spark: SparkSession, tables_dir: str, at: str = AS_OF_TIME) -> DataFrame:
+    """Constructors as they stood at a moment, in UTC."""
     history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
-    return changes.constructors_as_of_time(history, versions, AS_OF_TIME)
+    return changes.constructors_as_of_time(history, versions, at)
 
 
 def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -595,11 +599,11 @@ def change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_ops.change_summary(history, versions)
 
 
-def purge_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constructor history purged of rows superseded by 2024-06-01 00:00 UTC, with the cutoff recorded."""
+def purge_history(spark: SparkSession, tables_dir: str, cutoff: str = AS_OF_TIME) -> DataFrame:
+    """Constructor history purged of rows superseded by a moment in UTC, with the cutoff recorded."""
     history, _ = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))
     lake = run_lakehouse(spark, "purge_history")
-    return changes.purge_and_record(spark, lake, history, AS_OF_TIME)
+    return changes.purge_and_record(spark, lake, history, cutoff)
 
 
 def driver_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -686,10 +690,9 @@ def live_race_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timing board from the lap stream: per race and driver the latest lap, place and running time."""
     lake = run_lakehouse(spark, "live_race_positions")
     out = lake.path("presentation", "live_positions_updates")
-    timing.run_updates(timing.live_positions(_feed_stream(spark, tables_dir, "lap_times")), out,
+    timing.run_updates(timing.latest_laps(_feed_stream(spark, tables_dir, "lap_times")), out,
                        lake.state_path("streams/live_positions"))
-    return timing.latest_updates(spark, out, ["race_id", "driver_id"]).select(
-        "race_id", "driver_id", "last_lap", "position", "laps", "elapsed_ms")
+    return timing.timing_board(timing.latest_updates(spark, out, ["race_id", "driver_id", "lap"]))
 
 
 def streaming_lap_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -701,11 +704,11 @@ def streaming_lap_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*timing.LAP_COLUMNS)
 
 
-def slow_pit_stop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts for pit stops slower than a minute, appended as the pit stop stream arrives."""
+def slow_pit_stop_alerts(spark: SparkSession, tables_dir: str, threshold_ms: int = SLOW_PIT_STOP_MS) -> DataFrame:
+    """Alerts for pit stops slower than a minute (or ``threshold_ms``), appended as the pit stop stream arrives."""
     lake = run_lakehouse(spark, "slow_pit_stop_alerts")
     out = lake.path("presentation", "slow_pit_stop_alerts")
-    timing.run_append(timing.slow_pit_stops(_feed_stream(spark, tables_dir, "pit_stops"), SLOW_PIT_STOP_MS), out,
+    timing.run_append(timing.slow_pit_stops(_feed_stream(spark, tables_dir, "pit_stops"), threshold_ms), out,
                       lake.state_path("streams/slow_pit_stops"))
     return spark.read.parquet(out).select("race_id", "driver_id", "stop", "lap", "milliseconds", "file_date")
 
@@ -713,11 +716,11 @@ def slow_pit_stop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streaming_driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season standings by driver id kept current from the results stream, corrections applied."""
     lake = run_lakehouse(spark, "streaming_driver_standings")
-    out = lake.path("presentation", "standings_contributions")
-    races = processed(spark, tables_dir).races()
-    timing.run_updates(timing.standings_contributions(_feed_stream(spark, tables_dir, "results"), races), out,
+    out = lake.path("presentation", "delivered_results")
+    timing.run_updates(timing.delivered_results(_feed_stream(spark, tables_dir, "results")), out,
                        lake.state_path("streams/standings"))
-    return timing.standings_from_contributions(timing.latest_updates(spark, out, ["race_id"]))
+    results = timing.latest_updates(spark, out, ["race_id", "driver_id", "file_date"])
+    return timing.standings_from_results(results, processed(spark, tables_dir).races(["race_id", "race_year"]))
 
 
 # ---------------------------------------------------------------- model

@@ -31,11 +31,6 @@ def lowest_per_key(df: DataFrame, keys, order_col: str) -> DataFrame:
     return _pick(df, keys, order_col, largest=False)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical rows once."""
-    return df.dropDuplicates()
-
-
 def current_snapshot(df: DataFrame, order_col: str = "file_date") -> DataFrame:
     """Rows of the greatest ``order_col``: the latest full snapshot of a dimension.
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import utc_instant, utc_midnight
 
 
-
 def _same(cols, left: str, right: str) -> Column:
     cond = F.lit(True)
     for c in cols:
@@ -74,6 +73,27 @@ def record_history(spark: SparkSession, snapshots: DataFrame, keys, payload, ord
     return stamped.select(*keys, "version", "changed_at", "op", *payload), versions
 
 
+def snapshot_changes(history: DataFrame | None, snapshot: DataFrame, keys, payload, version: int,
+                     file_date: str) -> DataFrame:
+    """The history rows that one new full snapshot adds, compared with the state after the version before it.
+
+    Without a history every row is an insert. Appending these rows snapshot by snapshot
+    gives the same history as :func:`record_history` over all of them.
+    """
+    keys, payload = list(keys), list(payload)
+    new = snapshot.select(*keys, *payload).dropDuplicates(keys)
+    before = new.limit(0) if history is None else as_of_version(history, keys, payload, version - 1)
+    old, new = before.withColumn("_in_o", F.lit(True)).alias("o"), new.withColumn("_in_s", F.lit(True)).alias("s")
+    matched = F.lit(True)
+    for k in keys:
+        matched = matched & (F.col(f"o.{k}") == F.col(f"s.{k}"))
+    op = F.when(F.col("o._in_o").isNull(), "insert").when(F.col("s._in_s").isNull(), "delete") \
+        .when(~_same(payload, "o", "s"), "update")
+    return old.join(new, matched, "full_outer").withColumn("op", op).filter(F.col("op").isNotNull()).select(
+        *[F.coalesce(f"o.{k}", f"s.{k}").alias(k) for k in keys], F.lit(version).alias("version"),
+        utc_midnight(F.lit(file_date)).alias("changed_at"), "op", *[F.col(f"s.{c}").alias(c) for c in payload])
+
+
 def as_of_version(history: DataFrame, keys, payload, version: int, last_version: int | None = None) -> DataFrame:
     """The table as it stood at ``version``: per key the latest row at or before it, deletes dropped."""
     if version < 0 or (last_version is not None and version > last_version):

@@ -1,9 +1,9 @@
 """Reading only the partitions a change touches.
 
-A weekly delivery touches a handful of races. When the touched partition values
-form a short list, it is gathered on the driver and applied as a literal filter,
-which Spark uses to prune partitions while planning: only those folders are
-listed and read. A long list (a backfill) falls back to a semi join.
+A weekly delivery touches a handful of neighbouring races. Their smallest and
+greatest partition value become a literal range, which prunes partitions while
+planning; a semi join then keeps exactly the touched ones and, when Spark
+broadcasts the values, prunes the scan again at run time.
 """
 
 from __future__ import annotations
@@ -11,19 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Longest list of partition values turned into a literal filter.
-PRUNE_LIMIT = 2000
 
-
-def few_values(values: DataFrame, column: str, limit: int = PRUNE_LIMIT) -> list | None:
-    """The distinct non-NULL values of ``column``, or None when there are more than ``limit``."""
-    rows = values.select(column).filter(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
-
-
-def restrict(df: DataFrame, column: str, values: DataFrame, limit: int = PRUNE_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose ``column`` is among the values of ``values``; pruned statically when few."""
-    listed = few_values(values, column, limit)
-    if listed is None:
-        return df.join(values.select(column).distinct(), column, "left_semi")
-    return df.filter(F.col(column).isin(listed))
+def restrict(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the non-NULL values of ``values``."""
+    wanted = values.select(column).distinct()
+    low, high = wanted.agg(F.min(column), F.max(column)).first()
+    inside = F.col(column).between(F.lit(low), F.lit(high))
+    return df.filter(inside).join(wanted.filter(inside), column, "left_semi").select(*df.columns)

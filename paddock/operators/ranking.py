@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 
 def rank_within(df: DataFrame, partition_by, order_by, rank_col: str = "rank") -> DataFrame:
     """``rank()`` within each group; descending keys put NULLs last."""
@@ -30,9 +32,9 @@ def global_rank_desc(df: DataFrame, value_col: str, rank_col: str = "rank", buck
     rows in higher ranges (one count per range, a short list) is added as an offset.
     """
     value = F.col(value_col)
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        # Bounds and ranks both read the input: materialise it once in the shared checkpoint folder.
-        df = df.checkpoint(eager=True)
+    # Bounds and ranks both read the input: store it once in the shared checkpoint folder.
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(b for b in df.approxQuantile(value_col, probs, 0.001) if b is not None))
     bound_array = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")

@@ -32,7 +32,7 @@ from paddock.layout import Lakehouse
 from paddock.operators.merge import upsert_all
 from paddock.operators.partitions import restrict
 from paddock.plans.processed import dedupe_results_delivery, processed_columns, project, resolve_feed
-from paddock.sinks.writers import (overwrite_partitions, replace_table, save_table, staged, table_exists)
+from paddock.sinks.writers import overwrite_partitions, replace_table, save_table, staging, table_exists
 from paddock.sources.feeds import DEFAULT_DATA_SOURCE, FEEDS, LOAD_ORDER
 
 MODES = ("full", "replace_partitions", "upsert")
@@ -93,6 +93,8 @@ class Loader:
         part = self.layout(name)
         batch = with_race_bucket(self.batch(name, file_dates, mode), part, self.race_bucket_size)
         parts = [part] if part else None
+        if part and part not in feed.keys and name != "results":
+            batch = batch.repartition(part)  # one file per folder; results are clustered by race already
         if feed.kind == "dimension" or mode == "full":
             replace_table(self.spark, self.lake, batch, table, partition_by=parts, reads_target=False)
         elif mode == "replace_partitions" and part == "race_bucket":
@@ -139,10 +141,12 @@ def replace_races(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
         save_table(batch, table, partition_by=["race_bucket"])
         return
     target = spark.table(table).select(*batch.columns)
-    current = restrict(target, "race_bucket", batch)
-    kept = current.join(batch.select("race_id").distinct(), "race_id", "left_anti")
-    new_state = staged(spark, lake, kept.unionByName(batch), table.replace(".", "_"))
-    overwrite_partitions(spark, new_state, table, ["race_bucket"])
+    with staging(spark, lake, batch, "batch") as batch:
+        current = restrict(target, "race_bucket", batch)
+        kept = current.join(batch.select("race_id").distinct(), "race_id", "left_anti")
+        new_state = kept.unionByName(batch).repartition("race_bucket")
+        with staging(spark, lake, new_state, table.replace(".", "_")) as new_state:
+            overwrite_partitions(spark, new_state, table, ["race_bucket"])
 
 
 def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str, keys, partition: str,
@@ -157,13 +161,16 @@ def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
         save_table(batch, table, partition_by=[partition])
         return
     target = spark.table(table).select(*batch.columns)
-    touched = batch.select(partition)
-    if partition not in keys and not follows_key:
-        replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
-        touched = touched.unionByName(replaced)
-    current = restrict(target, partition, touched)
-    new_state = staged(spark, lake, upsert_all(current, batch, keys, resent), table.replace(".", "_"))
-    overwrite_partitions(spark, new_state, table, [partition])
+    with staging(spark, lake, batch, "batch") as batch:
+        touched = batch.select(partition)
+        if partition not in keys and not follows_key:
+            replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
+            touched = touched.unionByName(replaced)
+        current = restrict(target, partition, touched)
+        # Clustered by partition, so that every rewritten folder gets one file.
+        new_state = upsert_all(current, batch, keys, resent).repartition(partition)
+        with staging(spark, lake, new_state, table.replace(".", "_")) as new_state:
+            overwrite_partitions(spark, new_state, table, [partition])
 
 
 class DeliveryLog:

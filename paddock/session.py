@@ -10,7 +10,6 @@ and no web UI.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -64,7 +63,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(current)
     return spark.sparkContext.getCheckpointDir() or current
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(os.cpu_count() or 8)))

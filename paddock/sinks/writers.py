@@ -9,6 +9,9 @@ table that the same query reads.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.layout import Lakehouse
@@ -89,20 +92,36 @@ def overwrite_partitions(spark: SparkSession, df: DataFrame, table: str, partiti
 def staged(spark: SparkSession, lake: Lakehouse, df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` in a fresh staging folder and return a reader of it.
 
-    Used when a table's new state is computed from the table itself, and to cut
-    long lineages in loops; the staged copy is kept until the caller's write succeeds.
+    For results that are read after the caller returns; :func:`staging` is the form
+    that deletes its copy.
     """
     path = lake.staging_path(name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession, lake: Lakehouse, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """A staged copy of ``df`` for the length of a ``with`` block.
+
+    The copy is deleted when the block succeeds. It stays if the block fails, as a
+    half-written table can be restored from it.
+    """
+    path = lake.staging_path(name)
+    df.write.mode("errorifexists").parquet(path)
+    yield spark.read.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def replace_table(spark: SparkSession, lake: Lakehouse, df: DataFrame, table: str, partition_by=None,
                   reads_target: bool = True) -> None:
     """Store ``df`` in place of ``table``; staged first when ``df`` reads that table."""
     if reads_target and table_exists(spark, table):
-        df = staged(spark, lake, df, table.replace(".", "_"))
-    save_table(df, table, partition_by=partition_by)
+        with staging(spark, lake, df, table.replace(".", "_")) as copy:
+            save_table(copy, table, partition_by=partition_by)
+    else:
+        save_table(df, table, partition_by=partition_by)
 
 
 def drop_partitions(spark: SparkSession, table: str, column: str, values) -> None:

@@ -44,11 +44,6 @@ def scan_json_multiline(spark: SparkSession, path: str, schema: StructType | str
     return spark.read.schema(_schema(schema)).option("multiLine", "true").option("mode", "PERMISSIVE").json(path)
 
 
-def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """JSON with an inferred schema, for exploring a new feed; jobs declare schemas instead."""
-    return spark.read.json(path)
-
-
 def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """A stored Parquet dataset, with partition discovery."""
     reader = spark.read
@@ -57,10 +52,6 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     return reader.parquet(path)
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def scan_raw_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read one delivered feed file or folder in its own format."""
     if feed.raw_format == "csv":

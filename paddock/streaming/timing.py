@@ -7,12 +7,13 @@ operators' state, so a stopped query restarts where it left off.
 * :func:`dedupe_laps` drops repeated lap rows before they are stored (state: the
   keys seen, in a RocksDB state store).
 * :func:`slow_pit_stops` appends distinct pit stops slower than a threshold.
-* :func:`live_positions` keeps, per race and driver, the latest lap, place and
-  running time; a lap resent in a later delivery replaces the earlier version.
-* :func:`standings_contributions` keeps each race's points and wins per driver
-  after applying corrections by result id; standings are summed from them.
+* :func:`latest_laps` keeps each lap's newest version; :func:`timing_board` sums them up
+  to the latest lap, place and running time of every driver in a race.
+* :func:`delivered_results` keeps each driver's result per race and delivery;
+  :func:`standings_from_results` applies corrections by result id and sums the season.
 
-Stateful jobs emit updated rows per trigger through ``foreachBatch``; each batch
+State is one small row per lap or result, in a RocksDB state store. Aggregating
+jobs emit updated rows per trigger through ``foreachBatch``; each batch
 is written under its own ``batch_id`` folder with overwrite, so a batch redone
 after a failure replaces its own output instead of adding to it. Readers take
 the newest row per key.
@@ -20,10 +21,8 @@ the newest row per key.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from paddock.operators.ranking import rank_within
@@ -46,12 +45,14 @@ def feed_stream(spark: SparkSession, folder: str, name: str, glob: str | None =
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep operator state on disk instead of the heap, unless the session names another store."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
 def run_append(df: DataFrame, out_path: str, checkpoint: str) -> None:
     """Run an append-mode stream into a Parquet folder until the available input is consumed."""
+    _use_rocksdb(df.sparkSession)
     q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out_path))
     q.awaitTermination()
@@ -59,6 +60,8 @@ def run_append(df: DataFrame, out_path: str, checkpoint: str) -> None:
 
 def run_updates(df: DataFrame, out_path: str, checkpoint: str) -> None:
     """Run an update-mode stream, writing each batch's updated rows under its own batch folder."""
+    _use_rocksdb(df.sparkSession)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
@@ -70,9 +73,8 @@ def run_updates(df: DataFrame, out_path: str, checkpoint: str) -> None:
 def latest_updates(spark: SparkSession, out_path: str, keys) -> DataFrame:
     """Newest emitted row per key from an update log written by :func:`run_updates`."""
     log = spark.read.parquet(out_path)
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return log.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")) \
-        .drop("_newest", "batch_id")
+    rest = [c for c in log.columns if c not in (*keys, "batch_id")]
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_row")).select(*keys, "_row.*")
 
 
 # ---------------------------------------------------------------- laps
@@ -87,48 +89,24 @@ def dedupe_laps(stream: DataFrame) -> DataFrame:
     Rows equal in race, driver, lap and delivery are copies, so the state keeps only
     those four key columns.
     """
-    _use_rocksdb(stream.sparkSession)
     renamed = stream.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
                             "position", "time", "milliseconds", "file_date")
     return renamed.dropDuplicates(["race_id", "driver_id", "lap", "file_date"])
 
 
-LIVE_SCHEMA = "race_id long, driver_id long, last_lap int, position int, laps long, elapsed_ms long"
-LIVE_STATE = "laps array<int>, file_dates array<string>, positions array<int>, millis array<int>"
-
-
-def _live_update(key, batches, state: GroupState):
-    """Fold new lap rows of one race and driver into its lap table; emit the board row."""
-    frames = [pd.DataFrame({"lap": pd.array(l, dtype="Int32"), "file_date": f,
-                            "position": pd.array(p, dtype="Int32"), "milliseconds": pd.array(m, dtype="Int32")})
-              for l, f, p, m in ([state.get] if state.exists else [])]
-    for pdf in batches:
-        frames.append(pdf[["lap", "file_date", "position", "milliseconds"]].astype(
-            {"lap": "Int32", "position": "Int32", "milliseconds": "Int32"}))
-    laps = pd.concat(frames, ignore_index=True)
-    laps = laps[laps["lap"].notna()]
-    # Per lap, the row of the greatest delivery wins; identical repeats collapse.
-    laps = laps.sort_values(["lap", "file_date"]).drop_duplicates("lap", keep="last").reset_index(drop=True)
-    state.update((laps["lap"].astype(object).where(laps["lap"].notna(), None).tolist(),
-                  laps["file_date"].tolist(),
-                  laps["position"].astype(object).where(laps["position"].notna(), None).tolist(),
-                  laps["milliseconds"].astype(object).where(laps["milliseconds"].notna(), None).tolist()))
-    if laps.empty:
-        return
-    last = laps.iloc[-1]
-    yield pd.DataFrame({
-        "race_id": [key[0]], "driver_id": [key[1]], "last_lap": [int(last["lap"])],
-        "position": pd.array([last["position"]], dtype="Int32"),
-        "laps": [len(laps)], "elapsed_ms": pd.array([laps["milliseconds"].sum(min_count=1)], dtype="Int64"),
-    })
-
-
-def live_positions(stream: DataFrame) -> DataFrame:
-    """Per race and driver: latest completed lap, place on it, distinct laps and running time."""
-    rows = stream.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
-                         "position", "milliseconds", "file_date")
-    return rows.groupBy("race_id", "driver_id").applyInPandasWithState(
-        _live_update, LIVE_SCHEMA, LIVE_STATE, "update", GroupStateTimeout.NoTimeout)
+def latest_laps(stream: DataFrame) -> DataFrame:
+    """Per race, driver and lap: place and time from the latest delivery; repeated rows count once."""
+    return stream.filter(F.col("lap").isNotNull()).groupBy(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(
+        F.max(F.struct("file_date", "position", "milliseconds")).alias("_row")).select(
+        "race_id", "driver_id", "lap", "_row.position", "_row.milliseconds")
+
+
+def timing_board(laps: DataFrame) -> DataFrame:
+    """Per race and driver: latest completed lap, place on it, laps driven and running time."""
+    return laps.groupBy("race_id", "driver_id").agg(
+        F.max("lap").alias("last_lap"), F.max_by("position", "lap").alias("position"),
+        F.count(F.lit(1)).alias("laps"), F.sum(F.col("milliseconds").cast("long")).alias("elapsed_ms"))
 
 
 # ---------------------------------------------------------------- pit stops
@@ -136,7 +114,6 @@ def live_positions(stream: DataFrame) -> DataFrame:
 
 def slow_pit_stops(stream: DataFrame, threshold_ms: int = 60000) -> DataFrame:
     """Distinct pit stops slower than ``threshold_ms``, as they arrive."""
-    _use_rocksdb(stream.sparkSession)
     slow = stream.filter(F.col("milliseconds") > threshold_ms).select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap", "milliseconds",
         "file_date")
@@ -146,55 +123,23 @@ def slow_pit_stops(stream: DataFrame, threshold_ms: int = 60000) -> DataFrame:
 # ---------------------------------------------------------------- results
 
 
-CONTRIBUTION_SCHEMA = "race_id long, race_year int, driver_id long, points double, wins long"
-CONTRIBUTION_STATE = ("result_ids array<long>, driver_ids array<long>, file_dates array<string>, "
-                      "points array<double>, positions array<int>")
-
-
-def _race_update(key, batches, state: GroupState):
-    """Fold new results of one race into its stored rows; emit every driver's points and wins in it."""
-    cols = ["resultId", "driverId", "file_date", "points", "position"]
-    frames = []
-    if state.exists:
-        r, d, f, p, pos = state.get
-        frames.append(pd.DataFrame({"resultId": r, "driverId": d, "file_date": f, "points": p, "position": pos}))
-    year = None
-    for pdf in batches:
-        year = int(pdf["race_year"].iloc[0])
-        frames.append(pdf[cols])
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates()
-    rows["points"] = rows["points"].astype("float64")
-    rows["position"] = rows["position"].astype("Float64")
-    state.update((rows["resultId"].tolist(), rows["driverId"].tolist(), rows["file_date"].tolist(),
-                  rows["points"].astype(object).where(rows["points"].notna(), None).tolist(),
-                  [None if pd.isna(v) else int(v) for v in rows["position"]]))
-    # Within a delivery the lowest result id per driver; then per result id the latest delivery.
-    per_delivery = rows.sort_values("resultId").drop_duplicates(["file_date", "driverId"], keep="first")
-    current = per_delivery.sort_values("file_date").drop_duplicates("resultId", keep="last")
-    current = current.assign(win=(current["position"] == 1).fillna(False).astype("int64"))
-    per_driver = current.groupby("driverId", as_index=False).agg(
-        points=("points", lambda s: s.sum(min_count=1)), wins=("win", "sum"))
-    yield pd.DataFrame({"race_id": key[0], "race_year": year, "driver_id": per_driver["driverId"],
-                        "points": per_driver["points"], "wins": per_driver["wins"]})
-
-
-def standings_contributions(stream: DataFrame, races: DataFrame) -> DataFrame:
-    """Per race, each driver's points and wins after corrections, re-emitted when the race changes.
-
-    Results join their processed race (a static table read at start) for the season;
-    results of unknown races drop out.
-    """
-    season = races.select(F.col("race_id").alias("raceId"), "race_year")
-    rows = stream.select("resultId", "raceId", "driverId", "file_date", F.col("points").cast("double"),
-                         "position").join(season, "raceId")
-    return rows.groupBy("raceId").applyInPandasWithState(
-        _race_update, CONTRIBUTION_SCHEMA, CONTRIBUTION_STATE, "update", GroupStateTimeout.NoTimeout)
+def delivered_results(stream: DataFrame) -> DataFrame:
+    """Per race, driver and delivery: the result with the lowest id."""
+    return stream.groupBy(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "file_date").agg(
+        F.min(F.struct("resultId", F.col("points").cast("double").alias("points"), "position")).alias("_row")).select(
+        "race_id", "driver_id", "file_date", F.col("_row.resultId").alias("result_id"), "_row.points", "_row.position")
+
 
+def standings_from_results(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Season standings by driver id: points, wins and rank by points then wins.
 
-def standings_from_contributions(contributions: DataFrame) -> DataFrame:
-    """Season standings by driver id: points, wins and rank by points then wins."""
-    totals = contributions.groupBy("race_year", "driver_id").agg(
-        F.sum("points").alias("total_points"), F.sum("wins").cast("bigint").alias("wins"))
+    The latest delivery of each result counts. Results of unknown races drop out.
+    """
+    current = results.groupBy("race_id", "result_id").agg(
+        F.max(F.struct("file_date", "driver_id", "points", "position")).alias("_row")).select("race_id", "_row.*")
+    totals = current.join(races.select("race_id", "race_year"), "race_id").groupBy("race_year", "driver_id").agg(
+        F.sum("points").alias("total_points"), F.count_if(F.col("position") == 1).alias("wins"))
     ranked = rank_within(totals, ["race_year"], [F.desc_nulls_last("total_points"), F.desc_nulls_last("wins")])
     return ranked.select("race_year", "driver_id", "total_points", "wins", F.col("rank").cast("int"))
 

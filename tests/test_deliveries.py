@@ -14,9 +14,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock import jobs
 from paddock.layout import Lakehouse
 from paddock.plans import marts
-from paddock.plans.changes import delete_results, rescore_results
+from paddock.plans.changes import (append_constructors, constructor_history, delete_results, equivalence_report,
+                                   rescore_results, stored_constructors_as_of)
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, processed_columns, replay
 from paddock.plans.processed import ProcessedState
@@ -369,3 +371,58 @@ def test_purged_history_refuses_earlier_reads(spark):
     for earlier in ({"at": "2024-01-10"}, {"version": 0}):
         with pytest.raises(ValueError):
             read(**earlier)
+
+
+def test_counts_per_race_and_per_mart(spark, landed):
+    """Expected rows counted by hand from the deliveries above."""
+    counts = [tuple(r) for r in jobs.audit_partition_counts(spark, landed).collect()]
+    assert counts == [(4, 1), (3, 3), (2, 3), (1, 3)]
+    rows = {r.mart: r.rows for r in jobs.refresh_presentation(spark, landed).collect()}
+    # The unknown circuit of race 4 and the missing team of result 10 keep two of ten results out. The driver
+    # renamed in week three has a row under each name in race 3, as the mart is keyed by name.
+    assert rows["race_results"] == 9
+    names = jobs.race_results_incremental(spark, landed).filter("race_name = 'Season Start'").select("driver_name")
+    assert {r.driver_name for r in names.collect()} == {"Al Alpha", "Alan Alpha", "Di Delta"}
+
+
+def test_equivalence_report_names_rows_that_differ(spark, landed):
+    lake = _lake(spark, "equivalence")
+    source = LandedTables(spark, landed)
+    loader, refresher = Loader(spark, source, lake, now=NOW), Refresher(spark, source, lake)
+    loader.ingest_delivery(source.file_dates())
+    refresher.refresh(source.file_dates())
+    table = refresher.table("calculated_race_results")
+
+    def missing():
+        report = equivalence_report(refresher, ProcessedState(source)).filter(
+            "mart = 'calculated_race_results' AND side = 'rebuild' AND reason = 'missing from the other side'")
+        return {r.key for r in report.collect()}
+
+    before = missing()
+    delete_results(spark, lake, table, (F.col("driver_id") == 100) & (F.col("race_id") == 1))
+    assert missing() - before == {'{"driver_id":100,"race_id":1}'}
+
+
+def test_loads_leave_one_file_per_folder_and_no_staged_copies(spark, landed):
+    lake = _lake(spark, "files")
+    source = LandedTables(spark, landed)
+    loader = Loader(spark, source, lake, now=NOW)
+    for date in source.file_dates():
+        loader.ingest_delivery([date])
+    for name in ("qualifying", "results", "lap_times", "races"):
+        files = loader.read(name).select(F.input_file_name().alias("f")).distinct()
+        folders = files.select(F.regexp_replace("f", "/[^/]*$", "")).distinct()
+        assert files.count() == folders.count() > 0
+    staged = os.path.join(lake.root, "_staging")
+    assert not os.path.exists(staged) or not os.listdir(staged)
+
+
+def test_constructor_history_grows_by_snapshot(spark, landed):
+    lake = _lake(spark, "history")
+    source = LandedTables(spark, landed)
+    for version, date in enumerate(source.file_dates()):
+        append_constructors(spark, lake, source.delivery("constructors", date), version, date)
+    whole, versions = constructor_history(spark, source.feed("constructors"))
+    stored = spark.read.parquet(lake.path("processed", "constructor_history"))
+    assert _same(stored, whole)
+    assert stored_constructors_as_of(spark, lake, versions, version=2).filter("name = 'Team B '").count() == 1

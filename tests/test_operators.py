@@ -10,10 +10,13 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from paddock import jobs
+from paddock.__main__ import job_options
 from paddock.functions.columns import duration_ms, lap_time_ms, race_timestamp
 from paddock.operators import history as hist
 from paddock.operators.dedupe import current_snapshot, latest_per_key, lowest_per_key
 from paddock.operators.merge import delete_where, restore_missing, update_where, upsert_all, upsert_columns
+from paddock.operators.partitions import restrict
 from paddock.operators.ranking import global_rank_desc
 from paddock.plans.changes import drivers_upsert_stamped
 from paddock.sources import readers
@@ -42,42 +45,47 @@ def test_upsert_all_empty_source_keeps_target(spark):
     assert out.collect() == [(1, "a")]
 
 
-def _day(spark, ids, upper, date):
-    # Made-up driver rows for a three-day merge: names are "fn<id>"/"sn<id>", upper-cased on later days.
-    rows = [(i, dt.date(1990, 1, i), (f"fn{i}".upper() if upper else f"fn{i}"),
-             (f"sn{i}".upper() if upper else f"sn{i}"), date) for i in ids]
-    df = spark.createDataFrame(rows, "driverId BIGINT, dob DATE, forename STRING, surname STRING, file_date STRING")
-    return df.select("driverId", "dob", F.struct("forename", "surname").alias("name"), "file_date")
-
-
-def test_three_day_merge_restore_and_delete(spark):
-    now = dt.datetime(2024, 1, 1)
-    day1 = drivers_upsert_stamped(_day(spark, range(1, 11), False, "d1"), now=now)
-    assert day1.count() == 10 and day1.filter(F.col("updated_date").isNotNull()).count() == 0
-    day2 = drivers_upsert_stamped(_day(spark, range(6, 16), True, "d2"), target=day1, now=now)
-    assert day2.count() == 15
-    assert _rows(day2.filter(F.col("updated_date").isNotNull()), "driver_id") == [(i,) for i in range(6, 11)]
-    day3 = drivers_upsert_stamped(_day(spark, list(range(1, 6)) + list(range(16, 21)), True, "d3"),
-                                  target=day2, now=now)
-    assert day3.count() == 20
-    assert _rows(day3.filter(F.col("updated_date").isNotNull()), "driver_id") == [(i,) for i in range(1, 11)]
-    assert day3.filter(F.col("driver_id") == 7).first().forename == "FN7"
-    deleted = delete_where(day3, F.col("driver_id") == 1)
-    assert deleted.count() == 19
-    restored = restore_missing(deleted, day3, ["driver_id"])
-    assert restored.exceptAll(day3).count() == 0 and day3.exceptAll(restored).count() == 0
-
-
-def test_stamped_merge_in_one_batch_equals_three(spark):
-    now = dt.datetime(2024, 1, 1)
-    feed = _day(spark, range(1, 11), False, "d1").unionByName(_day(spark, range(6, 16), True, "d2")) \
-        .unionByName(_day(spark, list(range(1, 6)) + list(range(16, 21)), True, "d3"))
-    once = drivers_upsert_stamped(feed, now=now)
-    steps = drivers_upsert_stamped(_day(spark, range(1, 11), False, "d1"), now=now)
-    steps = drivers_upsert_stamped(_day(spark, range(6, 16), True, "d2"), target=steps, now=now)
-    steps = drivers_upsert_stamped(_day(spark, list(range(1, 6)) + list(range(16, 21)), True, "d3"),
-                                   target=steps, now=now)
-    assert once.exceptAll(steps).count() == 0 and steps.exceptAll(once).count() == 0
+BORN = dt.date(1988, 4, 2)
+
+
+def _roster(spark, date, **names):
+    """A drivers delivery made up for the test: surname by driver id, given as ``d<id>``."""
+    rows = [(int(i[1:]), BORN, ("Kim", surname), date) for i, surname in names.items()]
+    return spark.createDataFrame(rows, "driverId BIGINT, dob DATE, name STRUCT<forename: STRING, surname: STRING>, "
+                                       "file_date STRING")
+
+
+def _rosters(spark):
+    # 31 marries and later takes the old name back, 47 is sent once, 52 joins late and is corrected at once.
+    return [_roster(spark, "2031-05-01", d31="Olsen", d47="Park"),
+            _roster(spark, "2031-05-08", d31="Olsen-Ruiz"),
+            _roster(spark, "2031-05-15", d31="Olsen", d52="Tam"),
+            _roster(spark, "2031-05-22", d52="Tamm")]
+
+
+def test_stamps_tell_new_drivers_from_changed_ones(spark):
+    merged, now = None, dt.datetime(2031, 6, 1)
+    seen = []
+    for roster in _rosters(spark):
+        merged = drivers_upsert_stamped(roster, target=merged, now=now)
+        seen.append(_rows(merged.withColumn("changed", F.col("updated_date").isNotNull()),
+                          "driver_id", "surname", "changed"))
+    assert seen == [
+        [(31, "Olsen", False), (47, "Park", False)],
+        [(31, "Olsen-Ruiz", True), (47, "Park", False)],
+        [(31, "Olsen", True), (47, "Park", False), (52, "Tam", False)],
+        [(31, "Olsen", True), (47, "Park", False), (52, "Tamm", True)]]
+    together = _rosters(spark)[0]
+    for roster in _rosters(spark)[1:]:
+        together = together.unionByName(roster)
+    assert _rows(drivers_upsert_stamped(together, now=now), *merged.columns) == _rows(merged, *merged.columns)
+
+
+def test_restored_rows_come_from_the_earlier_state(spark):
+    earlier = drivers_upsert_stamped(_rosters(spark)[0], now=dt.datetime(2031, 6, 1))
+    left = delete_where(earlier, F.col("surname") == "Park")
+    assert _rows(left, "driver_id") == [(31,)]
+    assert _rows(restore_missing(left, earlier, ["driver_id"]), *earlier.columns) == _rows(earlier, *earlier.columns)
 
 
 def test_upsert_columns_sets_listed_columns_only(spark):
@@ -166,6 +174,30 @@ def test_history_laws(spark):
     assert summary == [(0, 2, 0, 0), (1, 1, 1, 0), (2, 0, 1, 1), (3, 1, 0, 0)]
 
 
+def test_appended_snapshots_give_the_same_history(spark):
+    snaps = _snapshots(spark)
+    whole, versions = hist.record_history(spark, snaps, ["id"], ["name"])
+    history = None
+    for v, date in enumerate(r.file_date for r in versions.orderBy("version").collect()):
+        added = hist.snapshot_changes(history, snaps.filter(F.col("file_date") == date), ["id"], ["name"], v, date)
+        history = added if history is None else history.unionByName(added)
+    assert _rows(history, *whole.columns) == _rows(whole, *whole.columns)
+
+
+def test_restrict_keeps_touched_partitions(spark):
+    df = spark.createDataFrame([(k, f"v{k}") for k in (1, 2, 3, 4, None)], "k BIGINT, v STRING").select("v", "k")
+    some = spark.createDataFrame([(2,), (4,), (2,), (9,), (None,)], "k BIGINT")
+    assert _rows(restrict(df, "k", some), "v", "k") == [("v2", 2), ("v4", 4)]
+    assert restrict(df, "k", some.limit(0)).columns == ["v", "k"] and restrict(df, "k", some.limit(0)).count() == 0
+
+
+def test_job_options_are_checked_and_typed():
+    assert job_options(jobs.standings_after_round, ["season=2019", "after=3"]) == {"season": 2019, "after": 3}
+    assert job_options(jobs.results_as_of_delivery, ["delivery=2024-03-04"]) == {"delivery": "2024-03-04"}
+    with pytest.raises(ValueError):
+        job_options(jobs.race_summary, ["season=2019"])
+
+
 def test_scd2_matches_brute_force_and_incremental(spark):
     snaps = _snapshots(spark)
     got = _rows(hist.scd2_from_snapshots(spark, snaps, ["id"], ["name"]),

@@ -59,9 +59,9 @@ def test_restart_from_checkpoint(spark, sf0001, feed):
     def run():
         stream = timing.feed_stream(spark, landing, feed, max_files_per_trigger=2)
         if feed == "lap_times":
-            timing.run_updates(timing.live_positions(stream), out, ckpt)
+            timing.run_updates(timing.latest_laps(stream), out, ckpt)
         else:
-            timing.run_updates(timing.standings_contributions(stream, state.races()), out, ckpt)
+            timing.run_updates(timing.delivered_results(stream), out, ckpt)
 
     _land(staging, landing, parts[:half])
     run()
@@ -69,11 +69,11 @@ def test_restart_from_checkpoint(spark, sf0001, feed):
     run()  # resumes from the checkpoint: only the new files are read
     run()  # nothing new: nothing changes
     if feed == "lap_times":
-        got = timing.latest_updates(spark, out, ["race_id", "driver_id"]).select(
-            "race_id", "driver_id", "last_lap", "position", "laps", "elapsed_ms")
+        got = timing.timing_board(timing.latest_updates(spark, out, ["race_id", "driver_id", "lap"]))
         want = duck(sf0001).execute(timing.LIVE_RACE_POSITIONS_SQL).df()
     else:
-        got = timing.standings_from_contributions(timing.latest_updates(spark, out, ["race_id"]))
+        got = timing.standings_from_results(
+            timing.latest_updates(spark, out, ["race_id", "driver_id", "file_date"]), state.races())
         want = duck(sf0001).execute(timing.STREAMING_DRIVER_STANDINGS_SQL).df()
     assert_same_rows(got, want)
 
@@ -82,9 +82,10 @@ def test_streams_read_folders_of_parts(spark, sf0001, tmp_path):
     """A feed stored as a folder of part files gives the same stream as a single file."""
     from paddock import jobs
 
-    for feed in ("pit_stops", "lap_times"):
+    for feed in ("pit_stops", "lap_times", "results", "races"):
         spark.read.parquet(f"{sf0001}/{feed}.parquet").repartition(3).write.parquet(f"{tmp_path}/{feed}.parquet")
-    for job in (jobs.slow_pit_stop_alerts, jobs.streaming_lap_dedupe):
+    for job in (jobs.slow_pit_stop_alerts, jobs.streaming_lap_dedupe, jobs.live_race_positions,
+                jobs.streaming_driver_standings):
         single, parts = job(spark, sf0001), job(spark, str(tmp_path))
         assert single.count() == parts.count() > 0
         assert single.exceptAll(parts).count() == 0
