@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.layout import run_lakehouse
 from paddock.operators import audits, merge
 from paddock.operators import history as history_ops
-from paddock.plans import analysis, changes, laps, marts, model, quality, reports
+from paddock.plans import analysis, changes, deliveries, laps, marts, model, quality, reference_history, reports, titles
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState, project, resolve_feed
@@ -161,6 +161,17 @@ def top_teams_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_by_season(calculated_results_mart(spark, tables_dir), "team_name", 5, 100)
 
 
+def publish_reports(spark: SparkSession, tables_dir: str, first_season: int = 2011, last_season: int = 2020,
+                    min_driver_races: int = 50, min_team_races: int = 100, top_drivers: int = 10,
+                    top_teams: int = 5) -> DataFrame:
+    """All dominance reports, stored as presentation tables from the stored rescored results."""
+    lake = run_lakehouse(spark, "publish_reports")
+    lake.ensure(spark, "presentation")
+    save_table(calculated_results_mart(spark, tables_dir), lake.table("presentation", "calculated_race_results"))
+    return reports.publish_dominance(spark, lake, (first_season, last_season), min_driver_races, min_team_races,
+                                     top_drivers, top_teams)
+
+
 def _last_race_name(rr: DataFrame, year: int):
     """Name of the season's last race in the mart (greatest race date, then name), as a scalar subquery."""
     season = rr.filter(F.col("race_year") == year)
@@ -301,6 +312,18 @@ def approx_distinct_drivers_per_season(spark: SparkSession, tables_dir: str) ->
     return analysis.approx_distinct_drivers_per_season(st.results(["race_id", "driver_id"]), st.races(SEASON_COLUMNS))
 
 
+def title_decided(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each season's drivers' title was decided, and for whom."""
+    st = processed(spark, tables_dir)
+    return titles.title_decided(st.results(["race_id", "driver_id", "points"]), titles.race_days(st))
+
+
+def season_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elo-style driver ratings that start afresh every season."""
+    st = processed(spark, tables_dir)
+    return titles.season_elo_ratings(st.results(["race_id", "driver_id", "position_order"]), titles.race_days(st))
+
+
 # ---------------------------------------------------------------- lap timing and pit stops
 
 
@@ -339,6 +362,13 @@ def pit_stop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return laps.pit_stop_summary(processed(spark, tables_dir).pit_stops())
 
 
+def pit_stop_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time each pit stop cost against the driver's usual clean lap."""
+    st = processed(spark, tables_dir)
+    return laps.pit_stop_loss(st.lap_times(["race_id", "driver_id", "lap", "milliseconds"]),
+                              st.pit_stops(["race_id", "driver_id", "stop", "lap", "milliseconds"]))
+
+
 def lap_results_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lap counts and lead-lap race times from lap timing against the classified results."""
     st = processed(spark, tables_dir)
@@ -409,6 +439,12 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrivals(src.feed("results"), src.feed("races"))
 
 
+def delivery_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, changed, unchanged and missing entries of every delivery and feed."""
+    src = LandedTables(spark, tables_dir)
+    return deliveries.delivery_change_report({name: src.feed(name) for name in FEEDS})
+
+
 def audit_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed results per race, highest race id first."""
     return audits.partition_counts(processed(spark, tables_dir).results(["race_id"]), "race_id")
@@ -580,6 +616,17 @@ def constructor_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history
 
 
+def append_reference_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored change histories of circuits, constructors and drivers: all deliveries but the last
+    in one first load, then the last one added on its own."""
+    src, lake = LandedTables(spark, tables_dir), run_lakehouse(spark, "reference_history")
+    for name in reference_history.ATTRIBUTES:
+        dates = src.file_dates([name])
+        for batch in filter(None, (dates[:-1], dates[-1:])):
+            reference_history.add_deliveries(spark, lake, name, src.deliveries(name, batch))
+    return reference_history.reference_changes(spark, lake)
+
+
 def constructors_as_of_version(spark: SparkSession, tables_dir: str, version: int = AS_OF_VERSION) -> DataFrame:
     """Constructors as they stood at a version, by default 1, the first delivery after the cutover."""
     history, versions = changes.constructor_history(spark, LandedTables(spark, tables_dir).feed("constructors"))

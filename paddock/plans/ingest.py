@@ -184,7 +184,9 @@ class DeliveryLog:
         try:
             log = self.spark.read.schema("file_date string, stage string, completed_at timestamp").parquet(self.path)
             return {r.file_date for r in log.select("file_date").distinct().collect()}
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return set()  # no batch completed yet
 
     def record(self, file_dates, stage: str = "done") -> None:

@@ -9,7 +9,7 @@ values) and work on the array in place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import duration_ms, lap_time_ms
@@ -129,18 +129,19 @@ def lap_results_reconciliation(laps: DataFrame, results: DataFrame) -> DataFrame
         (F.col("milliseconds") == F.col("lap_ms_sum")).alias("time_match"))
 
 
-def _driver_race_laps(laps: DataFrame) -> DataFrame:
-    """Per race and driver (every one with a lap row), its timed laps as an array and their lower median.
+def _lower_median(times: Column) -> Column:
+    """The smallest value of an array with at least half of its values at or below it; NULL if it is empty."""
+    ordered = F.array_sort(times)
+    return F.get(ordered, F.ceil(F.size(ordered) / 2).cast("int") - 1)
 
-    The lower median is the smallest time with at least half of the laps at or below it.
-    """
+
+def _driver_race_laps(laps: DataFrame) -> DataFrame:
+    """Per race and driver (every one with a lap row), its timed laps as an array and their lower median."""
     grouped = laps.groupBy("race_id", "driver_id").agg(
         F.collect_list(F.struct("lap", "milliseconds")).alias("_all"))
     timed = F.filter("_all", lambda x: x["milliseconds"].isNotNull())
     with_timed = grouped.select("race_id", "driver_id", timed.alias("_laps"))
-    times = F.array_sort(F.transform("_laps", lambda x: x["milliseconds"]))
-    median = F.element_at(times, F.greatest(F.ceil(F.size(times) / 2).cast("int"), F.lit(1)))
-    return with_timed.withColumn("median_ms", F.when(F.size(times) > 0, median))
+    return with_timed.withColumn("median_ms", _lower_median(F.transform("_laps", lambda x: x["milliseconds"])))
 
 
 def lap_time_outliers(laps: DataFrame, factor: float = 1.5) -> DataFrame:
@@ -168,6 +169,29 @@ def lap_consistency(laps: DataFrame, factor: float = 1.5) -> DataFrame:
         F.stddev_samp(ms).alias("stddev_ms"), F.min(ms).alias("best_ms"))
 
 
+def pit_stop_loss(laps: DataFrame, pit_stops: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Time each pit stop cost: the stop lap and the lap after it, less two of the driver's median clean laps.
+
+    Clean laps skip the first lap, stop laps, the laps after them and anything slower than
+    ``factor`` times the driver's median lap. The loss is NULL if either lap or any clean
+    lap is missing. A driver's laps and stops of one race are short lists.
+    """
+    stops = pit_stops.groupBy("race_id", "driver_id").agg(
+        F.collect_list(F.struct("stop", "lap", "milliseconds")).alias("_stops"), F.collect_set("lap").alias("_pitted"))
+    raced = stops.join(_driver_race_laps(laps), ["race_id", "driver_id"], "left")
+    clean = F.filter("_laps", lambda x: (x["lap"] > 1) & ~F.array_contains("_pitted", x["lap"])
+                     & ~F.array_contains("_pitted", x["lap"] - 1)
+                     & (x["milliseconds"] <= F.lit(factor) * F.col("median_ms")))
+    usual = _lower_median(F.transform(clean, lambda x: x["milliseconds"]))
+    each = raced.select("race_id", "driver_id", "_laps", usual.alias("median_ms"), F.explode("_stops").alias("_s"))
+
+    def lap_time(lap: Column) -> Column:
+        return F.get(F.filter("_laps", lambda x: x["lap"] == lap), 0)["milliseconds"].cast("bigint")
+
+    return each.select("race_id", "driver_id", "_s.stop", "_s.lap", F.col("_s.milliseconds").alias("pit_ms"), "median_ms",
+                       (lap_time(F.col("_s.lap")) + lap_time(F.col("_s.lap") + 1) - 2 * F.col("median_ms")).alias("loss_ms"))
+
+
 def qualifying_best_times(qualifying: DataFrame) -> DataFrame:
     """Session times in milliseconds and each driver's best, with the session it came from."""
     q = qualifying.select("qualify_id", "race_id", "driver_id", "position",
@@ -351,3 +375,20 @@ SELECT q.race_id, q.driver_id, best_quali_ms, best_race_lap_ms, best_race_lap_ms
 FROM q JOIN l ON q.race_id = l.race_id AND q.driver_id = l.driver_id
 WHERE best_quali_ms IS NOT NULL AND best_race_lap_ms IS NOT NULL
 """
+
+# Loss per stop, with clean laps picked row by row and medians as discrete percentiles.
+PIT_STOP_LOSS_SQL = f"""
+WITH {PROCESSED_TABLES_SQL},
+m AS (SELECT race_id, driver_id, quantile_disc(milliseconds, 0.5) AS m FROM p_lap_times GROUP BY ALL),
+clean AS (SELECT l.race_id, l.driver_id, quantile_disc(l.milliseconds, 0.5) AS median_ms
+          FROM p_lap_times l JOIN m USING (race_id, driver_id)
+          WHERE l.lap > 1 AND l.milliseconds <= 1.5 * m AND NOT EXISTS (
+            SELECT 1 FROM p_pit_stops p WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id
+              AND l.lap IN (p.lap, p.lap + 1))
+          GROUP BY ALL)
+SELECT p.race_id, p.driver_id, p.stop, p.lap, p.milliseconds AS pit_ms, c.median_ms,
+       a.milliseconds::BIGINT + b.milliseconds - 2 * c.median_ms AS loss_ms
+FROM p_pit_stops p LEFT JOIN clean c USING (race_id, driver_id)
+LEFT JOIN p_lap_times a ON a.race_id = p.race_id AND a.driver_id = p.driver_id AND a.lap = p.lap
+LEFT JOIN p_lap_times b ON b.race_id = p.race_id AND b.driver_id = p.driver_id AND b.lap = p.lap + 1
+"""

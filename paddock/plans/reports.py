@@ -7,12 +7,16 @@ Rankings across all drivers or teams run over those aggregates only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.layout import Lakehouse
 from paddock.operators.ranking import global_rank_desc, rank_within, top_k_with_ties
 from paddock.plans.marts import CALCULATED_RACE_RESULTS_SQL, RACE_RESULTS_SQL
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
+from paddock.sinks.writers import save_table
 
 DOMINANCE_COLUMNS = ["total_races", "total_points", "avg_points"]
 
@@ -52,6 +56,35 @@ def top_by_season(calc: DataFrame, name_col: str, k: int, min_races: int) -> Dat
     return agg.orderBy("race_year", F.desc("avg_points"))
 
 
+def publish_dominance(spark: SparkSession, lake: Lakehouse, years: tuple[int, int] = (2011, 2020),
+                      min_driver_races: int = 50, min_team_races: int = 100, top_drivers: int = 10,
+                      top_teams: int = 5) -> DataFrame:
+    """Store every dominance report over the stored rescored results; returns all their rows, named by report.
+
+    All reports read the one state of ``calculated_race_results`` that is stored when
+    the run starts, never the feeds, and replace what an earlier run stored.
+    """
+    calc = spark.table(lake.table("presentation", "calculated_race_results"))
+    driver, team = ("driver_name", min_driver_races), ("team_name", min_team_races)
+    found = {
+        "dominant_drivers": dominance(calc, *driver, sort=False),
+        "dominant_drivers_era": dominance(calc, *driver, years=years, sort=False),
+        "dominant_teams": dominance(calc, *team, sort=False),
+        "dominant_teams_era": dominance(calc, *team, years=years, sort=False),
+        "top_drivers_by_season": top_by_season(calc, "driver_name", top_drivers, min_driver_races),
+        "top_teams_by_season": top_by_season(calc, "team_name", top_teams, min_team_races),
+    }
+    rows = []
+    for report, df in found.items():
+        save_table(df, lake.table("presentation", report))
+        stored = spark.table(lake.table("presentation", report))
+        year = F.col("race_year") if "race_year" in stored.columns else F.lit(None).cast("int")
+        name = "driver_name" if "driver_name" in stored.columns else "team_name"
+        rows.append(stored.select(F.lit(report).alias("report"), year.alias("race_year"), F.col(name).alias("name"),
+                                  *DOMINANCE_COLUMNS))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def race_classification(race_results_df: DataFrame, year, race_name) -> DataFrame:
     """All rows of the named race(s) of one season, most points first."""
     rows = race_results_df.filter((F.col("race_year") == year) & (F.col("race_name") == race_name))
@@ -172,6 +205,17 @@ ORDER BY race_year, avg_points DESC
 TOP_DRIVERS_BY_SEASON_SQL = TOP_BY_SEASON_SQL.format(name="driver_name", k=10, min_races=50)
 TOP_TEAMS_BY_SEASON_SQL = TOP_BY_SEASON_SQL.format(name="team_name", k=5, min_races=100)
 
+# All dominance reports together, each row named by its report.
+PUBLISHED_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{report}' AS report, {year} AS race_year, {name} AS name, total_races, total_points, avg_points FROM ({sql})"
+    for report, year, name, sql in (
+        ("dominant_drivers", "CAST(NULL AS INT)", "driver_name", DOMINANT_DRIVERS_SQL),
+        ("dominant_drivers_era", "CAST(NULL AS INT)", "driver_name", DOMINANT_DRIVERS_ERA_SQL),
+        ("dominant_teams", "CAST(NULL AS INT)", "team_name", DOMINANT_TEAMS_SQL),
+        ("dominant_teams_era", "CAST(NULL AS INT)", "team_name", DOMINANT_TEAMS_ERA_SQL),
+        ("top_drivers_by_season", "race_year", "driver_name", TOP_DRIVERS_BY_SEASON_SQL),
+        ("top_teams_by_season", "race_year", "team_name", TOP_TEAMS_BY_SEASON_SQL)))
+
 # Per season and driver name: points and distinct race names.
 DRIVER_SEASON_TOTALS_SQL = RACE_RESULTS_SQL + """
 SELECT race_year, driver_name, sum(CAST(points AS DOUBLE)) AS total_points,

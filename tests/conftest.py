@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -53,6 +54,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_norm, v))
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
     try:

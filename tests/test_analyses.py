@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock import jobs
-from paddock.plans import analysis, laps, quality, reports
+from paddock.plans import analysis, deliveries, laps, quality, reports, titles
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 
 from .conftest import assert_same_rows, duck
@@ -40,6 +40,9 @@ CASES = [
     (jobs.profile_columns, quality.PROFILE_COLUMNS_SQL),
     (jobs.constructor_standings_after_round, analysis.CONSTRUCTOR_STANDINGS_AFTER_ROUND_SQL),
     (jobs.qualifying_to_race_pace, laps.QUALIFYING_TO_RACE_PACE_SQL),
+    (jobs.pit_stop_loss, laps.PIT_STOP_LOSS_SQL),
+    (jobs.title_decided, titles.TITLE_DECIDED_SQL),
+    (jobs.delivery_change_report, deliveries.DELIVERY_CHANGE_REPORT_SQL),
 ]
 
 
@@ -103,3 +106,28 @@ def test_season_champions_are_rank_one(spark, sf001):
     standings = jobs.driver_standings_view(spark, sf001).filter(F.col("rank") == 1)
     assert df.filter(F.col("kind") == "driver").count() == standings.count()
     assert df.filter((F.col("kind") == "team") & F.col("nationality").isNotNull()).count() == 0
+
+
+def test_season_ratings_equal_a_plain_loop(spark):
+    entries = [(1, 1, 10, 1), (1, 1, 11, 2), (1, 1, 12, 3), (1, 1, 12, 5), (2, 1, 10, 2), (2, 1, 12, 2),
+               (3, 1, 11, 1), (4, 2, 10, 4), (4, 2, 11, 1), (9, 1, 10, 1)]
+    results = spark.createDataFrame([(r, d, p) for r, _, d, p in entries], "race_id long, driver_id long, position_order int")
+    days = spark.createDataFrame([(1, 2001, "2001-05-01"), (2, 2001, "2001-03-01"), (3, 2001, "2001-06-01"),
+                                  (4, 2002, "2002-01-01")], "race_id long, race_year int, race_date string")
+    got = {(r.race_year, r.driver_id): (r.rating, r.races, r.peak)
+           for r in titles.season_elo_ratings(results, days).collect()}
+    want = {}
+    for year, races in ((2001, [{10: 2, 12: 2}, {10: 1, 11: 2, 12: 3}, {11: 1}]), (2002, [{10: 4, 11: 1}])):
+        rating, seen = dict.fromkeys((d for race in races for d in race), 1500.0), {}
+        for race in races:
+            old = dict(rating)
+            for a in race:
+                for b in race:
+                    if a != b:
+                        score = 1 if race[a] < race[b] else 0.5 if race[a] == race[b] else 0
+                        rating[a] += 32 / (len(race) - 1) * (score - 1 / (1 + 10 ** ((old[b] - old[a]) / 400)))
+            for a in race:
+                seen.setdefault(a, []).append(rating[a])
+        want |= {(year, d): (rating[d], len(x), max(x)) for d, x in seen.items()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k]) for k in want)
