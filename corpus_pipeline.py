@@ -41,10 +41,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).alias("size"))
-    copies = mixing.mix_sources(sized, queries.SOURCE_WEIGHTS).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """Repeat or leave out documents so that sources come near their target weights.
+
+    Documents are known by id and text, so those without an id take part; rows equal in both share one fate.
+    """
+    known = F.xxhash64("doc_id", "text")
+    sized = docs.select(known.alias("doc_id"), "source", F.size(words(F.col("text"))).alias("size"))
+    copies = mixing.mix_sources(sized, queries.SOURCE_WEIGHTS).where("copies > 0").groupBy("doc_id").agg(
+        F.max("copies").alias("copies")).toDF("_known", "_copies")
+    return docs.withColumn("_known", known).join(copies, "_known").withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
