@@ -251,6 +251,14 @@ def test_pipeline_stages_keep_columns_and_survive_odd_rows(spark, docs):
         assert ids <= {r.doc_id for r in docs.collect()} - {1, 2, 3}
 
 
+def test_documents_without_an_id_enter_the_mix(spark):
+    import corpus_pipeline
+
+    table = spark.createDataFrame([(None, "a b c", "s"), (None, "d e f", "s"), (7, "g h i", "s"), (8, "", "s")],
+                                  "doc_id long, text string, source string")
+    assert {r.text for r in corpus_pipeline.mix_by_source(spark, table, "").collect()} == {"a b c", "d e f", "g h i"}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == lines.dedup_lines(none).count() == 0
