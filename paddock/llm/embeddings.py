@@ -1,83 +1,152 @@
-"""Near-duplicate embedding vectors by sorted projection passes.
+"""Near-duplicate embedding vectors by exact comparison inside random cells.
 
-Each pass hashes every vector to 64 signs of random projections and sorts all
-vectors by these bits, first bit first: similar vectors share long prefixes and
-land close together. Each vector is compared with a bounded window of followers,
-and pairs that pass the exact cosine test are united over all passes.
+Each pass draws some of the vectors as centres and puts every vector into the cell
+of its nearest centre, so crowded regions get more cells. All vectors of a cell are
+compared with each other, block against block. Similar vectors share a cell in most
+passes, and passes go on until drawn pairs right at the threshold have all met.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from paddock.llm.components import connected_components
-from paddock.llm.order import running_totals
 from paddock.llm.storage import saved
 
-BLOCK = 1024
+STEP = 1024  # vectors on each side of one matrix product
+ROUNDING = 1e-5  # more than single precision can be off in a cosine
 
 
-def passes_needed(n_vectors: int, window: int, threshold: float, miss: float) -> int:
-    """Passes after which a pair right at the threshold has stayed apart with probability ``miss``.
+def cell_size(n_vectors: int) -> int:
+    """Vectors a cell should hold, so that finding cells and comparing inside them cost about the same."""
+    return max(1024, math.ceil(4 * math.sqrt(n_vectors)))
+
+
+def _units(lists: pa.Array, dims: int) -> np.ndarray:
+    x = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, dims).astype(float)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
-    Two vectors agree in one sign with probability 1 - angle / pi. They surely meet in a pass if
-    their common prefix is so long that fewer than ``window`` vectors share it.
-    """
-    agree = 1 - math.acos(threshold) / math.pi
-    meet = agree ** max(0.0, math.log2(max(2, n_vectors) / window) + 1)
-    return max(2, math.ceil(math.log(miss) / math.log(1 - min(meet, 0.999))))
 
+def _partners(x: np.ndarray, threshold: float, rng: np.random.Generator) -> np.ndarray:
+    """For each vector one right at the threshold, in the direction of its nearest neighbour, where it is crowded."""
+    cosine = x @ x.T
+    np.fill_diagonal(cosine, -2)
+    aside = x[cosine.argmax(axis=1)] + 1e-9 * rng.standard_normal(x.shape)
+    aside -= np.einsum("ij,ij->i", aside, x)[:, None] * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    return threshold * x + math.sqrt(max(0.0, 1 - threshold**2)) * aside
 
-@lru_cache(maxsize=64)
-def _planes(n_pass: int, dims: int) -> np.ndarray:
-    return np.random.default_rng([n_pass, dims]).standard_normal((dims, 64))
 
+def draw_centres(sample: np.ndarray, n_cells: int, threshold: float, n_probes: int) -> list[np.ndarray]:
+    """Centres of every pass, from unit vectors drawn from the table.
 
-def _hashes(vectors: DataFrame, passes: int) -> DataFrame:
-    """One row per vector and pass: ``pass``, ``dims``, ``bits``, ``id``."""
+    Pairs at the threshold are made from the first ``n_probes`` vectors, and passes are added until
+    each pair has shared a cell. Centres that link with an earlier one are left out, which keeps
+    families of near copies in one cell. Cells double in size after every 16 passes, so the
+    last resort is one cell of all vectors.
+    """
+    rng = np.random.default_rng(sample.shape)
+    n_probes = min(n_probes, len(sample) // 2)
+    x, pool = sample[:n_probes], sample[n_probes:]
+    y = _partners(x, threshold, rng)
+    passes = []
+    while len(x):
+        centres = pool[rng.choice(len(pool), min(len(pool), max(1, n_cells >> len(passes) // 16)), replace=False)]
+        centres = centres[~(np.tril(centres @ centres.T, -1) >= threshold).any(axis=1)]
+        apart = (x @ centres.T).argmax(axis=1) != (y @ centres.T).argmax(axis=1)
+        x, y = x[apart], y[apart]
+        passes.append(centres)
+    return passes
+
+
+def _centres(nodes: DataFrame, threshold: float, miss: float) -> dict[int, list[np.ndarray]]:
+    """Centres of every pass by length of the vectors."""
+    n_probes, found = math.ceil(3 / miss), {}  # if 3 / miss pairs have all met, misses are rarer than ``miss`` (at 95 %)
+    for dims, n in nodes.groupBy("dims").count().collect():
+        n_cells = math.ceil(n / cell_size(n))
+        if n_cells == 1:
+            found[dims] = [np.zeros((1, dims))]
+            continue
+        share = math.ceil(min(1.0, 1.2 * (n_probes + 8 * n_cells) / n) * 2**31)
+        drawn = nodes.where((F.col("dims") == dims) & (F.pmod("h2", F.lit(2**31)) < share)).select("h", "h2", "vector")
+        lists = drawn.toArrow().sort_by([("h", "ascending"), ("h2", "ascending")]).column("vector").combine_chunks()
+        found[dims] = draw_centres(_units(lists, dims), n_cells, threshold, n_probes)
+    return found
+
+
+def _with_cells(nodes: DataFrame, centres: dict[int, list[np.ndarray]]) -> DataFrame:
+    """Add ``cells``, the number of the vector's cell in each pass."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lists = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
-            sizes = np.diff(lists.offsets.to_numpy())
+            sizes = batch.column("dims").to_numpy()
             for dims in np.unique(sizes):
-                own = np.flatnonzero(sizes == dims)
-                x = lists.take(pa.array(own)).flatten().to_numpy(zero_copy_only=False).reshape(-1, dims).astype(float)
-                for p in range(passes):
-                    bits = np.packbits(x @ _planes(p, int(dims)) > 0, axis=1).view(">i8").ravel().astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(own), v), pa.int32()) for v in (p, dims)]
-                        + [pa.array(bits), pa.array(ids[own])], ["pass", "dims", "bits", "id"])
-    return vectors.select("id", "vector").mapInArrow(of, "pass int, dims int, bits long, id long")
-
-
-def _pairs_in_block(rows: pd.DataFrame, window: int, threshold: float) -> pd.DataFrame:
-    """Pairs of one block of the sorted order; the first ``BLOCK`` places look at up to ``window`` followers."""
-    rows = rows.sort_values("place")
-    run, place, ids = (rows[c].to_numpy() for c in ("run", "place", "id"))
-    a, b = [], []
-    for r in np.unique(run):  # vectors of one pass and one length
-        own = np.flatnonzero(run == r)
-        x = np.stack(rows["vector"].to_numpy()[own]).astype(float)
-        x /= np.abs(x).max(axis=1, keepdims=True)
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
-        home = place[own] // BLOCK == rows["block"].iloc[0]
-        for k in range(1, min(window, len(own) - 1) + 1):
-            near = (np.einsum("ij,ij->i", x[:-k], x[k:]) >= threshold) & home[:-k]
-            a.append(ids[own[:-k][near]])
-            b.append(ids[own[k:][near]])
-    a, b = (np.concatenate(v) if v else np.empty(0, np.int64) for v in (a, b))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
-
-
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, window: int = 64, miss: float = 0.001,
+                own = batch.take(pa.array(np.flatnonzero(sizes == dims)))
+                x = _units(own.column("vector"), dims)
+                cells = np.stack([(x @ c.T).argmax(axis=1) for c in centres[dims]], axis=1).astype(np.int32)
+                ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * cells.shape[1])
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.ListArray.from_arrays(ends, pa.array(cells.ravel()))], [*own.schema.names, "cells"])
+    plain = nodes.select("id", "n", "dims", "vector")
+    return plain.mapInArrow(of, StructType([*plain.schema, StructField("cells", ArrayType(IntegerType()))]))
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unite the groups of linked places; ``root`` holds the smallest place of each group."""
+    while len(a):
+        ra, rb = root[a], root[b]
+        apart = ra != rb
+        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
+        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _links_in_tile(rows: pa.Table, threshold: float) -> pa.Table:
+    """Compare two parts of a cell, or one part with itself.
+
+    Gives each vector with links that no earlier pass has seen: how many (``more``),
+    and the smallest vector that they lead to inside the tile (``least``).
+    """
+    rows = rows.sort_by("id").combine_chunks()
+    ids, n, part = (rows.column(c).to_numpy() for c in ("id", "n", "part"))
+    first, last, n_pass, dims = (rows.column(c)[0].as_py() for c in ("first", "last", "pass", "dims"))
+    x = _units(rows.column("vector").combine_chunks(), dims)
+    short = x.astype(np.float32)
+    met = rows.column("cells").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[:, :n_pass]
+    # In order of their earlier cells, so that whole blocks that have met can be passed over.
+    order = np.lexsort(met.T) if n_pass else np.arange(len(ids))
+    left, right = order[part[order] == first], order[part[order] == last]
+    more, root = np.zeros(len(ids)), np.arange(len(ids))
+    for i in range(0, len(left), STEP):
+        for j in range(i if first == last else 0, len(right), STEP):
+            a, b = left[i:i + STEP], right[j:j + STEP]
+            if ((met[a] == met[b[0]]).all(axis=0) & (met[b] == met[b[0]]).all(axis=0)).any():
+                continue
+            cosine = short[a] @ short[b].T
+            at = np.nonzero(cosine >= threshold - ROUNDING)
+            unsure = cosine[at] < threshold + ROUNDING
+            a, b = a[at[0]], b[at[1]]
+            new = ~(met[a] == met[b]).any(axis=1)
+            if first == last and i == j:
+                new &= a < b
+            unsure = np.flatnonzero(unsure & new)
+            new[unsure] = np.einsum("ij,ij->i", x[a[unsure]], x[b[unsure]]) >= threshold
+            a, b = a[new], b[new]
+            more += np.bincount(a, n[b], len(ids)) + np.bincount(b, n[a], len(ids))
+            _join(root, a, b)
+    own = np.flatnonzero(more)
+    return pa.table({"id": ids[own], "more": more[own].astype(np.int64), "least": ids[root[own]]})
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, miss: float = 0.001,
                            passes_at_once: int = 8) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (``vec_id``, ``embedding``).
 
@@ -86,8 +155,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, window:
     one kept. Equal vectors are one node with a count. Null and zero vectors, and those holding
     null or non-finite components, link with nothing, and so do vectors of different
     lengths. Rows without an id link with nothing and are kept. The number of passes
-    follows from the number of vectors so that a pair at the threshold is missed with
-    probability ``miss``; ``passes_at_once`` bounds the copies of the vectors in flight.
+    follows from pairs drawn at the threshold where the vectors lie, so that such a pair is
+    missed with probability ``miss``; ``passes_at_once`` bounds the copies of the vectors in flight.
     """
     e = F.col("embedding")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
@@ -96,28 +165,28 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, window:
     keyed = vectors.select("vec_id", F.when(usable, e).alias("vector"),
                            F.when(usable, F.xxhash64(e)).alias("h"), F.when(usable, F.xxhash64(e, F.lit(1))).alias("h2"))
     nodes = saved(keyed.where("vector IS NOT NULL").groupBy("h", "h2", "vector").agg(
-        F.min("vec_id").cast("long").alias("id"), F.count("*").alias("n")), "vectors")
-    n_passes = passes_needed(nodes.count(), window, threshold, miss)
-
-    placed = saved(running_totals(saved(_hashes(nodes, n_passes), "vector-hashes"), ["pass", "dims", "bits", "id"], place=F.lit(1)),
-                   "places")
-    links = None
-    for first in range(0, n_passes, passes_at_once):
-        own = placed.where(F.col("pass").between(first, first + passes_at_once - 1))
-        # The first places of a block are also followers of the block before.
-        block = F.expr(f"place DIV {BLOCK}")
-        blocks = F.when(F.col("place") % BLOCK < window, F.array(block, block - 1)).otherwise(F.array(block))
-        rows = own.join(nodes.select("id", "vector"), "id").select(
-            "id", "vector", "place", (F.col("pass") * 2**20 + F.col("dims")).alias("run"), F.explode(blocks).alias("block"))
-        found = saved(rows.groupBy("block").applyInPandas(
-            lambda pdf: _pairs_in_block(pdf, window, threshold), "a long, b long").distinct(), "vector-pairs")
-        links = found if links is None else links.union(found)
-    links = saved(links.distinct(), "vector-links")
-
-    sizes = nodes.select("id", "n")
-    ends = links.union(links.select("b", "a")).toDF("id", "other").join(sizes.toDF("other", "more"), "other")
-    counts = ends.groupBy("id").agg(F.sum("more").alias("more"))
-    groups = connected_components(links).toDF("id", "component")
+        F.min("vec_id").cast("long").alias("id"), F.count("*").alias("n")).withColumn("dims", F.size("vector")), "vectors")
+    centres = _centres(nodes, threshold, miss)
+    placed = saved(_with_cells(nodes, centres), "vector-cells")
+
+    # A cell that came out large is cut into parts, and every two parts are compared in a task of their own.
+    cell, room = ["dims", "pass", "cell"], 2 * cell_size(nodes.count())
+    large = saved(placed.select("dims", F.posexplode("cells").alias("pass", "cell")).groupBy(cell).count().where(
+        F.col("count") > room).select(*cell, F.ceil(F.col("count") / room).cast("int").alias("parts")), "large-cells")
+    n_passes, found = max(map(len, centres.values()), default=1), None
+    for at in range(0, n_passes, passes_at_once):
+        rows = placed.select("*", F.posexplode("cells").alias("pass", "cell")).where(
+            F.col("pass").between(at, at + passes_at_once - 1)).join(F.broadcast(large), cell, "left")
+        parts = F.coalesce("parts", F.lit(1))
+        tiles = rows.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int")).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), parts - 1))).withColumns(
+            {"first": F.least("part", "other"), "last": F.greatest("part", "other")}).drop("parts", "other")
+        own = saved(tiles.groupBy(*cell, "first", "last").applyInArrow(
+            lambda rows: _links_in_tile(rows, threshold), "id long, more long, least long"), "vector-links")
+        found = own if found is None else found.union(own)
+
+    counts = found.groupBy("id").agg(F.sum("more").alias("more"))
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b"))).toDF("id", "component")
     named = saved(nodes.select("h", "h2", "id", "n").join(counts, "id", "left").join(groups, "id", "left").select(
         "h", "h2", (F.col("n") - 1 + F.coalesce("more", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")), "named-vectors")
@@ -125,4 +194,3 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, window:
     return keyed.select("vec_id", "h", "h2").join(named, ["h", "h2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept"))
-

@@ -177,6 +177,27 @@ def test_vectors_link_as_all_pairs_do(spark):
     assert all(g.kept == (g.vec_id == g.component_id) for g in got)
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def links_found(spark, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links per vector as found and as all pairs give them."""
+    x = x.astype(np.float32)
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    got = embeddings.near_duplicate_vectors(table).select("vec_id", "n_links").toPandas().sort_values("vec_id")
+    u = unit(x.astype(float))
+    want = [(u[i:i + 1000] @ u.T >= 0.95).sum(axis=1) - 1 for i in range(0, len(u), 1000)]
+    return got["n_links"].to_numpy(), np.concatenate(want)
+
+
+def test_large_families_keep_all_links(spark):
+    x = np.random.default_rng(1).standard_normal((4000, 32))
+    x[:2500] = x[0] + 0.05 * x[:2500]
+    got, want = links_found(spark, x)
+    assert want.sum() > 2400 * 2500 and (got == want).all()
+
+
 def test_languages_of_unseen_texts(spark):
     tongues = {"aa": "ka lo mi ne ru ta vi so pe du", "bb": "sch ung eit ach ver zu ber ein ö ß", "cc": "ción ado que mente rr ll os ez"}
     rows = [(i, made_up_text(i, 80, s), k, i < 60) for k, s in tongues.items() for i in range(90)]
