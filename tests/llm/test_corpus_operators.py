@@ -198,6 +198,17 @@ def test_large_families_keep_all_links(spark):
     assert want.sum() > 2400 * 2500 and (got == want).all()
 
 
+def test_pairs_inside_a_dense_topic_are_found(spark):
+    r = np.random.default_rng(2)
+    x = unit(r.standard_normal((20_000, 64)))
+    x[:6666] = unit(0.85**0.5 * x[0] + 0.15**0.5 * x[:6666])  # a third of all, at a mutual cosine of 0.85
+    aside = r.standard_normal((666, 64))
+    aside = unit(aside - (aside * x[:666]).sum(axis=1, keepdims=True) * x[:666])
+    x[666:1332] = 0.955 * x[:666] + (1 - 0.955**2) ** 0.5 * aside
+    got, want = links_found(spark, x)
+    assert want.sum() >= 1332 and (got <= want).all() and got.sum() >= 0.998 * want.sum()
+
+
 def test_languages_of_unseen_texts(spark):
     tongues = {"aa": "ka lo mi ne ru ta vi so pe du", "bb": "sch ung eit ach ver zu ber ein ö ß", "cc": "ción ado que mente rr ll os ez"}
     rows = [(i, made_up_text(i, 80, s), k, i < 60) for k, s in tongues.items() for i in range(90)]
