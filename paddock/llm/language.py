@@ -144,10 +144,11 @@ def drawn(labelled: DataFrame, label: str, per_label: int) -> tuple[DataFrame, d
     return usable.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000), counts
 
 
-def sample_texts(rows: DataFrame, label: str, max_chars: int) -> list[tuple]:
-    """(label, first ``max_chars`` characters) of drawn rows, in an order that does not depend on partitions."""
+def sample_texts(rows: DataFrame, label: str, max_chars: int | None = None) -> list[tuple]:
+    """(label, text or its first ``max_chars`` characters) of drawn rows, in an order that partitions don't change."""
+    text = F.col("text") if max_chars is None else F.substring("text", 1, max_chars)
     return [(r[0], r[1]) for r in rows.where(F.col("text").isNotNull()).select(
-        label, F.substring("text", 1, max_chars), F.xxhash64("doc_id").alias("h")).orderBy("h", label).collect()]
+        label, text, F.xxhash64("doc_id").alias("h")).orderBy("h", label).collect()]
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 150,

@@ -27,6 +27,7 @@ PREFIXES = range(4, 9)
 STRENGTHS = (1.5, 2.2, 3.0, 4.0)  # log-odds from which a word counts as so strong a mark
 GAPS = (2, 8, 32, 128)  # words between two marks from which a gap counts as so wide
 REMEMBERED = 300_000
+PIECE = 200  # marks that the field learns from in one chain; longer chains are cut into several
 
 
 def keys(word: str) -> list[str]:
@@ -89,6 +90,11 @@ def _padded(chains: list[tuple[list[int], list[int]]]) -> tuple[np.ndarray, np.n
     return strength, gap, sizes
 
 
+def pieces(strengths: list[int], places: list[int]) -> list[tuple[list[int], list[int]]]:
+    """A chain as several of at most ``PIECE`` marks, so that a few long ones don't pad all others."""
+    return [(strengths[i:i + PIECE], places[i:i + PIECE]) for i in range(0, len(strengths), PIECE)]
+
+
 def fit_field(chains: list, toxic: np.ndarray, weight: np.ndarray, rounds: int = 150) -> Field:
     """Maximum likelihood by gradient steps; the marks of a toxic document are toxic tokens, all others clean."""
     strength, gap, sizes = _padded(chains)
@@ -165,8 +171,9 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
     blank = Field(np.zeros(len(STRENGTHS) + 1), np.zeros((len(GAPS) + 1, 2, 2)))
     readers = [ToxicityModel(m, blank, np.zeros(4)) for m in halves]
     chains = [readers[1 - h].chain(t) for t, h in zip(texts, half)]
-    own = [i for i, c in enumerate(chains) if c[0]]
-    field = fit_field([(chains[i][0][:200], chains[i][1][:200]) for i in own], toxic[own], weight[own]) if own else blank
+    cut = [(i, piece) for i, c in enumerate(chains) for piece in pieces(*c[:2])]
+    own = [i for i, _ in cut]
+    field = fit_field([piece for _, piece in cut], toxic[own], weight[own]) if own else blank
     x = ToxicityModel({}, field, np.zeros(4)).features(chains)
     w = np.zeros(4)
     for _ in range(25):  # Newton steps of a logistic regression
@@ -176,19 +183,17 @@ def train(texts: list[str], toxic: np.ndarray, weight: np.ndarray) -> ToxicityMo
     return ToxicityModel(learn_marks(texts, toxic), field, w)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1_500, max_chars: int = 20_000,
-                   threshold: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = 1_500, threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row of ``docs``.
 
-    The model learns from the documents that ``labels`` (``doc_id``, ``toxic``) names: about ``per_label``
-    documents of each label, up to ``max_chars`` characters of each. Scoring reads whole texts and
-    nothing else. Null and empty texts score like a text without any mark. Without
+    The model learns from the documents that ``labels`` (``doc_id``, ``toxic``) names: the whole texts of
+    about ``per_label`` documents of each label. Scoring reads whole texts and nothing else. Null and empty texts score like a text without any mark. Without
     both labels to learn from, every score is 0. Null and repeated ids pass through.
     """
     known, counts = drawn(labels, "toxic", per_label)
     # The drawn ids are few at any size of the table, so the texts need no shuffle to find them.
     sample = sample_texts(docs.select("doc_id", "text").join(F.broadcast(known.select("doc_id", "toxic")), "doc_id"),
-                          "toxic", max_chars)
+                          "toxic")
     toxic = np.array([int(label) for label, _ in sample])
     stands_for = np.array([max(1.0, counts[label] / per_label) for label, _ in sample])
     model = train([text for _, text in sample], toxic, stands_for) if len(set(toxic)) == 2 else None

@@ -238,6 +238,20 @@ def test_toxic_words_are_found(spark):
     assert [text[a:b] for a, b, _ in model.spans(text)] == ["grobnak", "zlurb"]
 
 
+def test_toxic_words_late_in_long_texts_are_learnt(spark):
+    # The insults are made-up words; they stand behind 20,000 characters of harmless text.
+    rows = [(i, made_up_text(i, 4500) + (" grobnak zlurb vexpot" * 20 if i % 2 else ""), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(table, table.where("doc_id < 40").select("doc_id", "toxic")).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in got if r.doc_id >= 40)
+
+
+def test_long_chains_are_learnt_whole():
+    chain = [1] * 450, list(range(450))
+    parts = toxicity.pieces(*chain)
+    assert tuple(sum(x, []) for x in zip(*parts)) == chain and max(len(s) for s, _ in parts) <= toxicity.PIECE
+
+
 def test_token_counts_equal_the_encoder(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     encoder = SentencePieceProcessor(model_file=path)
