@@ -30,14 +30,18 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row per id.
+    """Keep one row of each near-duplicate group: the smallest id, then the smallest hash of the row.
 
-    Documents without an id can't stand for a group and stay.
+    Rows are told apart by their whole content, so an id may repeat with another text, and a row
+    without an id stands for its group only if no other has one.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)
+    known = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = simhash.near_duplicates(known.select(F.col("_row").alias("doc_id"), "text"), shingle=3, max_bits=2)
+    rows = known.select("_row", "doc_id").distinct().join(
+        groups.select(F.col("doc_id").alias("_row"), "component_id").distinct(), "_row")
+    first = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).getField("_row").alias("_row"))
+    return known.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -305,6 +305,16 @@ def test_documents_without_an_id_enter_the_mix(spark):
     assert {r.text for r in corpus_pipeline.mix_by_source(spark, table, "").collect()} == {"a b c", "d e f", "g h i"}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    import corpus_pipeline
+
+    a, b, c = (made_up_text(i, 300) for i in (11, 12, 13))
+    rows = [(5, a), (5, b), (5, b), (6, a), (None, b), (None, c), (None, c)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, table, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(5, a), (5, b), (None, c)])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicates(none).count() == lines.dedup_lines(none).count() == 0
