@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import bpe, embeddings, language, lines, mixing, quality, simhash, token_counts, toxicity, url_filter
+from paddock.llm import (bpe, divergence, embeddings, language, lines, mixing, quality, simhash, token_counts, token_files,
+                         toxicity, url_filter, whitening)
+from paddock.llm.storage import new_folder
 from paddock.llm.words import words
 
 # Weights that repeat over the sources in code point order.
@@ -100,3 +102,25 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = bpe.encode_documents(read(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
     return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding vector on the 16 leading principal components, scaled to unit variance.
+
+    ``deviation`` is NULL where it exceeds a long.
+    """
+    return whitening.whiten_vectors(read(spark, tables_dir, "embeddings"), components=16).withColumn(
+        "deviation", F.expr("try_cast(deviation AS BIGINT)"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, read back from compact files of the whole corpus."""
+    folder = new_folder(spark, "token-files")
+    token_files.write_token_files(read(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and which words set each source apart."""
+    return divergence.source_divergence(read(spark, tables_dir, "documents"), min_docs=10, top_terms=10)

@@ -16,20 +16,25 @@ from paddock.session import ensure_checkpoint_dir
 _written: list[str] = []
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the stored table."""
-    spark = df.sparkSession
+def new_folder(spark: SparkSession, label: str) -> str:
+    """Path of a folder that doesn't exist yet, under ``spark.checkpoint.dir``."""
     root = ensure_checkpoint_dir(spark)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
     _written.append(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return path
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``spark.checkpoint.dir`` and return the stored table."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def drop_saved(spark: SparkSession) -> None:
-    """Delete the tables that ``saved`` wrote in this process, once results built on them are stored."""
+    """Delete the folders that this module named in this process, once results built on them are stored."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     while _written:
         path = jvm.org.apache.hadoop.fs.Path(_written.pop())
