@@ -41,19 +41,16 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
         schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("n", pa.int64()),
                             ("docs", pa.int64())])
-        held = 0
         for batch in batches:
-            lang, source, text = (batch.column(i) for i in range(3))
-            for group, t in zip(zip(lang.to_pylist(), source.to_pylist()), text):
-                terms = t.as_py().translate(LETTERS).split()
-                distinct = set(terms)
-                held += len(distinct)
-                uses[group].update(terms)
-                uses[group][b""] += 0
-                holders[group].update(distinct)
-                if held > HELD:
+            for at in range(0, batch.num_rows, 100):
+                lang, source, text = batch.slice(at, 100).columns
+                for group, t in zip(zip(lang.to_pylist(), source.to_pylist()), text):
+                    terms = t.as_py().translate(LETTERS).split()
+                    uses[group].update(terms)
+                    uses[group][b""] += 0
+                    holders[group].update(set(terms))
+                if sum(map(len, uses.values())) > HELD:
                     yield counted()
-                    held = 0
         if uses:
             yield counted()
 

@@ -16,6 +16,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -28,12 +29,15 @@ from tokenizers import Tokenizer
 from paddock.llm.storage import saved
 
 BLOCK_IDS, STRIDE = 1 << 18, 256
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 SLICE = 1 << 20  # characters split into words at a time
 # White space as Unicode has it. No byte-level token runs from another character into it.
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
 WORD_END = re.compile(f"(?<=[^{BLANK}])(?=[{BLANK}])")
+# The tokenizer's own split of texts that Latin-1 can hold, where letters, digits and blanks are few.
+LATIN = {"L": r"a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "N": r"0-9\xb2\xb3\xb9\xbc-\xbe", "S": r"\t-\r \x85\xa0"}
+LATIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+".format(**LATIN))
 
 
 class ByteEncoder:
@@ -46,6 +50,8 @@ class ByteEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        size = self.tokenizer.get_vocab_size()
+        self.stored = [i.to_bytes(self.kind.itemsize, "little") for i in range(size)]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         parts = json.loads(definition)
         split = parts.get("pre_tokenizer") or {}
@@ -54,21 +60,32 @@ class ByteEncoder:
         self.seen: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return ByteEncoder, (self.definition,)
+        return shared_encoder, (self.definition,)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def _word(self, word: str) -> bytes:
+        """Ids of one word of the tokenizer's own split; byte-level vocabularies spell a blank as Ġ."""
+        if word.isascii() and word.isprintable():
+            return b"".join([self.stored[t.id] for t in self.tokenizer.model.tokenize(word.replace(" ", "\u0120"))])
+        return self._ids(word)
+
     def encode(self, text: str) -> bytes:
         if not self.by_word or any(t in text for t in self.special):
             return self._ids(text)
+        try:
+            text.encode("latin-1")
+            split, look_up = LATIN_WORD, self._word
+        except UnicodeEncodeError:
+            split, look_up = WORD, self._ids
         found, at, seen = [], 0, self.seen
         while at < len(text):
             cut = WORD_END.search(text, at + SLICE)
             end = cut.start() if cut else len(text)
-            words = WORD.findall(text, at, end)
+            words = split.findall(text, at, end)
             for word in set(words).difference(seen):
-                seen[word] = self._ids(word)
+                seen[word] = look_up(word)
             found.append(b"".join(map(seen.__getitem__, words)))
             at = end
             if len(seen) > REMEMBERED:
@@ -76,6 +93,18 @@ class ByteEncoder:
         return b"".join(found)
 
 
+@lru_cache(1)
+def shared_encoder(definition: str) -> ByteEncoder:
+    """One encoder for all tasks of a worker, so that words stay known."""
+    return ByteEncoder(definition)
+
+
+def _all_ids(column: pa.Array, kind: np.dtype) -> np.ndarray:
+    """The ids of all rows of a column of id strings, one after the other."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], kind)[ends[0] // kind.itemsize:ends[-1] // kind.itemsize]
+
+
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
     """Lengths of the best prefix code for ``counts`` (all above 0) with no code over ``max_bits`` bits.
 
@@ -106,7 +135,7 @@ class Code(NamedTuple):
 
     bits: int  # length of the longest code
     length: np.ndarray  # by id
-    code: np.ndarray  # by id
+    code: np.ndarray  # by id, in the highest bits of 64
     table: np.ndarray  # next ``bits`` bits -> id and, in the lowest 5 bits, length
 
     @classmethod
@@ -115,8 +144,8 @@ class Code(NamedTuple):
         ids, lengths = ids[order], lengths[order]
         bits = int(lengths.max(initial=1))
         room = 1 << (bits - lengths)
-        length, code = np.zeros((2, int(ids.max(initial=0)) + 1), np.int64)
-        length[ids], code[ids] = lengths, (np.cumsum(room) - room) >> (bits - lengths)
+        length, code = np.zeros(int(ids.max(initial=0)) + 1, np.int64), np.zeros(int(ids.max(initial=0)) + 1, np.uint64)
+        length[ids], code[ids] = lengths, (np.cumsum(room) - room).astype(np.uint64) << np.uint64(64 - bits)
         table = np.repeat(ids << 5 | lengths, room)
         return cls(bits, length, code, np.pad(table, (0, (1 << bits) - len(table))))
 
@@ -125,7 +154,7 @@ class Code(NamedTuple):
         length = self.length[ids]
         ends = np.cumsum(length)
         starts = ends - length
-        word, shifted = starts >> 5, self.code[ids].astype(np.uint64) << (64 - (starts & 31) - length).astype(np.uint64)
+        word, shifted = starts >> 5, self.code[ids] >> (starts & 31).astype(np.uint64)
         n = (int(ends[-1]) >> 5) + 2 if len(ids) else 2
         # Codes never share a bit, so adding them up sets the bits.
         words = np.bincount(word, shifted >> np.uint64(32), n) + np.bincount(word + 1, shifted & np.uint64(2**32 - 1), n)
@@ -167,10 +196,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                own = np.bincount(np.frombuffer(ids.as_buffer(), encoder.kind), minlength=len(total))
-                own[:len(total)] += total
-                total = own
+            own = np.bincount(_all_ids(batch.column(0), encoder.kind), minlength=len(total))
+            own[:len(total)] += total
+            total = own
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "n"])
 
     encoded = saved(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary"), "ids")
