@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -40,6 +40,18 @@ LATIN = {"L": r"a-zA-Z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "N": r"0-9\xb2\x
 LATIN_WORD = re.compile("'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+".format(**LATIN))
 
 
+class Known(dict):
+    """Words with their ids; a word that isn't known yet is looked up."""
+
+    def __init__(self, look_up: Callable[[str], bytes]):
+        super().__init__()
+        self.look_up = look_up
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.look_up(word)
+        return ids
+
+
 class ByteEncoder:
     """Token ids of a text as its tokenizer gives them, each frequent word looked up once."""
 
@@ -57,7 +69,7 @@ class ByteEncoder:
         split = parts.get("pre_tokenizer") or {}
         self.by_word = parts.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get(
             "add_prefix_space") and split.get("use_regex", True)
-        self.seen: dict[str, bytes] = {}
+        self.words, self.runs = Known(self._word), Known(self._ids)
 
     def __reduce__(self):
         return shared_encoder, (self.definition,)
@@ -76,20 +88,17 @@ class ByteEncoder:
             return self._ids(text)
         try:
             text.encode("latin-1")
-            split, look_up = LATIN_WORD, self._word
+            split, known = LATIN_WORD, self.words
         except UnicodeEncodeError:
-            split, look_up = WORD, self._ids
-        found, at, seen = [], 0, self.seen
+            split, known = WORD, self.runs
+        found, at = [], 0
         while at < len(text):
             cut = WORD_END.search(text, at + SLICE)
             end = cut.start() if cut else len(text)
-            words = split.findall(text, at, end)
-            for word in set(words).difference(seen):
-                seen[word] = look_up(word)
-            found.append(b"".join(map(seen.__getitem__, words)))
+            found.append(b"".join(map(known.__getitem__, split.findall(text, at, end))))
             at = end
-            if len(seen) > REMEMBERED:
-                seen.clear()
+            if len(known) > REMEMBERED:
+                known.clear()
         return b"".join(found)
 
 
