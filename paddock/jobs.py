@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from paddock.layout import run_lakehouse
 from paddock.operators import audits, merge
 from paddock.operators import history as history_ops
-from paddock.plans import analysis, changes, deliveries, laps, marts, model, quality, reference_history, reports, titles
+from paddock.plans import (analysis, changes, deliveries, laps, marts, model, networks, phases, quality, reference_history,
+                           reports, titles)
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState, project, resolve_feed
+from paddock.plans.withdrawal import Withdrawal
 from paddock.sinks.writers import insert_select, save_table, staged
 from paddock.sources import raw_catalog
 from paddock.sources.feeds import FEEDS
@@ -32,6 +34,7 @@ DEFAULT_SEASON = 2020
 # Delivery, version and moment used by the as-of jobs when none is given.
 AS_OF_DELIVERY = "2024-06-03"
 AS_OF_VERSION = 1
+WITHDRAWN_DELIVERY = "2024-03-11"
 AS_OF_TIME = "2024-06-01 00:00:00"
 DRIVER_STANDINGS_COLUMNS = ["race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank"]
 CONSTRUCTOR_STANDINGS_COLUMNS = ["race_year", "team", "total_points", "wins", "rank"]
@@ -324,9 +327,37 @@ def season_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.season_elo_ratings(st.results(["race_id", "driver_id", "position_order"]), titles.race_days(st))
 
 
+def driver_car_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver and car told apart: each driver's score in an average car, and its cars' with an average driver."""
+    st = processed(spark, tables_dir)
+    return networks.driver_car_effects(st.results(["race_id", "driver_id", "constructor_id", "position"]),
+                                       st.races(SEASON_COLUMNS))
+
+
+def driver_strength_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of all drivers of all eras from who beat whom."""
+    return networks.driver_strength_network(processed(spark, tables_dir).results(["race_id", "driver_id", "position_order"]))
+
+
+def unsurpassed_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers whom no other driver matches or betters on every measure."""
+    return analysis.unsurpassed_drivers(processed(spark, tables_dir).results(["driver_id", "position"]))
+
+
+def points_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and wins by season, team and driver nationality, with all subtotals."""
+    return reports.points_breakdown(race_results_mart(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- lap timing and pit stops
 
 
+def race_pace_phases(spark: SparkSession, tables_dir: str, penalty_ms: int = 10_000) -> DataFrame:
+    """Phases of steady pace of every driver in every race."""
+    return phases.race_pace_phases(processed(spark, tables_dir).lap_times(
+        ["race_id", "driver_id", "lap", "milliseconds"]), penalty_ms)
+
+
 def fastest_laps_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fastest lap(s) of every race with driver and lap number."""
     return laps.fastest_laps_per_race(processed(spark, tables_dir).lap_times(
@@ -716,6 +747,15 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return processed_counts.unionByName(marts_counts)
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str, delivery: str = WITHDRAWN_DELIVERY) -> DataFrame:
+    """All deliveries loaded and refreshed, then one taken back; rows per stored table before and after."""
+    loader = _loader(spark, tables_dir, "withdraw_delivery")
+    refresher = Refresher(spark, loader.source, loader.lake)
+    log = DeliveryLog(spark, loader.lake.state_path("end_to_end"))
+    replay(loader, log, on_batch=refresher.refresh)
+    return Withdrawal(loader, refresher, log, delivery).run()
+
+
 def incremental_equivalence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where the incrementally kept marts and a full rebuild differ, with the reason."""
     refresher = _refreshed(spark, tables_dir, "incremental_equivalence_check")
@@ -760,6 +800,16 @@ def slow_pit_stop_alerts(spark: SparkSession, tables_dir: str, threshold_ms: int
     return spark.read.parquet(out).select("race_id", "driver_id", "stop", "lap", "milliseconds", "file_date")
 
 
+def live_pit_laps(spark: SparkSession, tables_dir: str, max_days: int = 7) -> DataFrame:
+    """Pit stops matched with their laps while both feeds stream in; stops whose lap never came have NULLs."""
+    lake = run_lakehouse(spark, "live_pit_laps")
+    out = lake.path("presentation", "pit_laps")
+    matched = timing.pit_laps(_feed_stream(spark, tables_dir, "pit_stops"), _feed_stream(spark, tables_dir, "lap_times"), max_days)
+    timing.run_append(matched, out, lake.state_path("streams/pit_laps"))
+    return timing.with_waiting_stops(spark.read.schema(matched.schema).parquet(out),
+                                     LandedTables(spark, tables_dir).feed("pit_stops"))
+
+
 def streaming_driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season standings by driver id kept current from the results stream, corrections applied."""
     lake = run_lakehouse(spark, "streaming_driver_standings")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_within
+from paddock.operators.skyline import unsurpassed
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 
 
@@ -257,3 +258,26 @@ t AS (SELECT r.constructor_id, c.name AS team, sum(points::DOUBLE) AS total_poin
       WHERE ra.race_year = 2020 AND ra.round <= 5 GROUP BY ALL)
 SELECT *, CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, wins DESC) AS INT) AS rank FROM t
 """
+
+
+def unsurpassed_drivers(results: DataFrame) -> DataFrame:
+    """Drivers whom no other driver matches or betters on starts, mean score, share of wins and share of finishes."""
+    place = F.col("position")
+    careers = results.groupBy("driver_id").agg(
+        F.count("*").alias("results"), F.sum(F.when(place.between(1, 10), 11 - place).otherwise(0)).alias("score"),
+        F.count_if(place == 1).alias("wins"), F.count("position").alias("finishes")).withColumn("one", F.lit(1).cast("long"))
+    best = unsurpassed(careers, [("results", "one"), ("score", "results"), ("wins", "results"), ("finishes", "results")])
+    return best.select("driver_id", "results", *((F.col(c) / F.col("results")).alias(name) for c, name in (
+        ("score", "avg_score"), ("wins", "win_share"), ("finishes", "finish_share"))))
+
+
+# Every driver against every other.
+UNSURPASSED_DRIVERS_SQL = f"""
+WITH {PROCESSED_TABLES_SQL},
+c AS (SELECT driver_id, count(*) AS n, CAST(sum(CASE WHEN position BETWEEN 1 AND 10 THEN 11 - position ELSE 0 END) AS BIGINT) AS s,
+             count(*) FILTER (WHERE position = 1) AS w, count(position) AS f FROM p_results GROUP BY driver_id)
+SELECT driver_id, n AS results, s / n AS avg_score, w / n AS win_share, f / n AS finish_share
+FROM c WHERE NOT EXISTS (
+  SELECT 1 FROM c o WHERE o.n >= c.n AND o.s * c.n >= c.s * o.n AND o.w * c.n >= c.w * o.n AND o.f * c.n >= c.f * o.n
+                      AND (o.n > c.n OR o.s * c.n > c.s * o.n OR o.w * c.n > c.w * o.n OR o.f * c.n > c.f * o.n))
+"""

@@ -32,7 +32,8 @@ from paddock.layout import Lakehouse
 from paddock.operators.merge import upsert_all
 from paddock.operators.partitions import restrict
 from paddock.plans.processed import dedupe_results_delivery, processed_columns, project, resolve_feed
-from paddock.sinks.writers import overwrite_partitions, replace_table, save_table, staging, table_exists
+from paddock.sinks.writers import (drop_partitions, overwrite_partitions, replace_table, save_table, staging,
+                                   table_exists)
 from paddock.sources.feeds import DEFAULT_DATA_SOURCE, FEEDS, LOAD_ORDER
 
 MODES = ("full", "replace_partitions", "upsert")
@@ -98,7 +99,8 @@ class Loader:
         if feed.kind == "dimension" or mode == "full":
             replace_table(self.spark, self.lake, batch, table, partition_by=parts, reads_target=False)
         elif mode == "replace_partitions" and part == "race_bucket":
-            replace_races(self.spark, self.lake, batch, table)
+            with staging(self.spark, self.lake, batch, "batch") as batch:
+                replace_races(self.spark, self.lake, batch, table, part, batch.select("race_id").distinct())
         elif mode == "replace_partitions":
             overwrite_partitions(self.spark, batch, table, parts)
         else:
@@ -135,18 +137,30 @@ def with_race_bucket(df: DataFrame, partition: str | None, race_bucket_size: int
     return df.withColumn("race_bucket", F.expr(f"race_id div {int(race_bucket_size)}"))
 
 
-def replace_races(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str) -> None:
-    """Replace every race of ``batch`` whole in a bucketed table; other races of the same buckets stay."""
+def store_touched(spark: SparkSession, lake: Lakehouse, new_state: DataFrame, table: str, partition: str,
+                  touched: DataFrame) -> None:
+    """Store the new state of the ``touched`` partitions of a table; those left without rows are dropped."""
+    # Settled before the write, after which the table no longer tells which partitions lost rows.
+    before = {r[0] for r in touched.select(partition).distinct().collect()}  # a delivery touches few partitions
+    # Clustered by partition, so that every rewritten folder gets one file.
+    with staging(spark, lake, new_state.repartition(partition), table.replace(".", "_")) as new_state:
+        after = {r[0] for r in new_state.select(partition).distinct().collect()}
+        overwrite_partitions(spark, new_state, table, [partition])
+    drop_partitions(spark, table, partition, before - after - {None})
+
+
+def replace_races(spark: SparkSession, lake: Lakehouse, rows: DataFrame, table: str, partition: str,
+                  races: DataFrame) -> None:
+    """Put ``rows`` in place of all that a partitioned table holds of ``races``; other races stay."""
     if not table_exists(spark, table):
-        save_table(batch, table, partition_by=["race_bucket"])
+        save_table(rows, table, partition_by=[partition])
         return
-    target = spark.table(table).select(*batch.columns)
-    with staging(spark, lake, batch, "batch") as batch:
-        current = restrict(target, "race_bucket", batch)
-        kept = current.join(batch.select("race_id").distinct(), "race_id", "left_anti")
-        new_state = kept.unionByName(batch).repartition("race_bucket")
-        with staging(spark, lake, new_state, table.replace(".", "_")) as new_state:
-            overwrite_partitions(spark, new_state, table, ["race_bucket"])
+    target = spark.table(table).select(*rows.columns)
+    with staging(spark, lake, rows, "races") as rows:
+        held = restrict(target, "race_id", races).select(partition)
+        touched = held.unionByName(rows.select(partition)).distinct()
+        kept = restrict(target, partition, touched).join(races, "race_id", "left_anti").select(*rows.columns)
+        store_touched(spark, lake, kept.unionByName(rows), table, partition, touched)
 
 
 def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table: str, keys, partition: str,
@@ -166,11 +180,8 @@ def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
         if partition not in keys and not follows_key:
             replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
             touched = touched.unionByName(replaced)
-        current = restrict(target, partition, touched)
-        # Clustered by partition, so that every rewritten folder gets one file.
-        new_state = upsert_all(current, batch, keys, resent).repartition(partition)
-        with staging(spark, lake, new_state, table.replace(".", "_")) as new_state:
-            overwrite_partitions(spark, new_state, table, [partition])
+        store_touched(spark, lake, upsert_all(restrict(target, partition, touched), batch, keys, resent), table,
+                      partition, touched)
 
 
 class DeliveryLog:
@@ -180,15 +191,26 @@ class DeliveryLog:
         self.spark = spark
         self.path = path
 
-    def completed(self) -> set[str]:
+    def _entries(self) -> set[tuple[str, str]]:
         try:
             log = self.spark.read.schema("file_date string, stage string, completed_at timestamp").parquet(self.path)
-            return {r.file_date for r in log.select("file_date").distinct().collect()}
+            return {(r.file_date, r.stage) for r in log.select("file_date", "stage").distinct().collect()}
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return set()  # no batch completed yet
 
+    def completed(self) -> set[str]:
+        """Deliveries that need no loading: loaded ones and withdrawn ones."""
+        return {file_date for file_date, _ in self._entries()}
+
+    def withdrawn(self) -> set[str]:
+        """Deliveries taken back; give later loads and refreshes a source without them."""
+        return {file_date for file_date, stage in self._entries() if stage == "withdrawn"}
+
+    def stages(self, file_date: str) -> set[str]:
+        return {stage for date, stage in self._entries() if date == file_date}
+
     def record(self, file_dates, stage: str = "done") -> None:
         rows = [(d, stage) for d in file_dates]
         df = self.spark.createDataFrame(rows, "file_date string, stage string") \

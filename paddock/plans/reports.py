@@ -8,6 +8,7 @@ Rankings across all drivers or teams run over those aggregates only.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,27 @@ from paddock.plans.marts import CALCULATED_RACE_RESULTS_SQL, RACE_RESULTS_SQL
 from paddock.plans.processed_sql import PROCESSED_TABLES_SQL
 from paddock.sinks.writers import save_table
 
+BREAKDOWN = ["race_year", "team", "driver_nationality"]
 DOMINANCE_COLUMNS = ["total_races", "total_points", "avg_points"]
 
 
+def points_breakdown(race_results: DataFrame) -> DataFrame:
+    """Results, points and wins for every choice of season, team and driver nationality, up to the grand total.
+
+    ``level`` names the columns a row is split by; the others are NULL, as are missing values in the data. Rows are
+    summed up at the finest level once, and the subtotals build on those sums.
+    """
+    finest = race_results.groupBy(*BREAKDOWN).agg(
+        F.count("*").alias("results"), F.sum(F.col("points").cast("double")).alias("total_points"),
+        F.count_if(F.col("position") == 1).alias("wins"))
+    level = F.concat_ws("+", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in BREAKDOWN))
+    totals = finest.cube(*BREAKDOWN).agg(
+        level.alias("level"), F.sum("results").alias("results"), F.sum("total_points").alias("total_points"),
+        F.sum("wins").alias("wins")).filter(F.col("results").isNotNull())
+    named = F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level")
+    return totals.select(named, *BREAKDOWN, "results", "total_points", "wins")
+
+
 def dominance(calc: DataFrame, name_col: str, min_races: int, years: tuple[int, int] | None = None,
               sort: bool = True) -> DataFrame:
     """Per name: top-ten finishes, rescored points and their mean, for names with at least ``min_races``.
@@ -241,3 +260,11 @@ WITH {PROCESSED_TABLES_SQL}
 SELECT c.circuit_id, c.name AS circuit_name, c.location, c.country, r.race_id, r.name AS race_name, r.round
 FROM p_circuits c LEFT JOIN (SELECT * FROM p_races WHERE race_year = 2020) r ON c.circuit_id = r.circuit_id
 """
+
+# Each level as a query of its own.
+POINTS_BREAKDOWN_SQL = RACE_RESULTS_SQL + " UNION ALL ".join(
+    f"SELECT '{'+'.join(c for c in BREAKDOWN if c in level) or 'all'}' AS level, "
+    + ", ".join(c if c in level else f"CAST(NULL AS {kind}) AS {c}" for c, kind in zip(BREAKDOWN, ("INT", "TEXT", "TEXT")))
+    + ", count(*) AS results, sum(points::DOUBLE) AS total_points, count(*) FILTER (WHERE position = 1) AS wins FROM race_results "
+    + (f"GROUP BY {', '.join(level)}" if level else "HAVING count(*) > 0")
+    for n in range(4) for level in combinations(BREAKDOWN, n))

@@ -95,6 +95,26 @@ class LandedTables:
         return sorted(r.file_date for r in dates.distinct().collect() if r.file_date is not None)
 
 
+class RemainingDeliveries:
+    """Another source without some of its deliveries, such as those withdrawn after loading."""
+
+    def __init__(self, source, left_out):
+        self.source = source
+        self.left_out = sorted(left_out)
+
+    def feed(self, name: str) -> DataFrame:
+        return self.source.feed(name).filter(~F.col("file_date").isin(self.left_out))
+
+    def delivery(self, name: str, file_date: str) -> DataFrame:
+        return self.deliveries(name, [file_date])
+
+    def deliveries(self, name: str, file_dates) -> DataFrame:
+        return self.source.deliveries(name, [d for d in file_dates if d not in self.left_out])
+
+    def file_dates(self, feeds=None) -> list[str]:
+        return [d for d in self.source.file_dates(feeds) if d not in self.left_out]
+
+
 class DeliveryFolders:
     """Feeds delivered as files in dated folders: ``<root>/<file_date>/<feed file or folder>``."""
 

@@ -50,12 +50,16 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
-def run_append(df: DataFrame, out_path: str, checkpoint: str) -> None:
-    """Run an append-mode stream into a Parquet folder until the available input is consumed."""
+def run_append(df: DataFrame, out_path: str, checkpoint: str) -> int:
+    """Run an append-mode stream into a Parquet folder until the available input is consumed.
+
+    Returns how many rows its state still holds.
+    """
     _use_rocksdb(df.sparkSession)
     q = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(out_path))
     q.awaitTermination()
+    return sum(s["numRowsTotal"] for s in (q.lastProgress or {}).get("stateOperators", []))
 
 
 def run_updates(df: DataFrame, out_path: str, checkpoint: str) -> None:
@@ -172,3 +176,46 @@ t AS (SELECT race_year, driver_id, sum(points::DOUBLE) AS total_points,
 SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST, wins DESC) AS INT) AS rank
 FROM t
 """
+
+
+# ---------------------------------------------------------------- pit stops with their laps
+
+
+def pit_laps(stops: DataFrame, laps: DataFrame, max_days: int = 7) -> DataFrame:
+    """Each pit stop with the laps it may belong to, as both streams arrive in order of delivery.
+
+    A lap belongs if race, driver and lap agree and the deliveries lie at most ``max_days`` apart, whichever
+    comes first. Repeated rows count once. Deliveries older than the newest but one day are late and ignored, so
+    waiting rows are forgotten after ``max_days``; a stop that is still alone then comes out with NULLs.
+    """
+    day = lambda: F.to_timestamp("file_date", "yyyy-MM-dd")
+    s = stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
+                     F.col("file_date").alias("stop_date"), F.col("milliseconds").alias("pit_ms"), day().alias("stop_at"))
+    t = laps.select(F.col("raceId").alias("lap_race"), F.col("driverId").alias("lap_driver"), F.col("lap").alias("lap_no"),
+                    F.col("file_date").alias("lap_date"), F.col("milliseconds").alias("lap_ms"), "position", day().alias("lap_at"))
+    s = s.withWatermark("stop_at", "1 day").dropDuplicates(["race_id", "driver_id", "stop", "stop_at"])
+    t = t.withWatermark("lap_at", "1 day").dropDuplicates(["lap_race", "lap_driver", "lap_no", "lap_at"])
+    near = F.expr(f"race_id = lap_race AND driver_id = lap_driver AND lap = lap_no AND "
+                  f"lap_at BETWEEN stop_at - INTERVAL {int(max_days)} DAYS AND stop_at + INTERVAL {int(max_days)} DAYS")
+    return s.join(t, near, "left_outer").select(*PIT_LAP_COLUMNS)
+
+
+PIT_LAP_COLUMNS = ["race_id", "driver_id", "stop", "lap", "stop_date", "lap_date", "pit_ms", "lap_ms", "position"]
+
+
+def with_waiting_stops(matched: DataFrame, stops: DataFrame) -> DataFrame:
+    """What :func:`pit_laps` gave, with the stops of ``stops`` that still wait for a lap now that the feeds have ended."""
+    key = ["race_id", "driver_id", "stop", "stop_date"]
+    waiting = stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
+                           F.col("file_date").alias("stop_date"), F.col("milliseconds").alias("pit_ms")).dropDuplicates(key)
+    return matched.unionByName(waiting.join(matched.select(*key), key, "left_anti"), allowMissingColumns=True)
+
+
+# Stops and laps matched over the whole tables at once.
+LIVE_PIT_LAPS_SQL = """
+SELECT s.raceId AS race_id, s.driverId AS driver_id, s.stop, s.lap, s.file_date AS stop_date, l.file_date AS lap_date,
+       s.milliseconds AS pit_ms, l.milliseconds AS lap_ms, l.position
+FROM (SELECT DISTINCT * FROM pit_stops) s LEFT JOIN (SELECT DISTINCT * FROM lap_times) l
+  ON l.raceId = s.raceId AND l.driverId = s.driverId AND l.lap = s.lap
+     AND abs(date_diff('day', CAST(s.file_date AS DATE), CAST(l.file_date AS DATE))) <= 7
+"""
