@@ -9,17 +9,18 @@ name one phrase, is the text's language.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.llm.words import words
+
 UNKNOWN = "und"
-PIECE = 64  # longer words are parsed in pieces of so many bytes
+WORDS = 10_000  # words of each language that training looks at, the most frequent first
 BLOCK = 1 << 21  # bytes of text parsed side by side
 BREAK = 1 << 30  # set in a transition that ends a phrase
 
@@ -60,19 +61,22 @@ class LanguageModel(NamedTuple):
     bits: list[float]  # per language: bits to name one phrase
 
 
-def train(samples: list[tuple[str, str]], sample_bytes: int = 12_000) -> LanguageModel:
-    """Fit on (language, text) pairs; each language keeps its most frequent words, up to ``sample_bytes``."""
-    counts: dict[str, Counter] = {}
-    for language, text in samples:
-        counts.setdefault(language, Counter()).update(text.lower().encode("utf-8", "replace").split())
-    kept = {}
-    for language in sorted(counts):
-        words, size = [], 0
-        for word, _ in sorted(counts[language].items(), key=lambda x: (-x[1], x[0])):
-            if size + len(word) < sample_bytes:
-                words.append(word)
-                size += len(word) + 1
-        kept[language] = b" " + b" ".join(words) + b" "
+def frequent_words(rows: DataFrame) -> Iterator[tuple[str, bytes]]:
+    """(language, word) of whole texts in lower case, the most frequent words of each language first."""
+    counted = rows.select("lang", F.explode(words(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
+    best = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    listed = counted.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= WORDS).orderBy("lang", "nth")
+    return ((r.lang, r.word.encode()) for r in listed.collect())
+
+
+def train(ranked: Iterable[tuple[str, bytes]], sample_bytes: int) -> LanguageModel:
+    """Fit on (language, word) pairs, best first; each language keeps words up to ``sample_bytes``."""
+    chosen: dict[str, list[bytes]] = {}
+    for language, word in ranked:
+        own = chosen.setdefault(language, [])
+        if sum(map(len, own)) + len(own) + len(word) < sample_bytes:
+            own.append(word)
+    kept = {language: b" " + b" ".join(chosen[language]) + b" " for language in sorted(chosen)}
     used = sorted(set().union(*kept.values())) if kept else []
     symbols = np.zeros(256, np.uint8 if len(used) < 255 else np.int64)
     symbols[used] = np.arange(1, len(used) + 1)
@@ -89,29 +93,24 @@ def train(samples: list[tuple[str, str]], sample_bytes: int = 12_000) -> Languag
     return LanguageModel(list(kept), symbols, tables, [math.log2(len(t) + 1) for t in kept.values()])
 
 
-def _code_lengths(model: LanguageModel, words: list[list[bytes]]) -> np.ndarray:
+def _code_lengths(model: LanguageModel, texts: list[list[bytes]]) -> np.ndarray:
     """Bits that each language needs for each text, given as its words."""
-    joined = b" ".join([b"", *(b" ".join(w) for w in words if w), b""])
+    joined = b" ".join([b"", *(b" ".join(w) for w in texts if w), b""])
     buffer = model.symbols[np.frombuffer(joined, np.uint8)]
-    size = np.fromiter((len(w) + 2 for text in words for w in text), np.int64)  # with the blanks around
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+    size = np.fromiter((len(w) + 2 for text in texts for w in text), np.int64)  # with the blanks around
+    owner = np.repeat(np.arange(len(texts)), [len(w) for w in texts])
     start = np.cumsum(size - 1) - (size - 1)
-    if len(size) and size.max() > PIECE:
-        pieces = -(-size // PIECE)
-        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        start, owner, size = (np.repeat(x, pieces) for x in (start, owner, size))
-        start, size = start + nth * PIECE, np.minimum(size - nth * PIECE, PIECE)
     order = np.argsort(-size, kind="stable")
     start, size, owner = start[order], size[order], owner[order]
     active = np.searchsorted(-size, -np.arange(size.max(initial=0)))  # how many words have a byte at each place
-    out = np.zeros((len(words), len(model.languages)))
+    out = np.zeros((len(texts), len(model.languages)))
     for k, table in enumerate(model.tables):
         state, phrases = np.zeros(len(size), np.int32), np.ones(len(size), np.int32)
         for at, n in enumerate(active):
             moved = table[state[:n], buffer[start[:n] + at]]
             phrases[:n] += moved >> 30
             state[:n] = moved & (BREAK - 1)
-        out[:, k] = np.bincount(owner, phrases, len(words)) * model.bits[k]
+        out[:, k] = np.bincount(owner, phrases, len(texts)) * model.bits[k]
     return out
 
 
@@ -144,24 +143,25 @@ def drawn(labelled: DataFrame, label: str, per_label: int) -> tuple[DataFrame, d
     return usable.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < share[F.col(label)] * 1_000_000), counts
 
 
-def sample_texts(rows: DataFrame, label: str, max_chars: int | None = None) -> list[tuple]:
-    """(label, text or its first ``max_chars`` characters) of drawn rows, in an order that partitions don't change."""
-    text = F.col("text") if max_chars is None else F.substring("text", 1, max_chars)
+def sample_texts(rows: DataFrame, label: str) -> list[tuple]:
+    """(label, text) of drawn rows, in an order that partitions don't change."""
     return [(r[0], r[1]) for r in rows.where(F.col("text").isNotNull()).select(
-        label, text, F.xxhash64("doc_id").alias("h")).orderBy("h", label).collect()]
+        label, "text", F.xxhash64("doc_id").alias("h")).orderBy("h", label).collect()]
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int = 150,
-                       max_chars: int = 2_000) -> DataFrame:
+                       sample_bytes: int = 12_000) -> DataFrame:
     """All rows and columns of ``docs`` plus ``lang_pred`` and ``score`` (0 to 1).
 
-    The model learns from ``text`` and ``lang`` of ``labelled``: about ``per_language`` documents
-    of each language, up to ``max_chars`` characters of each. Prediction reads the whole
-    text and nothing else. Null texts and texts without a letter are ``und`` with score
+    The model learns from ``text`` and ``lang`` of ``labelled``: the whole texts of about ``per_language``
+    documents of each language. Their most frequent words, ``sample_bytes`` in all, make up the language's
+    automaton; words equally frequent go in code point order. Texts are parsed word by word. Prediction reads
+    the whole text and nothing else, so repeated texts get equal results; of equally good languages the
+    first by name wins. Null texts and texts without a letter are ``und`` with score
     0, and so is everything if there is nothing to learn from. Columns of ``docs``
     named like the added ones are replaced.
     """
-    model = train(sample_texts(drawn(labelled, "lang", per_language)[0], "lang", max_chars))
+    model = train(frequent_words(drawn(labelled, "lang", per_language)[0]), sample_bytes)
     rest = [c for c in docs.columns if c not in ("lang_pred", "score")]
     schema = docs.select(*rest).schema.add("lang_pred", "string").add("score", "double")
 

@@ -220,8 +220,20 @@ def test_languages_of_unseen_texts(spark):
     assert [r[0] for r in empty] == ["und"]
 
 
-def test_longest_words_parse_in_pieces():
-    model = language.train([("aa", made_up_text(1, 300)), ("bb", made_up_text(1, 300, "sch ung eit ach ver"))])
+def test_languages_are_learnt_behind_a_shared_opening(spark):
+    opening = made_up_text(7, 600, "zz yx qu wo")
+    tongues = {"aa": "ka lo mi ne ru ta vi so pe du", "bb": "sch ung eit ach ver zu ber ein ö ß", "cc": "漢 字 語 言 文 章 学"}
+    join = {"cc": ""}  # written without blanks
+    rows = [(i, opening + " " + join.get(k, " ").join(made_up_text(i, 600, s).split()), k, i < 30)
+            for k, s in tongues.items() for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, known boolean")
+    got = language.identify_languages(table, table.where("known")).where("NOT known").collect()
+    assert len(opening) > 2_000 and all(r.lang_pred == r.lang for r in got)
+
+
+def test_longest_words_are_parsed_whole():
+    model = language.train([(k, w.encode()) for k, s in (("aa", "ka lo mi ne ru ta vi so pe du"), ("bb", "sch ung eit ach ver"))
+                            for w in made_up_text(1, 300, s).split()], 12_000)
     assert language.identify(model, ["kalomine" * 5000, "schungeit" * 5000, "", None, "7"])[:2][0][0] == "aa"
 
 
