@@ -138,15 +138,16 @@ def with_race_bucket(df: DataFrame, partition: str | None, race_bucket_size: int
 
 
 def store_touched(spark: SparkSession, lake: Lakehouse, new_state: DataFrame, table: str, partition: str,
-                  touched: DataFrame) -> None:
-    """Store the new state of the ``touched`` partitions of a table; those left without rows are dropped."""
+                  touched: DataFrame | None = None) -> None:
+    """Store the new state of some partitions of a table; those of ``touched`` left without rows are dropped."""
+    values = lambda df: {r[0] for r in df.select(partition).distinct().collect()}  # a delivery touches few partitions
     # Settled before the write, after which the table no longer tells which partitions lost rows.
-    before = {r[0] for r in touched.select(partition).distinct().collect()}  # a delivery touches few partitions
+    before = values(touched) if touched is not None else set()
     # Clustered by partition, so that every rewritten folder gets one file.
     with staging(spark, lake, new_state.repartition(partition), table.replace(".", "_")) as new_state:
-        after = {r[0] for r in new_state.select(partition).distinct().collect()}
+        emptied = before - values(new_state) - {None} if before else before
         overwrite_partitions(spark, new_state, table, [partition])
-    drop_partitions(spark, table, partition, before - after - {None})
+    drop_partitions(spark, table, partition, emptied)
 
 
 def replace_races(spark: SparkSession, lake: Lakehouse, rows: DataFrame, table: str, partition: str,
@@ -176,12 +177,12 @@ def upsert_table(spark: SparkSession, lake: Lakehouse, batch: DataFrame, table:
         return
     target = spark.table(table).select(*batch.columns)
     with staging(spark, lake, batch, "batch") as batch:
-        touched = batch.select(partition)
-        if partition not in keys and not follows_key:
+        touched, moves = batch.select(partition), partition not in keys and not follows_key
+        if moves:
             replaced = target.join(batch.select(*keys), keys, "left_semi").select(partition)
             touched = touched.unionByName(replaced)
         store_touched(spark, lake, upsert_all(restrict(target, partition, touched), batch, keys, resent), table,
-                      partition, touched)
+                      partition, touched if moves else None)
 
 
 class DeliveryLog:
