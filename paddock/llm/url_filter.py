@@ -18,35 +18,49 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import saved
 from paddock.llm.words import ascii_lower
 
-# A level is one array value in every task: 2^27 bits are 16 MB, enough for some ten million rules.
+# Most bits of one array value: 16 MB, enough for some ten million rules. Longer lists are split over several.
 MAX_BITS = 2**27
 
 
 class Level:
-    """One Bloom filter: a stored single row with its bits as an array of 64-bit words."""
+    """One Bloom filter: a stored single row with its bits as an array of 64-bit words.
+
+    A filter of over ``MAX_BITS`` has several such rows, and a hash of the key says which one is the key's.
+    """
 
     def __init__(self, keys: DataFrame, n_keys: int, false_rate: float, seed: int):
         self.hashes = max(1, round(-math.log2(false_rate)))
-        self.size = 64 * math.ceil(max(1.0, n_keys * self.hashes / math.log(2)) / 64)
-        self.seed = seed
-        if self.size > MAX_BITS:
-            raise ValueError(f"{n_keys} keys need {self.size} bits; a filter may have {MAX_BITS}")
+        bits = max(1.0, n_keys * self.hashes / math.log(2))
+        self.parts, self.seed = math.ceil(bits / MAX_BITS), seed
+        self.size = 64 * math.ceil(bits / self.parts / 64)
+        self.rows = [self._stored(keys.where(self._part(F.col("key")) == k)) for k in range(self.parts)]
+
+    def _part(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(-1)), F.lit(self.parts))
+
+    def _stored(self, keys: DataFrame) -> DataFrame:
         words = keys.select(F.explode(F.array(*self._places(F.col("key")))).alias("place")).groupBy(
             F.expr("place DIV 64").alias("word")).agg(
             F.bit_or(F.expr("shiftleft(1L, CAST(place % 64 AS INT))")).alias("bits"))
         every = keys.sparkSession.range(self.size // 64).withColumnRenamed("id", "word")
         row = every.join(words, "word", "left").agg(
             F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("w"))
-        self.row = saved(row.select(F.col("w.bits").alias("bits")), "bloom-level")
+        return saved(row.select(F.col("w.bits").alias("bits")), "bloom-level")
 
     def _places(self, key: Column) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(self.seed), F.lit(i)), F.lit(self.size)) for i in range(self.hashes)]
 
     def passes(self, key: Column) -> Column:
-        bits = self.row.scalar()
-        tests = [F.call_function("getbit", F.get(bits, (p / 64).cast("int")), (p % 64).cast("int")) == 1
-                 for p in self._places(key)]
-        return reduce(Column.__and__, tests)
+        def inside(row: DataFrame) -> Column:
+            bits = row.scalar()
+            return reduce(Column.__and__, [
+                F.call_function("getbit", F.get(bits, (p / 64).cast("int")), (p % 64).cast("int")) == 1
+                for p in self._places(key)])
+
+        found = inside(self.rows[0])
+        for k, row in enumerate(self.rows[1:], 1):
+            found = F.when(self._part(key) == k, inside(row)).otherwise(found)
+        return found
 
 
 class Cascade:

@@ -159,6 +159,14 @@ def test_url_rules_equal_plain_matching(spark):
         assert (r.rule, r.verdict) == (max(fits)[1:] if fits else (None, "allow"))
 
 
+def test_long_rule_lists_are_split_over_several_filters(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_BITS", 1024)
+    universe = spark.range(2000).selectExpr("CAST(id AS STRING) AS key")
+    cascade = url_filter.Cascade(universe.where("key % 3 = 0"), universe)
+    assert cascade.levels[0].parts > 1
+    assert universe.where(cascade.contains(F.col("key")) != (F.col("key") % 3 == 0)).count() == 0
+
+
 def test_vectors_link_as_all_pairs_do(spark):
     r = np.random.default_rng(5)
     centres = r.standard_normal((60, 16))
