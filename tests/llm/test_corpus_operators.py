@@ -160,7 +160,7 @@ def test_url_rules_equal_plain_matching(spark):
 
 
 def test_long_rule_lists_are_split_over_several_filters(spark, monkeypatch):
-    monkeypatch.setattr(url_filter, "MAX_BITS", 1024)
+    monkeypatch.setattr(url_filter, "MAX_BITS", 256)
     universe = spark.range(2000).selectExpr("CAST(id AS STRING) AS key")
     cascade = url_filter.Cascade(universe.where("key % 3 = 0"), universe)
     assert cascade.levels[0].parts > 1
