@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from paddock.layout import run_lakehouse
 from paddock.operators import audits, merge
 from paddock.operators import history as history_ops
-from paddock.plans import (analysis, changes, deliveries, laps, marts, model, networks, phases, quality, reference_history,
-                           reports, titles)
+from paddock.plans import (analysis, changes, deliveries, laps, marts, model, names, networks, phases, quality,
+                           reference_history, reports, titles)
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState, project, resolve_feed
@@ -476,6 +476,11 @@ def delivery_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.delivery_change_report({name: src.feed(name) for name in FEEDS})
 
 
+def likely_duplicate_names(spark: SparkSession, tables_dir: str, min_similarity: float = 0.6) -> DataFrame:
+    """Drivers, teams and circuits under different ids with very similar names."""
+    return names.likely_duplicate_names(names.known_names(LandedTables(spark, tables_dir)), min_similarity)
+
+
 def audit_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed results per race, highest race id first."""
     return audits.partition_counts(processed(spark, tables_dir).results(["race_id"]), "race_id")
