@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -266,10 +267,35 @@ def test_toxic_words_late_in_long_texts_are_learnt(spark):
     assert all(r.predicted == r.doc_id % 2 for r in got if r.doc_id >= 40)
 
 
-def test_long_chains_are_learnt_whole():
-    chain = [1] * 450, list(range(450))
-    parts = toxicity.pieces(*chain)
-    assert tuple(sum(x, []) for x in zip(*parts)) == chain and max(len(s) for s, _ in parts) <= toxicity.PIECE
+def test_marginals_equal_the_sum_over_all_taggings():
+    rng = np.random.default_rng(3)
+    field = toxicity.Field(rng.normal(size=(3, toxicity.LEVELS)), rng.normal(size=(2, 2)))
+    texts = [rng.integers(1, toxicity.LEVELS, n) for n in (1, 5, 2, 7, 4)]
+    level, first = toxicity.joined(texts)
+    around = toxicity.neighbours(level, first)
+    got, pairs = toxicity.marginals(field, around, first)
+    pull, at = sum(field.emit[i][own] for i, own in enumerate(around)), 0
+    for text in texts:
+        n = len(text)
+        weigh = lambda tags: np.exp(pull[at:at + n] @ tags + sum(field.move[i, j] for i, j in zip(tags, tags[1:])))
+        every = [(np.array(tags), weigh(tags)) for tags in itertools.product((0, 1), repeat=n)]
+        total = sum(w for _, w in every)
+        assert np.allclose(got[at:at + n], sum(tags * w for tags, w in every) / total)
+        assert np.allclose(pairs[1, 1, at + 1:at + n], sum(tags[1:] * tags[:-1] * w for tags, w in every) / total)
+        at += n
+
+
+def test_unmarked_texts_are_weighed_by_their_words(spark):
+    # The insults are made-up words.
+    rows = [(i, made_up_text(i, 150) + (" grobnak zlurb" * 2 if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
+    table = spark.createDataFrame([*rows, (900, "Grobnak! kalo", None)], "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(table, table.select("doc_id", "toxic"))
+    assert len({r.score for r in got.where("doc_id % 5 > 0").collect()}) > 100
+    assert [(s.start, s.end) for s in got.where("doc_id = 900").first().spans] == [(0, 7)]
+    nothing = toxicity.score_toxicity(table.limit(0), table.select("doc_id", "toxic"))
+    assert nothing.count() == 0
+    unlabelled = toxicity.score_toxicity(table, table.limit(0).select("doc_id", "toxic"))
+    assert [tuple(r) for r in unlabelled.select("score", "predicted").distinct().collect()] == [(0.0, 0)]
 
 
 def test_token_counts_equal_the_encoder(docs):
