@@ -22,6 +22,7 @@ from paddock.plans import (analysis, changes, deliveries, laps, marts, model, na
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState, project, resolve_feed
+from paddock.plans.summaries import SeasonSummaries
 from paddock.plans.withdrawal import Withdrawal
 from paddock.sinks.writers import insert_select, save_table, staged
 from paddock.sources import raw_catalog
@@ -321,6 +322,12 @@ def title_decided(spark: SparkSession, tables_dir: str) -> DataFrame:
     return titles.title_decided(st.results(["race_id", "driver_id", "points"]), titles.race_days(st))
 
 
+def title_chances(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """Each driver's chance of the title with part of the season still to run."""
+    st = processed(spark, tables_dir)
+    return titles.title_chances(st.results(["race_id", "driver_id", "points"]), titles.race_days(st), share)
+
+
 def season_elo_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elo-style driver ratings that start afresh every season."""
     st = processed(spark, tables_dir)
@@ -761,6 +768,15 @@ def withdraw_delivery(spark: SparkSession, tables_dir: str, delivery: str = WITH
     return Withdrawal(loader, refresher, log, delivery).run()
 
 
+def decade_profiles(spark: SparkSession, tables_dir: str, length: int = 10) -> DataFrame:
+    """Drivers, laps and lap times of every ten seasons in a row, from summaries stored per season and delivery."""
+    source, kept = LandedTables(spark, tables_dir), SeasonSummaries(spark, run_lakehouse(spark, "decade_profiles"))
+    dates = source.file_dates()
+    for batch in filter(None, (dates[:-1], dates[-1:])):  # a backlog at once, then the newest delivery on its own
+        kept.add(source, batch)
+    return kept.profiles(length)
+
+
 def incremental_equivalence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where the incrementally kept marts and a full rebuild differ, with the reason."""
     refresher = _refreshed(spark, tables_dir, "incremental_equivalence_check")

@@ -1,4 +1,4 @@
-"""How seasons were won: when a title was decided, driver ratings, and the share of driver and car.
+"""How seasons were won: when a title was decided, who could still win it, and driver ratings.
 
 ``results`` and ``races`` are processed tables; ``race_days`` names each race's
 season and calendar date, as many races have no start time.
@@ -57,6 +57,65 @@ def title_decided(results: DataFrame, days: DataFrame) -> DataFrame:
                         F.col("_at.race_id").alias("decided_race_id"), F.col("_at.champion_id").alias("champion_id"))
 
 
+def _chances(drivers: pd.DataFrame) -> pd.DataFrame:
+    """Chances of one season's drivers, from how often each of them scored how much.
+
+    Points are counted in steps of the largest unit that all scores share. A driver's final total is
+    spread as the own scores folded with themselves once per race to come. Sharing the top with k
+    others counts 1 / (k + 1), which is the mean of t ** k over t from 0 to 1; so the product of all
+    others' chances to stay below, or to be level times t, is averaged over t.
+    """
+    run, left = int(drivers["run"].iloc[0]), int(drivers["races"].iloc[0] - drivers["run"].iloc[0])
+    scores = [np.rint(np.asarray(s, float) * 1000).astype(np.int64) for s in drivers["scores"]]
+    unit = max(1, int(np.gcd.reduce(np.concatenate(scores))))
+    scores = [s // unit for s in scores]
+    low, high = min(0, *(s.min() for s in scores)), max(0, *(s.max() for s in scores))
+    now = np.array([s @ n for s, n in zip(scores, drivers["times"])])
+    width = int(left * (high - low)) + 1
+    spread = np.zeros((len(scores), int(now.max() - now.min()) + width))
+    for own, s, n, start in zip(spread, scores, drivers["times"], now - now.min()):
+        once = np.zeros(width)
+        if left:
+            np.add.at(once, s - low, np.asarray(n) / run)
+            once[-low] += 1 - np.sum(n) / run  # races without a result
+            once = np.fft.irfft(np.fft.rfft(once, 2 * width) ** left, 2 * width)[:width].clip(0)
+        else:
+            once[0] = 1
+        own[start:start + width] = once / once.sum()
+    below = np.cumsum(spread, axis=1) - spread
+    chance = np.zeros(len(scores))
+    for t, share in zip(*np.polynomial.legendre.leggauss(24)):
+        each = np.log((below + (t + 1) / 2 * spread).clip(1e-300))
+        chance += share / 2 * (spread * np.exp(each.sum(axis=0) - each)).sum(axis=1)
+    return pd.DataFrame({"race_year": drivers["race_year"], "driver_id": drivers["driver_id"],
+                         "points": now * unit / 1000, "chance": chance / chance.sum()})
+
+
+def title_chances(results: DataFrame, days: DataFrame, share: float = 0.5) -> DataFrame:
+    """Each driver's chance of the title after the first ``share`` of a season's races.
+
+    In every race to come, each driver repeats the score of one of the races run, all equally likely.
+    Drivers without a result so far do not count; those who end level share the title. Spark reduces
+    every driver to how often each score was reached, so a season's group holds a few rows a driver
+    however many races there are.
+    """
+    race = ["race_year", "race_date", "race_id"]
+    scores = results.join(days, "race_id").groupBy(*race, "driver_id").agg(
+        F.sum(F.coalesce(F.col("points").cast("double"), F.lit(0.0))).alias("score"))
+    season = Window.partitionBy("race_year")
+    order = scores.select(*race).distinct().select(
+        "race_year", "race_id", F.row_number().over(season.orderBy("race_date", "race_id")).alias("place"),
+        F.count(F.lit(1)).over(season).alias("races")).withColumn("run", F.ceil(F.col("races") * F.lit(share)))
+    so_far = scores.drop("race_year").join(order.where("place <= run"), "race_id")
+    reached = so_far.groupBy("race_year", "races", "run", "driver_id", "score").agg(F.count(F.lit(1)).alias("n"))
+    drivers = reached.groupBy("race_year", "races", "run", F.col("driver_id").cast("string").alias("driver_id")).agg(
+        F.collect_list(F.struct("score", "n")).alias("_of")).select(
+        "race_year", "races", "run", "driver_id", F.col("_of.score").alias("scores"), F.col("_of.n").alias("times"))
+    return drivers.groupBy("race_year").applyInPandas(
+        _chances, "race_year int, driver_id string, points double, chance double").withColumn(
+        "driver_id", F.col("driver_id").cast("bigint"))
+
+
 def _rate_season(entries: pd.DataFrame, step: float) -> pd.DataFrame:
     """Ratings of one season, race by race."""
     drivers, who = np.unique(entries["driver_id"].to_numpy(), return_inverse=True)
