@@ -18,7 +18,7 @@ from paddock.layout import run_lakehouse
 from paddock.operators import audits, merge
 from paddock.operators import history as history_ops
 from paddock.plans import (analysis, changes, deliveries, laps, marts, model, names, networks, phases, quality,
-                           reference_history, reports, titles)
+                           reference_history, repair, reports, titles)
 from paddock.plans.incremental import Refresher
 from paddock.plans.ingest import DeliveryLog, Loader, rebuild_full, replay, results_log_rows
 from paddock.plans.processed import ProcessedState, project, resolve_feed
@@ -768,6 +768,11 @@ def withdraw_delivery(spark: SparkSession, tables_dir: str, delivery: str = WITH
     return Withdrawal(loader, refresher, log, delivery).run()
 
 
+def repair_presentation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring marts that grew delivery by delivery back to what the processed tables say; what was wrong."""
+    return repair.repair_presentation(_refreshed(spark, tables_dir, "repair_presentation"))
+
+
 def decade_profiles(spark: SparkSession, tables_dir: str, length: int = 10) -> DataFrame:
     """Drivers, laps and lap times of every ten seasons in a row, from summaries stored per season and delivery."""
     source, kept = LandedTables(spark, tables_dir), SeasonSummaries(spark, run_lakehouse(spark, "decade_profiles"))
