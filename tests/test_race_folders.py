@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from paddock.layout import run_lakehouse
+from paddock.layout import LISTING_TASKS, run_lakehouse
 from paddock.plans.ingest import Loader
+from paddock.sinks.writers import folder_tasks
 from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import LandedTables
 
@@ -40,3 +41,24 @@ def _files_by_race(spark, name, folder, mode):
 
 def test_qualifying_of_a_race_is_one_file(unmerged, tmp_path):
     assert _files_by_race(unmerged, "qualifying", tmp_path, "upsert") == [(1, 1, 40), (2, 1, 40), (3, 1, 40)]
+
+
+def test_folders_are_listed_by_few_tasks_unless_the_session_says_otherwise(spark):
+    lake = run_lakehouse(spark, "listing")
+    before = spark.conf.get(LISTING_TASKS, None)
+    try:
+        spark.conf.unset(LISTING_TASKS)
+        lake.ensure(spark, "processed")
+        assert int(spark.conf.get(LISTING_TASKS)) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_TASKS, "7")
+        lake.ensure(spark, "processed")
+        assert spark.conf.get(LISTING_TASKS) == "7"
+    finally:
+        spark.conf.set(LISTING_TASKS, before) if before else spark.conf.unset(LISTING_TASKS)
+
+
+@pytest.mark.parametrize("mode", ["upsert", "replace_partitions"])
+def test_small_races_are_written_by_all_cores(spark, tmp_path, mode):
+    _feed(spark, "results").write.parquet(f"{tmp_path}/results.parquet")
+    loader = Loader(spark, LandedTables(spark, str(tmp_path)), run_lakehouse(spark, "all_cores"))
+    assert loader.batch("results", ["2024-01-01"], mode).rdd.getNumPartitions() == folder_tasks(spark)
