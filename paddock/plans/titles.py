@@ -57,6 +57,13 @@ def title_decided(results: DataFrame, days: DataFrame) -> DataFrame:
                         F.col("_at.race_id").alias("decided_race_id"), F.col("_at.champion_id").alias("champion_id"))
 
 
+def _furthest(steps: np.ndarray, chance: np.ndarray, left: int) -> int:
+    """A sum of ``left`` random steps that is exceeded with a probability below 1e-15 (Chernoff's bound)."""
+    top, tilt = int(steps[chance > 0].max()), np.geomspace(1e-7, 10, 200)
+    growth = tilt * top + np.log(np.exp(np.outer(tilt, steps - top).clip(None, 0)) @ chance)
+    return min(left * top, int(np.ceil(((left * growth + 36) / tilt).min())))
+
+
 def _chances(drivers: pd.DataFrame) -> pd.DataFrame:
     """Chances of one season's drivers, from how often each of them scored how much.
 
@@ -64,29 +71,42 @@ def _chances(drivers: pd.DataFrame) -> pd.DataFrame:
     spread as the own scores folded with themselves once per race to come. Sharing the top with k
     others counts 1 / (k + 1), which is the mean of t ** k over t from 0 to 1; so the product of all
     others' chances to stay below, or to be level times t, is averaged over t.
+
+    Only totals from the one that somebody is sure to reach up to the highest possible one decide the title.
+    Drivers are taken one at a time, so memory depends on that range and not on their number.
     """
     run, left = int(drivers["run"].iloc[0]), int(drivers["races"].iloc[0] - drivers["run"].iloc[0])
     scores = [np.rint(np.asarray(s, float) * 1000).astype(np.int64) for s in drivers["scores"]]
     unit = max(1, int(np.gcd.reduce(np.concatenate(scores))))
     scores = [s // unit for s in scores]
-    low, high = min(0, *(s.min() for s in scores)), max(0, *(s.max() for s in scores))
     now = np.array([s @ n for s, n in zip(scores, drivers["times"])])
-    width = int(left * (high - low)) + 1
-    spread = np.zeros((len(scores), int(now.max() - now.min()) + width))
-    for own, s, n, start in zip(spread, scores, drivers["times"], now - now.min()):
-        once = np.zeros(width)
-        if left:
-            np.add.at(once, s - low, np.asarray(n) / run)
-            once[-low] += 1 - np.sum(n) / run  # races without a result
-            once = np.fft.irfft(np.fft.rfft(once, 2 * width) ** left, 2 * width)[:width].clip(0)
-        else:
-            once[0] = 1
-        own[start:start + width] = once / once.sum()
-    below = np.cumsum(spread, axis=1) - spread
+    # Races without a result score 0.
+    steps = [np.append(s, 0) for s in scores]
+    odds = [np.append(n, run - np.sum(n)) / run for n in drivers["times"]]
+    lows = now - [_furthest(-s, p, left) for s, p in zip(steps, odds)]
+    highs = now + [_furthest(s, p, left) for s, p in zip(steps, odds)]
+    totals = np.arange(lows.max(), highs.max() + 1)
+    ties, shares = np.polynomial.legendre.leggauss(24)
+    ties = (ties[:, None] + 1) / 2
+
+    def final(i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per total that counts: the driver's chance to end on it, and the logarithms of staying below or level."""
+        size = int(highs[i] - lows[i]) + 1
+        once = np.zeros(size)
+        np.add.at(once, steps[i] % size, odds[i])
+        # Sums beyond the bounds are as good as impossible, so folding may wrap around.
+        own = np.roll(np.fft.irfft(np.fft.rfft(once) ** left, size), -int((lows[i] - now[i]) % size)).clip(0)
+        own = np.append(own / own.sum(), 0)
+        at = (totals - lows[i]).clip(None, size)
+        below = (np.cumsum(own) - own)[at]
+        return own[at], np.log((below + ties * own[at]).clip(1e-300))
+
+    rivals = np.flatnonzero(highs >= totals[0])
+    everyone = sum(final(i)[1] for i in rivals)
     chance = np.zeros(len(scores))
-    for t, share in zip(*np.polynomial.legendre.leggauss(24)):
-        each = np.log((below + (t + 1) / 2 * spread).clip(1e-300))
-        chance += share / 2 * (spread * np.exp(each.sum(axis=0) - each)).sum(axis=1)
+    for i in rivals:
+        own, stays = final(i)
+        chance[i] = shares / 2 @ (np.exp(everyone - stays) @ own)
     return pd.DataFrame({"race_year": drivers["race_year"], "driver_id": drivers["driver_id"],
                          "points": now * unit / 1000, "chance": chance / chance.sum()})
 

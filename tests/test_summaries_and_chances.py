@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import itertools
 import math
+import tracemalloc
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +107,17 @@ def test_title_chances_equal_every_ending(spark):
 def test_title_chances_of_a_season_add_up(spark, sf0001):
     sums = jobs.title_chances(spark, sf0001).groupBy("race_year").agg(F.sum("chance").alias("all"), F.min("chance").alias("low"))
     assert all(r["all"] == pytest.approx(1) and r.low >= 0 for r in sums.collect())
+
+
+def test_chances_of_a_long_season_need_little_memory():
+    """Made-up season: 100 drivers who all score 0, 10 or 25 points, with 1,000 races to come."""
+    season = pd.DataFrame({"race_year": 2000, "races": 2000, "run": 1000, "driver_id": [str(i) for i in range(100)],
+                           "scores": [[10.0, 25.0]] * 100, "times": [[300 + i % 2, 300] for i in range(100)]})
+    tracemalloc.start()
+    try:
+        chances = titles._chances(season)["chance"].to_numpy()
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+    assert abs(chances.sum() - 1) < 1e-9
+    assert chances[1] > chances[0] > 0 and abs(chances[0] - chances[98]) < 1e-9
