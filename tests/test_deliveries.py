@@ -198,6 +198,20 @@ def test_refresh_one_by_one_equals_catch_up(spark, landed):
     assert _same(steps_marts.read("driver_standings").select(*standings.columns), standings)
 
 
+def test_race_results_mart_gets_one_file_per_race(spark, landed):
+    source, merging = LandedTables(spark, landed), "spark.sql.adaptive.coalescePartitions.enabled"
+    refresher = Refresher(spark, source, _lake(spark, "one_file"), now=NOW)
+    refresher.lake.ensure(spark, "presentation")
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # as on large tables, whose tasks are not merged
+    try:
+        refresher.refresh_race_results(refresher.inputs([D1, D2, D3]))
+    finally:
+        spark.conf.set(merging, before)
+    stored = spark.table(refresher.table("race_results")).select("race_id", F.input_file_name()).distinct()
+    assert sorted(r.race_id for r in stored.collect()) == [1, 2, 3]
+
+
 def test_rescore_twice_and_delete_drops_emptied_partitions(spark, landed):
     loader = _loaded(spark, landed, "changes")
     table = loader.table_name("results")
