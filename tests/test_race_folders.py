@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from paddock.layout import LISTING_TASKS, run_lakehouse
+from paddock.plans import changes
 from paddock.plans.ingest import Loader
 from paddock.sinks.writers import folder_tasks
 from paddock.sources.feeds import FEEDS
@@ -62,3 +65,14 @@ def test_small_races_are_written_by_all_cores(spark, tmp_path, mode):
     _feed(spark, "results").write.parquet(f"{tmp_path}/results.parquet")
     loader = Loader(spark, LandedTables(spark, str(tmp_path)), run_lakehouse(spark, "all_cores"))
     assert loader.batch("results", ["2024-01-01"], mode).rdd.getNumPartitions() == folder_tasks(spark)
+
+
+def test_race_folders_hold_no_checksum_files(spark, tmp_path):
+    _feed(spark, "results").write.parquet(f"{tmp_path}/results.parquet")
+    loader = Loader(spark, LandedTables(spark, str(tmp_path)), run_lakehouse(spark, "one_file_a_race"))
+    loader.ingest("results", ["2024-01-01"])
+    folder = Path(loader.lake.path("processed", "results").removeprefix("file:"))
+    assert len(list(folder.glob("race_id=*/*.parquet"))) == 3
+    assert not list(folder.glob("race_id=*/.*.crc"))
+    changes.rescore_results(spark, loader.lake, loader.table_name("results"))  # replaced folders as well
+    assert not list(folder.glob("race_id=*/.*.crc"))
