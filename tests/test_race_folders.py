@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paddock.layout import LISTING_TASKS, run_lakehouse
 from paddock.plans import changes
 from paddock.plans.ingest import Loader
+from paddock.sinks import writers
 from paddock.sinks.writers import folder_tasks
 from paddock.sources.feeds import FEEDS
 from paddock.sources.readers import LandedTables
@@ -67,6 +68,25 @@ def test_small_races_are_written_by_all_cores(spark, tmp_path, mode):
     assert loader.batch("results", ["2024-01-01"], mode).rdd.getNumPartitions() == folder_tasks(spark)
 
 
+def test_changed_races_are_written_by_all_cores_in_one_file_each(spark, tmp_path, monkeypatch):
+    _feed(spark, "results").withColumn("position", F.col("resultId").cast("int")).write.parquet(
+        f"{tmp_path}/results.parquet")
+    loader = Loader(spark, LandedTables(spark, str(tmp_path)), run_lakehouse(spark, "changed_races"))
+    loader.ingest("results", ["2024-01-01"])
+    table, tasks = loader.table_name("results"), []
+
+    def overwrite(session, df, *args):
+        tasks.append(df.rdd.getNumPartitions())
+        return writers.overwrite_partitions(session, df, *args)
+
+    monkeypatch.setattr(changes, "overwrite_partitions", overwrite)
+    changes.delete_results(spark, loader.lake, table, (F.col("position") > 60) | (F.col("race_id") == 2))
+    assert tasks == [folder_tasks(spark)]
+    stored = spark.table(table).select("race_id", F.input_file_name().alias("file")).groupBy("race_id").agg(
+        F.count_distinct("file"), F.count("*"))
+    assert sorted(tuple(r) for r in stored.collect()) == [(1, 1, 21), (3, 1, 20)]
+
+
 def test_race_folders_hold_no_checksum_files(spark, tmp_path):
     _feed(spark, "results").write.parquet(f"{tmp_path}/results.parquet")
     loader = Loader(spark, LandedTables(spark, str(tmp_path)), run_lakehouse(spark, "one_file_a_race"))
