@@ -80,8 +80,9 @@ def test_changed_races_are_written_by_all_cores_in_one_file_each(spark, tmp_path
         return writers.overwrite_partitions(session, df, *args)
 
     monkeypatch.setattr(changes, "overwrite_partitions", overwrite)
+    changes.rescore_results(spark, loader.lake, table)
     changes.delete_results(spark, loader.lake, table, (F.col("position") > 60) | (F.col("race_id") == 2))
-    assert tasks == [folder_tasks(spark)]
+    assert tasks == [folder_tasks(spark)] * 2
     stored = spark.table(table).select("race_id", F.input_file_name().alias("file")).groupBy("race_id").agg(
         F.count_distinct("file"), F.count("*"))
     assert sorted(tuple(r) for r in stored.collect()) == [(1, 1, 21), (3, 1, 20)]
