@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from paddock import jobs
 from paddock.layout import LISTING_TASKS, run_lakehouse
 from paddock.plans import changes
 from paddock.plans.ingest import Loader
@@ -97,3 +99,34 @@ def test_race_folders_hold_no_checksum_files(spark, tmp_path):
     assert not list(folder.glob("race_id=*/.*.crc"))
     changes.rescore_results(spark, loader.lake, loader.table_name("results"))  # replaced folders as well
     assert not list(folder.glob("race_id=*/.*.crc"))
+
+
+def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
+    _feed(unmerged, "results").write.parquet(f"{tmp_path}/results.parquet")
+    loader = Loader(unmerged, LandedTables(unmerged, str(tmp_path)), run_lakehouse(unmerged, "shared"), race_bucket_size=100)
+    loader.ingest("results", ["2024-01-01"])
+    folder = Path(loader.lake.path("processed", "results").removeprefix("file:"))
+    assert len(list(folder.glob("race_bucket=0/*.parquet"))) == 1
+    assert loader.read("results").count() == 120
+
+
+# Races per folder of the processed tables and of the race results.
+@pytest.mark.parametrize("job, loaded, mart", [
+    ("calculated_results_incremental", 100, 100),
+])
+def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
+    made = []
+
+    class Stopped(Exception):
+        pass
+
+    def refresher(spark, source, lake, **sizes):
+        made.append((sizes["loaded_bucket_size"], sizes["race_bucket_size"]))
+        raise Stopped
+
+    monkeypatch.setattr(jobs, "_loader", lambda spark, tables, label, size=None: made.append(size) or SimpleNamespace(
+        source=None, lake=None))
+    monkeypatch.setattr(jobs, "Refresher", refresher)
+    with pytest.raises(Stopped):
+        getattr(jobs, job)(None, "")
+    assert made == [loaded, (loaded, mart)]
