@@ -113,6 +113,8 @@ def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
 # Races per folder of the processed tables and of the race results.
 @pytest.mark.parametrize("job, loaded, mart", [
     ("calculated_results_incremental", 100, 100),
+    ("driver_standings_incremental", 100, 100),
+    ("constructor_standings_incremental", 100, 100),
 ])
 def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
     made = []
