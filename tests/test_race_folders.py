@@ -115,6 +115,7 @@ def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
     ("calculated_results_incremental", 100, 100),
     ("driver_standings_incremental", 100, 100),
     ("constructor_standings_incremental", 100, 100),
+    ("incremental_equivalence_check", 100, 100),
 ])
 def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
     made = []
