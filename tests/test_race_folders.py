@@ -116,6 +116,7 @@ def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
     ("driver_standings_incremental", 100, 100),
     ("constructor_standings_incremental", 100, 100),
     ("incremental_equivalence_check", 100, 100),
+    ("refresh_presentation", 100, None),
 ])
 def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
     made = []
