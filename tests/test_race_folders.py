@@ -117,6 +117,7 @@ def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
     ("constructor_standings_incremental", 100, 100),
     ("incremental_equivalence_check", 100, 100),
     ("refresh_presentation", 100, None),
+    ("repair_presentation", 100, 100),
 ])
 def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
     made = []
@@ -125,7 +126,7 @@ def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch,
         pass
 
     def refresher(spark, source, lake, **sizes):
-        made.append((sizes["loaded_bucket_size"], sizes["race_bucket_size"]))
+        made.append((sizes.get("loaded_bucket_size") or sizes["race_bucket_size"], sizes["race_bucket_size"]))
         raise Stopped
 
     monkeypatch.setattr(jobs, "_loader", lambda spark, tables, label, size=None: made.append(size) or SimpleNamespace(
