@@ -118,6 +118,7 @@ def test_races_that_share_a_folder_share_its_file(unmerged, tmp_path):
     ("incremental_equivalence_check", 100, 100),
     ("refresh_presentation", 100, None),
     ("repair_presentation", 100, 100),
+    ("withdraw_delivery", 100, 100),
 ])
 def test_jobs_make_few_folders_where_results_do_not_depend_on_them(monkeypatch, job, loaded, mart):
     made = []
