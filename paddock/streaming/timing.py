@@ -21,6 +21,10 @@ the newest row per key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -188,16 +192,66 @@ def pit_laps(stops: DataFrame, laps: DataFrame, max_days: int = 7) -> DataFrame:
     comes first. Repeated rows count once. Deliveries older than the newest but one day are late and ignored, so
     waiting rows are forgotten after ``max_days``; a stop that is still alone then comes out with NULLs.
     """
-    day = lambda: F.to_timestamp("file_date", "yyyy-MM-dd")
+    day = lambda column: F.to_timestamp(column, "yyyy-MM-dd")
     s = stops.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "stop", "lap",
-                     F.col("file_date").alias("stop_date"), F.col("milliseconds").alias("pit_ms"), day().alias("stop_at"))
-    t = laps.select(F.col("raceId").alias("lap_race"), F.col("driverId").alias("lap_driver"), F.col("lap").alias("lap_no"),
-                    F.col("file_date").alias("lap_date"), F.col("milliseconds").alias("lap_ms"), "position", day().alias("lap_at"))
+                     F.col("file_date").alias("stop_date"), F.col("milliseconds").alias("pit_ms"), day("file_date").alias("stop_at"))
     s = s.withWatermark("stop_at", "1 day").dropDuplicates(["race_id", "driver_id", "stop", "stop_at"])
-    t = t.withWatermark("lap_at", "1 day").dropDuplicates(["lap_race", "lap_driver", "lap_no", "lap_at"])
-    near = F.expr(f"race_id = lap_race AND driver_id = lap_driver AND lap = lap_no AND "
+    t = driver_laps(laps).withColumn("lap_at", day("lap_date")).withWatermark("lap_at", "1 day")
+    near = F.expr(f"race_id = lap_race AND driver_id = lap_driver AND array_contains(lap_nos, lap) AND "
                   f"lap_at BETWEEN stop_at - INTERVAL {int(max_days)} DAYS AND stop_at + INTERVAL {int(max_days)} DAYS")
-    return s.join(t, near, "left_outer").select(*PIT_LAP_COLUMNS)
+    at = F.array_position("lap_nos", F.col("lap")).cast("int")
+    matched = s.join(t, near, "left_outer").select(
+        "race_id", "driver_id", "stop", "lap", "stop_date", "stop_at", "lap_date", "pit_ms",
+        F.element_at("lap_mss", at).alias("lap_ms"), F.element_at("positions", at).alias("position"))
+    # A lap row that was sent again may have come in another list.
+    return matched.dropDuplicates(["race_id", "driver_id", "stop", "stop_at", "lap_date"]).select(*PIT_LAP_COLUMNS)
+
+
+def driver_laps(laps: DataFrame) -> DataFrame:
+    """A driver's laps of one race and delivery as lists, so that a waiting lap takes a few bytes and not a row.
+
+    Lists are joined before the shuffle, as far as laps lie near each other, and again after it. Laps that still come
+    apart, as in another batch, give several lists.
+    """
+    one = laps.select(F.col("raceId").alias("lap_race"), F.col("driverId").alias("lap_driver"), F.col("file_date").alias("lap_date"),
+                      F.array("lap").alias("lap_nos"), F.array("milliseconds").alias("lap_mss"), F.array("position").alias("positions"))
+    schema = ("lap_race long, lap_driver long, lap_date string, lap_nos array<int>, lap_mss array<int>, "
+              "positions array<int>")
+    return one.mapInArrow(_join_lists, schema).repartition("lap_race", "lap_driver").mapInArrow(_join_lists, schema)
+
+
+LAPS_AT_ONCE = 500_000  # laps held in memory while their lists are joined
+
+
+def _join_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the lists of rows that agree in all other columns, among so many laps at a time."""
+    held, laps = [], 0
+    for batch in batches:
+        held.append(batch)
+        laps += len(batch.column("lap_nos").flatten())
+        if laps >= LAPS_AT_ONCE:
+            yield from _joined(held)
+            held, laps = [], 0
+    if laps:
+        yield from _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    keys = [c for c in rows.column_names if not pa.types.is_list(rows.schema.field(c).type)]
+    codes = np.array([rows[c].combine_chunks().dictionary_encode("encode").indices.to_numpy() for c in keys])
+    order = np.lexsort(codes)
+    codes, rows = codes[:, order], rows.take(pa.array(order)).combine_chunks()
+    starts = np.flatnonzero(np.r_[True, (codes[:, 1:] != codes[:, :-1]).any(axis=0)])
+    out = []
+    for name in rows.column_names:
+        column = pa.concat_arrays(rows[name].chunks)
+        if name in keys:
+            out.append(column.take(pa.array(starts)))
+        else:
+            ends = np.r_[0, np.cumsum(column.value_lengths().to_numpy())]
+            out.append(pa.ListArray.from_arrays(pa.array(ends[np.r_[starts, len(column)]], pa.int32()), column.flatten()))
+    return pa.Table.from_arrays(out, rows.column_names).to_batches(10_000)
 
 
 PIT_LAP_COLUMNS = ["race_id", "driver_id", "stop", "lap", "stop_date", "lap_date", "pit_ms", "lap_ms", "position"]

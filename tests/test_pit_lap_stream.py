@@ -55,3 +55,23 @@ def test_batches_restarts_and_late_laps_do_not_matter(spark, tmp_path):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}/*.parquet'")
     everything = timing.with_waiting_stops(stored, spark.read.parquet(f"{folder}/pit_stops"))
     assert_same_rows(everything, con.execute(timing.LIVE_PIT_LAPS_SQL).df())
+
+
+def test_waiting_laps_of_a_driver_take_one_row(spark, tmp_path):
+    """Laps shuffled over the file, one of them sent twice; all are made up."""
+    order = [7 * k % 50 + 1 for k in range(50)] + [3]
+    rows = [dict(zip(LAPS.names, (race, 5, lap, None, "t", 90_000 + lap, "2024-01-01"))) for lap in order for race in (1, 2)]
+    folder = str(tmp_path / "laps")
+    os.makedirs(folder)
+    pq.write_table(pa.Table.from_pylist(rows, LAPS), f"{folder}/1.parquet")
+    lists = timing.driver_laps(spark.read.parquet(folder)).collect()
+    assert sorted((r.lap_race, len(r.lap_nos)) for r in lists) == [(1, 51), (2, 51)]
+    assert all(ms == 90_000 + lap for r in lists for lap, ms in zip(r.lap_nos, r.lap_mss))
+    stop = dict(zip(STOPS.names, (1, 5, "1", 3, "t", "d", 20_000, "2024-01-01")))
+    os.makedirs(f"{tmp_path}/stops")
+    pq.write_table(pa.Table.from_pylist([stop], STOPS), f"{tmp_path}/stops/1.parquet")
+    out = str(tmp_path / "out")
+    held = timing.run_append(timing.pit_laps(timing.feed_stream(spark, f"{tmp_path}/stops", "pit_stops"),
+                                             timing.feed_stream(spark, folder, "lap_times")), out, str(tmp_path / "state"))
+    assert held < 10  # the stop, its match and a list of laps for each race
+    assert [(r.lap, r.lap_ms, r.position) for r in spark.read.parquet(out).collect()] == [(3, 90_003, None)]
