@@ -12,7 +12,7 @@ operators' state, so a stopped query restarts where it left off.
 * :func:`delivered_results` keeps each driver's result per race and delivery;
   :func:`standings_from_results` applies corrections by result id and sums the season.
 
-State is one small row per lap or result, in a RocksDB state store. Aggregating
+State is one row per driver and race or per result, in a RocksDB state store. Aggregating
 jobs emit updated rows per trigger through ``foreachBatch``; each batch
 is written under its own ``batch_id`` folder with overwrite, so a batch redone
 after a failure replaces its own output instead of adding to it. Readers take
@@ -103,11 +103,16 @@ def dedupe_laps(stream: DataFrame) -> DataFrame:
 
 
 def latest_laps(stream: DataFrame) -> DataFrame:
-    """Per race, driver and lap: place and time from the latest delivery; repeated rows count once."""
-    return stream.filter(F.col("lap").isNotNull()).groupBy(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap").agg(
-        F.max(F.struct("file_date", "position", "milliseconds")).alias("_row")).select(
-        "race_id", "driver_id", "lap", "_row.position", "_row.milliseconds")
+    """Per race, driver and lap: place and time from the latest delivery; repeated rows count once.
+
+    The state has one row per race and driver with all its laps, a bounded list.
+    """
+    driven = stream.filter(F.col("lap").isNotNull()).groupBy(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.array_sort(F.collect_set(F.struct("lap", "file_date", "position", "milliseconds"))).alias("_laps"))
+    last = F.filter("_laps", lambda row, at: ~F.get("_laps", at + 1)["lap"].eqNullSafe(row["lap"]))
+    return driven.select("race_id", "driver_id", F.explode(last).alias("_row")).select(
+        "race_id", "driver_id", "_row.lap", "_row.position", "_row.milliseconds")
 
 
 def timing_board(laps: DataFrame) -> DataFrame:
