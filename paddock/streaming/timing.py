@@ -4,8 +4,8 @@ Feeds are read as file streams from a landing folder: every new Parquet file
 is picked up once, and a checkpoint folder records what has been read and the
 operators' state, so a stopped query restarts where it left off.
 
-* :func:`dedupe_laps` drops repeated lap rows before they are stored (state: the
-  keys seen, in a RocksDB state store).
+* :func:`store_new_laps` drops repeated lap rows before they are stored (state: the
+  rows stored so far).
 * :func:`slow_pit_stops` appends distinct pit stops slower than a threshold.
 * :func:`latest_laps` keeps each lap's newest version; :func:`timing_board` sums them up
   to the latest lap, place and running time of every driver in a race.
@@ -89,17 +89,33 @@ def latest_updates(spark: SparkSession, out_path: str, keys) -> DataFrame:
 
 
 LAP_COLUMNS = ["race_id", "driver_id", "lap", "position", "time", "milliseconds", "file_date"]
+LAP_SCHEMA = "race_id long, driver_id long, lap int, position int, time string, milliseconds int, file_date string"
 
 
-def dedupe_laps(stream: DataFrame) -> DataFrame:
-    """Each distinct lap row once; rows of the same lap in different deliveries are both kept.
+def store_new_laps(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Store each distinct lap row once; rows of the same lap in different deliveries are both kept.
 
-    Rows equal in race, driver, lap and delivery are copies, so the state keeps only
-    those four key columns.
+    Rows equal in race, driver, lap and delivery are copies. The stored rows tell what came before, so no other
+    state is kept. A batch is compared with what earlier ones stored of its deliveries, and a batch redone after a
+    failure replaces its own rows.
     """
+    spark, key = stream.sparkSession, ["race_id", "driver_id", "lap", "file_date"]
     renamed = stream.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap",
                             "position", "time", "milliseconds", "file_date")
-    return renamed.dropDuplicates(["race_id", "driver_id", "lap", "file_date"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(key)
+        if batch_id:
+            sent = [r.file_date for r in batch.select("file_date").distinct().collect()]  # a batch has few deliveries
+            stored = spark.read.schema(f"{LAP_SCHEMA}, batch_id long").parquet(out_path).filter(
+                (F.col("batch_id") < batch_id) & (F.col("file_date").isin(sent) | F.col("file_date").isNull()))
+            old = stored.select(*[F.col(c).alias(f"old_{c}") for c in key])
+            same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in key]
+            new = new.join(old, same, "left_anti")
+        new.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    q = renamed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
 
 
 def latest_laps(stream: DataFrame) -> DataFrame:
