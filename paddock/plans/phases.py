@@ -18,21 +18,31 @@ def best_cut(times: list[int], penalty: int) -> list[int]:
     differences, so an end that is dearer than a cut in between is never looked at again.
     """
     n = len(times)
-    best: list[tuple[int, int, int]] = [(0, 0, n)] * (n + 1)  # from each lap on: cost, phases, minus the first end
-    open_ends: list[tuple[int, list[int], int]] = []  # end of a phase, its lap times in order, their differences
+    cost, phases, first_end = [0] * (n + 1), [0] * (n + 1), [n] * (n + 1)  # of the best cut from each lap on
+    # Per end of a phase still looked at: its lap times in order, their differences plus the cost from the end on, the end.
+    open_ends: list[list] = []
     for at in range(n - 1, -1, -1):
-        x, grown = times[at], []
-        for end, laps, spread in [*open_ends, (at + 1, [], 0)]:
-            if laps:
-                low, high = laps[(len(laps) - 1) // 2], laps[len(laps) // 2]
-                spread += max(low - x, x - high, 0)
+        x = times[at]
+        lowest, fewest, chosen = cost[at + 1], phases[at + 1], at + 1  # a phase of this lap alone
+        for entry in open_ends:
+            laps, total, end = entry
+            half = len(laps) >> 1
+            if x > laps[half]:
+                total += x - laps[half]
+                entry[1] = total
+            elif x < laps[~half]:  # the lower of two middle lap times
+                total += laps[~half] - x
+                entry[1] = total
             insort(laps, x)
-            grown.append((end, laps, spread))
-        best[at] = min((penalty + spread + best[end][0], best[end][1] + 1, -end) for end, _, spread in grown)
-        open_ends = [g for g in grown if g[2] + best[g[0]][0] <= best[at][0]]
+            if total <= lowest and (total < lowest or phases[end] < fewest or phases[end] == fewest and end > chosen):
+                lowest, fewest, chosen = total, phases[end], end
+        open_ends.append([[x], cost[at + 1], at + 1])
+        cost[at], phases[at], first_end[at] = lowest + penalty, fewest + 1, chosen
+        bound = lowest + penalty
+        open_ends = [entry for entry in open_ends if entry[1] <= bound]
     ends, at = [], 0
     while at < n:
-        at = -best[at][2]
+        at = first_end[at]
         ends.append(at)
     return ends
 
@@ -47,7 +57,7 @@ def race_pace_phases(laps: DataFrame, penalty_ms: int = 10_000) -> DataFrame:
         for frame in frames:
             rows = []
             for race, driver, numbers, times in frame.itertuples(index=False):
-                times, start = [int(t) for t in times], 0
+                numbers, times, start = numbers.tolist(), times.tolist(), 0
                 for phase, end in enumerate(best_cut(times, penalty_ms), 1):
                     own = sorted(times[start:end])
                     rows.append((race, driver, phase, numbers[start], numbers[end - 1], len(own), own[(len(own) - 1) // 2]))
