@@ -88,8 +88,19 @@ def resolve_feed(name: str, feed_rows: DataFrame, tasks: int | None = None) -> D
     return latest_per_key(dedupe_results_delivery(clustered) if name == "results" else clustered, feed_key(name))
 
 
+# Rows that one task sorts and groups at most, however large the feed; a race's own rows always stay together.
+ROWS_PER_TASK = 1_000_000
+
+
 def by_race(feed_rows: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Feed rows with each race's in one task."""
+    """Feed rows with each race's in one task.
+
+    A feed too large for the session's number of shuffle partitions is dealt to more tasks, so that the memory of
+    one doesn't grow with the feed. Counting the rows of Parquet files reads only their footers.
+    """
+    needed = feed_rows.count() // ROWS_PER_TASK + 1
+    if needed > (tasks or int(feed_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))):
+        tasks = needed
     return feed_rows.repartition(tasks, "raceId") if tasks else feed_rows.repartition("raceId")
 
 
